@@ -3,7 +3,7 @@ WITH members AS (SELECT DISTINCT league_id, roster_id, season, player_id FROM pi
 slots AS (SELECT league_id, season, rule_name AS slot, amount AS places FROM league_rules WHERE section = 'slot'),
 candidates AS (
     SELECT league_id, roster_id, season, week, player_id, position AS slot,
-           round(points + coalesce(league_points - fantasy_points, 0), 6) AS score
+           if(position = 'DST', points, round(points + coalesce(league_points - fantasy_points, 0), 6)) AS score
     FROM members
     JOIN all_position_points USING (player_id, season)
     LEFT JOIN league_games USING (league_id, season, player_id, week)
