@@ -7,15 +7,19 @@ from pyspark.sql import functions as F
 
 from scrimmage.functions.numeric import POINT_TOLERANCE, error_metrics, improvement_pct, round_points
 from scrimmage.operators.features import trailing_column
-from scrimmage.operators.joins import lookup_join
+from scrimmage.operators.splits import DEFAULT_SPLIT, SeasonSplit, modeled
 
 SINGLE_FEATURE_PREDICTORS = ("trailing_5g_avg", "season_to_date_avg", "prior_season_avg_points")
 
 
-def fit_position_means(examples: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The last fallback: each position's mean score over the training rows alone."""
-    train = examples.where("split = 'train'")
-    return train.groupBy(*by, "position").agg(F.avg("fantasy_points").alias("position_mean"))
+def fit_position_means(games: DataFrame, split: SeasonSplit = DEFAULT_SPLIT, by: Sequence[str] = ()) -> DataFrame:
+    """The last fallback: each modeled position's mean score over the training seasons alone.
+
+    The seasons are picked inside the aggregate. A filter would be pushed into a scan of its own,
+    where this shares the scan and first shuffle of the games being forecast.
+    """
+    mean = F.avg(F.when(F.col("season").isin(*split.train), F.col("fantasy_points")))
+    return modeled(games).groupBy(*by, "position").agg(mean.alias("position_mean")).where("position_mean IS NOT NULL")
 
 
 def _forecast(recent_form: str) -> Column:
@@ -31,7 +35,8 @@ def with_baseline(games: DataFrame, position_means: DataFrame, name: str = "base
         .when(F.isnotnull("position_mean"), "position")
         .otherwise("none")
     )
-    joined = lookup_join(games, position_means, keys, "left")
+    # At most one mean per modeled position and scoring format.
+    joined = games.join(F.broadcast(position_means), keys, "left")
     return joined.withColumns({name: _forecast("trailing_3g_avg"), "tier": tier})
 
 

@@ -26,6 +26,18 @@ def lookup_join(
     return rows.join(lookup.hint("broadcast" if is_small else "rebalance"), list(keys), how)
 
 
+def join_player_season(games: DataFrame, players: DataFrame, how: str = "inner") -> DataFrame:
+    """Join a table with one row per player and week to one with a row per player and season.
+
+    Only the player is given as an equality, so the shuffle is by player alone, and the career
+    windows and season totals that follow need no other. The calendar bounds the rows of a player.
+    Both tables grow with the data, so the hint rules out a broadcast of either.
+    """
+    listed = players.withColumnsRenamed({"player_id": "_player_id", "season": "_season"}).hint("shuffle_hash")
+    matches = F.expr("player_id = _player_id AND season >= _season AND season <= _season")
+    return games.join(listed, matches, how).drop("_player_id", "_season")
+
+
 def having_keys_of(changes: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     """A filter that keeps the stored rows whose keys occur in ``changes``.
 

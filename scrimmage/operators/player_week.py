@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from scrimmage.functions.numeric import sum_or_zero
 from scrimmage.functions.scoring import offense_stats, weighted_points
-from scrimmage.operators.joins import lookup_join
+from scrimmage.operators.joins import join_player_season
 from scrimmage.operators.quality import (
     DataQualityError,
     accepted,
@@ -35,13 +35,13 @@ def scored_games(raw_lines: DataFrame, weights: Weights = FULL_PPR, keep: tuple[
 
 def screen_games(games: DataFrame, players: DataFrame) -> DataFrame:
     """Attach each scored game's player. A game without a named player gets the ``reason`` 'orphan'."""
-    joined = games.join(players, list(PLAYER_SEASON), "left")
+    joined = join_player_season(games, players, "left")
     return _in_declared_order(joined).withColumn("reason", F.when(F.isnull("name"), "orphan"))
 
 
 def attach_players(games: DataFrame, players: DataFrame) -> DataFrame:
     """The rows that ``screen_games`` accepts, as an inner join that filters can be pushed through."""
-    return _in_declared_order(games.join(players.where("name IS NOT NULL"), list(PLAYER_SEASON)))
+    return _in_declared_order(join_player_season(games, players.where("name IS NOT NULL")))
 
 
 def _in_declared_order(rows: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from scrimmage.functions.numeric import round_points, sum_or_zero
 from scrimmage.functions.scoring import ladder_points, weighted_points
+from scrimmage.operators.joins import join_player_season
 from scrimmage.operators.quality import drop_copies
 from scrimmage.rules import (
     DEFENSE_PREFIX,
@@ -75,6 +76,6 @@ def lineup_scores(games: DataFrame, kicks: DataFrame, defenses: DataFrame, playe
         F.col("dst_points").alias("other_points"),
         F.lit("DST").alias("position"),
     ).withColumns(dict.fromkeys((*OFFENSE_STATS, "fantasy_points"), F.lit(0.0)))
-    scores = both.join(startable.select(*PLAYER_SEASON, "position"), list(PLAYER_SEASON)).unionByName(teams)
+    scores = join_player_season(both, startable.select(*PLAYER_SEASON, "position")).unionByName(teams)
     points = round_points(F.col("fantasy_points") + F.col("other_points"))
     return scores.select(*GAME, "position", points.alias("points"), *OFFENSE_STATS, "other_points")

@@ -78,7 +78,7 @@ def next_game_projections(
     latest = history.agg(F.max(F.struct("season", "week"))).first()[0]
     season, week = (latest.season, latest.week + 1) if latest else (None, None)
     upcoming = players_in_action(modeled(tables.players), tables.raw("raw_schedules"), season, week)
-    means = baseline.fit_position_means(labeled_examples(history, split))
+    means = baseline.fit_position_means(history, split)
     games = baseline.with_baseline(upcoming_features(history, upcoming), means, "projected")
     projections = games.select(*upcoming.columns, *NUMERIC_FEATURES, "projected")
     if latest is None:

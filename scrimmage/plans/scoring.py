@@ -76,10 +76,9 @@ def baseline_by_format(
 ) -> DataFrame:
     """Report the baseline's test errors per position under each scoring format."""
     player_week = Tables(spark, input_dir).player_week
-    games = labeled_examples(formats.format_games(player_week, weights_by_format), split)
+    means = fit_position_means(formats.format_games(player_week, weights_by_format), split, by=["scoring_format"])
     test = labeled_examples(formats.format_features(player_week, weights_by_format), split).where("split = 'test'")
-    forecasts = with_baseline(test, fit_position_means(games, by=["scoring_format"]))
-    return evaluate(forecasts, "baseline", ["scoring_format", "position"])
+    return evaluate(with_baseline(test, means), "baseline", ["scoring_format", "position"])
 
 
 def _format_totals(spark: SparkSession, input_dir: str, format_weights: DataFrame | None) -> DataFrame:

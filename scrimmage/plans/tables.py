@@ -78,7 +78,7 @@ class Tables:
 
     @cached_property
     def position_means(self) -> DataFrame:
-        return fit_position_means(labeled_examples(self.player_week, self.split))
+        return fit_position_means(self.player_week, self.split)
 
     @cached_property
     def baseline_games(self) -> DataFrame:

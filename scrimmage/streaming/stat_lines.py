@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from scrimmage.functions.numeric import round_points
 from scrimmage.functions.scoring import offense_stats, weighted_points
 from scrimmage.operators.joins import having_keys_of, lookup_join
-from scrimmage.operators.lineups import Rosters
+from scrimmage.operators.lineups import Rosters, packed_seasons
 from scrimmage.operators.player_week import attach_players, score_lines, screen_games
 from scrimmage.operators.points import season_total_columns
 from scrimmage.operators.quality import accepted, rejected
@@ -106,10 +106,10 @@ def update_roster_scores(
 
     def store(games: DataFrame, batch_id: int) -> None:
         new = received.write(batch_id, modeled(attach_players(games, players)).select(*GAME, "position", "fantasy_points"))
-        scores = having_keys_of(new, ["season", "week"])(received.read())
+        seasons = packed_seasons(having_keys_of(new, ["season", "week"])(received.read()))
         touched = lookup_join(members, new.select(*PLAYER_SEASON).distinct(), PLAYER_SEASON, "left_semi")
         rosters = Rosters(lookup_join(members, touched.select(*ROSTER).distinct(), ROSTER, "left_semi"))
-        placed = rosters.with_slots(rosters.candidates(scores), F.col("fantasy_points"), league.roster_slots)
+        placed = rosters.with_slots(rosters.candidates(seasons), F.col("fantasy_points"), league.roster_slots)
         lineups = placed.groupBy(*rosters.lineup_keys).agg(
             F.count("slot").alias("starters"),
             round_points(F.sum(F.when(F.isnotnull("slot"), F.col("fantasy_points")))).alias("offense_points"),
