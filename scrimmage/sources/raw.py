@@ -17,15 +17,17 @@ def raw_path(folder: str, table: str) -> str:
 
 
 def read_raw(spark: SparkSession, folder: str, table: str, seasons: Sequence[int] | None = None) -> DataFrame:
-    """Read a raw table, a Parquet file or folder, with its declared schema and for some or all seasons.
+    """Read a raw table, a Parquet file or folder, in its declared schema and for some or all seasons.
 
-    Spark would fill a declared column that the files lack with nulls, so the files' own columns
-    are checked first.
+    The files' own columns are checked and cast. Given the schema up front, Spark would fill a
+    missing column with nulls, and fail on a number that the provider stored in a wider type.
     """
-    path, schema = raw_path(folder, table), RAW_TABLES[table]
-    require_columns(spark.read.parquet(path), schema, table)
-    rows = spark.read.schema(schema).parquet(path)
-    return rows if seasons is None else rows.where(F.col("season").isin(list(seasons)))
+    schema = RAW_TABLES[table]
+    stored = spark.read.parquet(raw_path(folder, table))
+    require_columns(stored, schema, table)
+    if seasons is not None:
+        stored = stored.where(F.col("season").isin(list(seasons)))
+    return stored.selectExpr(*[f"CAST({field.name} AS {field.dataType.simpleString()})" for field in schema])
 
 
 def inline_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """Helpers shared by the tests: sessions, DuckDB views over a folder of tables, and table comparison."""
 
 import os
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -8,6 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from scrimmage.schemas import RAW_TABLES
 from scrimmage.session import build_session
@@ -22,7 +26,7 @@ def local_session() -> SparkSession:
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
     }
     spark = build_session("scrimmage-tests", settings)
@@ -57,3 +61,21 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
 def _sorted(table: pa.Table) -> pa.Table:
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in exact_first])
+
+
+def table_of(spark: SparkSession, schema: StructType | str, *rows: dict) -> DataFrame:
+    """A DataFrame from dictionaries. Columns that a row leaves out are null."""
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(declared)), declared)
+
+
+def records(rows: DataFrame, *columns: str) -> list[tuple]:
+    """Columns of ``rows``, by default all, as sorted tuples with nulls first."""
+    tuples = map(tuple, rows.select(*columns or ["*"]).collect())
+    return sorted(tuples, key=lambda row: [(value is not None, value) for value in row])
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
