@@ -76,7 +76,7 @@ def _category_counts(vectors: DataFrame) -> list[int]:
 
 
 def first_trees(spark: SparkSession, model: GBTRegressionModel, count: int) -> GBTRegressionModel:
-    """The ensemble of the first ``count`` trees. PySpark lacks this constructor, and a refit would cost as much again."""
+    """The ensemble of the first ``count`` trees, without a refit. Only Spark's Scala API has this constructor."""
     arrays, fitted = spark._jvm.java.util.Arrays, model._java_obj
     regression = spark._jvm.org.apache.spark.ml.regression
     trees = spark.sparkContext._gateway.new_array(regression.DecisionTreeRegressionModel, count)

@@ -10,6 +10,7 @@ tried, and is fitted with one aggregate over the picks.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scrimmage.operators.drafts import ROOM
 from scrimmage.operators.joins import lookup_join
 from scrimmage.rules import LINEUP_POSITIONS
 from scrimmage.schemas import ROSTER
@@ -24,12 +25,11 @@ MAX_LOG_WEIGHT = 3.0
 
 def rewarded_decisions(decisions: DataFrame, season_points: DataFrame) -> DataFrame:
     """``pick_decisions`` with their ``STATE`` columns and the roster's ``reward``."""
-    draft = ["draft_id", "season"]
     entries = lookup_join(decisions.select("draft_id", *ROSTER).distinct(), season_points, ROSTER, "left").fillna(0.0)
-    means = entries.groupBy(*draft).agg(F.avg("season_points").alias("draft_mean"))
-    rewards = lookup_join(entries, means, draft).selectExpr(*draft, "roster_id", "season_points - draft_mean AS reward")
+    means = entries.groupBy(*ROOM).agg(F.avg("season_points").alias("draft_mean"))
+    rewards = lookup_join(entries, means, ROOM).selectExpr(*ROOM, "roster_id", "season_points - draft_mean AS reward")
     state = [F.least(F.col(column), F.lit(limit)).alias(column) for column, limit in STATE_LIMITS.items()]
-    return lookup_join(decisions.select("draft_id", *ROSTER, *state, "position"), rewards, [*draft, "roster_id"])
+    return lookup_join(decisions.select("draft_id", *ROSTER, *state, "position"), rewards, [*ROOM, "roster_id"])
 
 
 def fit_policy(decisions: DataFrame, temperature: float = 150.0, prior_picks: float = 50.0) -> DataFrame:

@@ -32,18 +32,17 @@ def fit_pick_model(train: DataFrame, trees: int = 20, max_depth: int = 8, seed:
     # Declaring the classes keeps all six, even if training never sees one of them.
     classes = {"ml_attr": {"type": "nominal", "vals": list(LINEUP_POSITIONS)}}
     assembler = VectorAssembler(inputCols=list(PICK_INPUTS), outputCol="features")
-    vectors = assembler.transform(laid_out(train, PICK, "train")).select("features", label.alias("label", metadata=classes))
+    labeled = laid_out(train, PICK, "train").select(*PICK_INPUTS, label.alias("label", metadata=classes))
     forest = RandomForestClassifier(
         numTrees=trees, maxDepth=max_depth, minInstancesPerNode=20, featureSubsetStrategy="0.6", seed=seed
     )
-    return PipelineModel([assembler, forest.fit(vectors)])
+    return PipelineModel([assembler, forest.fit(assembler.transform(labeled))])
 
 
 def predict_positions(model: PipelineModel, decisions: DataFrame) -> DataFrame:
     """Per pick: the position taken, the likeliest one, and the probability of each."""
-    shares = F.transform(
-        vector_to_array("probability"), lambda share: share * (1 - SURPRISE_SHARE) + SURPRISE_SHARE / len(LINEUP_POSITIONS)
-    )
+    floor = SURPRISE_SHARE / len(LINEUP_POSITIONS)
+    shares = F.transform(vector_to_array("probability"), lambda share: floor + share * (1 - SURPRISE_SHARE))
     likeliest = F.array_position("shares", F.array_max("shares")).cast("int")
     return (
         model.transform(decisions)

@@ -19,7 +19,7 @@ Result = TypeVar("Result")
 # Below the first size a task is mostly overhead; above the second its vectors outgrow the cache.
 MIN_PARTITION_ROWS = 40_000
 MAX_PARTITION_ROWS = 2_000_000
-CONCURRENT_FITS = 4
+CONCURRENT_FITS = 6
 
 
 def laid_out(rows: DataFrame, keys: Sequence[str], what: str) -> DataFrame:

@@ -3,22 +3,25 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scrimmage.operators.joins import lookup_join
+from scrimmage.operators.features import career
+from scrimmage.operators.joins import join_player_season, lookup_join
 from scrimmage.operators.players import first_listings
 from scrimmage.operators.schedule import regular_season_weeks
 from scrimmage.operators.splits import modeled
 from scrimmage.schemas import PLAYER_SEASON
-from scrimmage.workspace import cached, materialize
 
+CONTEXT_FEATURES = ("age", "career_games", "missed_to_date", "opponent_allowed_avg")
 
-def _games_with_opponent(player_week: DataFrame) -> DataFrame:
+
+def games_with_opponent(player_week: DataFrame) -> DataFrame:
+    """The scored games of the modeled positions whose ``opponent_team`` is known."""
     return modeled(player_week).where("fantasy_points IS NOT NULL AND opponent_team IS NOT NULL")
 
 
 def opponent_strength(player_week: DataFrame) -> DataFrame:
     """The points each defense allowed to each position per week, and their mean over its earlier weeks."""
     weekly = (
-        _games_with_opponent(player_week)
+        games_with_opponent(player_week)
         .groupBy("season", "week", F.col("opponent_team").alias("defense"), "position")
         .agg(F.sum("fantasy_points").alias("points_allowed"))
     )
@@ -29,46 +32,12 @@ def opponent_strength(player_week: DataFrame) -> DataFrame:
     )
 
 
-def opponent_adjusted_ratings(player_week: DataFrame, iterations: int = 10) -> DataFrame:
-    """Fit score = mean + player effect + opponent effect per season and position, by alternating ridge steps.
-
-    The games stay cached, partitioned by player. An iteration moves only the opponent effects.
-    """
-    pool, opponent = ["season", "position"], ["season", "position", "opponent_team"]
-    games = _games_with_opponent(player_week).select("player_id", *opponent, "fantasy_points")
-    own_games = Window.partitionBy(*PLAYER_SEASON)
-    surplus = F.col("fantasy_points") - F.col("pool_mean")
-    own_share = surplus - F.col("opponent_effect")
-
-    with cached(games.repartition(*PLAYER_SEASON).sortWithinPartitions(*PLAYER_SEASON)) as games:
-        faced = games.groupBy(*opponent).agg(F.sum("fantasy_points").alias("total"), F.count("*").alias("n"))
-        pool_mean = F.sum("total").over(Window.partitionBy(*pool)) / F.sum("n").over(Window.partitionBy(*pool))
-        effects = materialize(faced.select(*opponent, pool_mean.alias("pool_mean"), F.lit(0.0).alias("opponent_effect")))
-        opponents = effects.count()
-        player_effect = F.sum(own_share).over(own_games) / (F.count("*").over(own_games) + 1)
-        opponent_effect = F.sum(surplus - F.col("player_effect")) / (F.count("*") + 1)
-        # The opponent step of the last iteration has no bearing on the ratings.
-        for _ in range(iterations - 1):
-            rated = lookup_join(games, effects, opponent, lookup_rows=opponents).withColumn("player_effect", player_effect)
-            effects = materialize(rated.groupBy(*opponent, "pool_mean").agg(opponent_effect.alias("opponent_effect")))
-        ratings = (
-            lookup_join(games, effects, opponent, lookup_rows=opponents)
-            .groupBy(*PLAYER_SEASON, "position")
-            .agg(
-                F.count("*").alias("games"),
-                F.avg("fantasy_points").alias("mean_points"),
-                (F.first("pool_mean") + F.sum(own_share) / (F.count("*") + 1)).alias("rating"),
-            )
-        )
-        return materialize(ratings)
-
-
 def missed_games(player_week: DataFrame, schedules: DataFrame) -> DataFrame:
     """Per player-season, the regular-season games the team has played without the player, and their longest run."""
     seasons = player_week.groupBy(*PLAYER_SEASON, "team").agg(F.collect_set("week").alias("played"))
     progress = player_week.groupBy("season").agg(F.max("week").alias("latest_week"))
-    fixtures = regular_season_weeks(schedules).join(progress, "season")
-    fixtures = fixtures.select("season", "team", F.filter("weeks", lambda week: week <= F.col("latest_week")).alias("due"))
+    weeks_so_far = F.filter("weeks", lambda week: week <= F.col("latest_week")).alias("due")
+    fixtures = regular_season_weeks(schedules).join(progress, "season").select("season", "team", weeks_so_far)
     due = F.coalesce("due", F.array())
     return (
         lookup_join(seasons, fixtures, ["season", "team"], "left")
@@ -115,8 +84,7 @@ def age_curve(player_week: DataFrame, rosters: DataFrame) -> DataFrame:
     year_before = Window.partitionBy("player_id").orderBy("season").rangeBetween(-1, -1)
     changes = levels.withColumn("change", F.col("level") - F.first("level").over(year_before))
     return (
-        modeled(changes)
-        .join(player_ages(rosters).where("age IS NOT NULL"), list(PLAYER_SEASON))
+        join_player_season(modeled(changes), player_ages(rosters).where("age IS NOT NULL"))
         .groupBy("position", "age")
         .agg(
             F.count("*").alias("player_seasons"),
@@ -125,3 +93,32 @@ def age_curve(player_week: DataFrame, rosters: DataFrame) -> DataFrame:
             F.avg("change").alias("mean_change"),
         )
     )
+
+
+def with_context_features(player_week: DataFrame, rosters: DataFrame, schedules: DataFrame) -> DataFrame:
+    """Add the ``CONTEXT_FEATURES``, all known before kickoff, to games that have their ``opponent_team``.
+
+    They are the player's age, the games of the career so far, the team's games missed so far this
+    season, and the points per game that the opponent has so far allowed players of the position.
+    """
+    before = (Window.unboundedPreceding, -1)
+    this_season = Window.partitionBy(*PLAYER_SEASON).orderBy("week").rowsBetween(*before)
+    histories = join_player_season(player_week, player_ages(rosters), "left").withColumns(
+        {
+            "career_games": F.count("*").over(career().rowsBetween(*before)),
+            "weeks_played": F.collect_list("week").over(this_season),
+        }
+    )
+    team_weeks = F.filter(F.coalesce("weeks", F.array()), lambda week: week < F.col("week"))
+    attendance = lookup_join(histories, regular_season_weeks(schedules), ["season", "team"], "left").withColumn(
+        "missed_to_date", F.size(F.array_except(team_weeks, "weeks_played")).cast("long")
+    )
+
+    matchup = ["season", "opponent_team", "position"]
+    earlier = Window.partitionBy(*matchup).orderBy("week").rowsBetween(*before)
+    allowed = (
+        player_week.groupBy(*matchup, "week")
+        .agg(F.sum("fantasy_points").alias("total"), F.count("fantasy_points").alias("games"))
+        .withColumn("opponent_allowed_avg", F.try_divide(F.sum("total").over(earlier), F.sum("games").over(earlier)))
+    )
+    return lookup_join(attendance, allowed, [*matchup, "week"], "left").select(*player_week.columns, *CONTEXT_FEATURES)

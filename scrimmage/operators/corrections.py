@@ -8,11 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scrimmage.functions.numeric import POINT_TOLERANCE, nan_to_null, round_points
-from scrimmage.operators.joins import lookup_join
+from scrimmage.operators.player_week import score_lines
 from scrimmage.schemas import GAME, RAW_STAT_COLUMNS
 
 RECONCILIATION_TOLERANCE = 0.01
-_LINE_COLUMNS = (*GAME, "position", *RAW_STAT_COLUMNS)
 
 
 def winning_corrections(corrections: DataFrame) -> DataFrame:
@@ -21,10 +20,9 @@ def winning_corrections(corrections: DataFrame) -> DataFrame:
     return corrections.groupBy(*GAME).agg(F.max(correction).alias("winner")).select(*GAME, "winner.*")
 
 
-def corrected_lines(raw_lines: DataFrame, winners: DataFrame) -> DataFrame:
-    """The stat lines once ``winners`` have replaced, added or withdrawn theirs."""
-    untouched = lookup_join(raw_lines, winners.select(*GAME), GAME, "left_anti")
-    return untouched.select(*_LINE_COLUMNS).unionByName(winners.where("NOT voided").select(*_LINE_COLUMNS))
+def corrected_games(games: DataFrame, winners: DataFrame) -> DataFrame:
+    """The ``scored_games`` once ``winners`` have replaced, added or withdrawn theirs."""
+    return games.join(winners, list(GAME), "left_anti").unionByName(score_lines(winners.where("NOT voided")))
 
 
 def changed_rows(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -13,6 +13,7 @@ from scrimmage.operators.quality import drop_copies
 from scrimmage.rules import DEFAULT_LEAGUE, DEFENSE_PREFIX, League
 from scrimmage.schemas import PICK, PLAYER_SEASON
 
+ROOM = ("draft_id", "season")
 DRAFT_PLAYER = ("draft_id", "player_id")
 DRAFT_ROSTER = ("draft_id", "roster_id")
 
@@ -27,11 +28,20 @@ def valid_picks(picks: DataFrame) -> DataFrame:
     )
 
 
+def first_picks_by_room(picks: DataFrame) -> DataFrame:
+    """The first ``pick`` of each player in each room, a room being a draft within one season."""
+    return picks.where("player_id IS NOT NULL").groupBy(*ROOM, "player_id").agg(F.min("pick").alias("pick"))
+
+
+def drafted_position() -> Column:
+    """'DST' for the id of a defense, else the row's ``position``."""
+    return F.when(F.col("player_id").startswith(DEFENSE_PREFIX), "DST").otherwise(F.col("position"))
+
+
 def with_position(picks: DataFrame, players: DataFrame) -> DataFrame:
     """Add the picked player's ``position`` in that season: 'DST' for a defense, null for an unknown player."""
     joined = lookup_join(picks, players.select(*PLAYER_SEASON, "position"), PLAYER_SEASON, "left")
-    is_defense = F.col("player_id").startswith(DEFENSE_PREFIX)
-    return joined.withColumn("position", F.when(is_defense, "DST").otherwise(F.col("position")))
+    return joined.withColumn("position", drafted_position())
 
 
 def with_draft_round(rows: DataFrame, picks: DataFrame) -> DataFrame:
@@ -105,21 +115,23 @@ def roster_needs(picks: DataFrame, players: DataFrame, league: League = DEFAULT_
         )
     )
     others = F.col("players") - sum(map(F.col, HELD.values()))
-    return rosters.withColumns({"other_players": others, "open_starters": open_slots(league.roster_slots)}).drop("players")
+    needs = {"other_players": others, "open_starters": open_slots(league.roster_slots)}
+    return rosters.withColumns(needs).drop("players")
 
 
 def order_audit(picks: DataFrame) -> DataFrame:
     """Per draft, the lost, skipped, repeated and out-of-turn picks.
 
     In a snake draft the seats pick forward in odd draft rounds and backward in even ones, and a
-    seat belongs to the roster that used it first time round.
+    seat belongs to the roster that used it in the first of them.
     """
     turns = with_draft_round(picks.select(*PICK, "roster_id", "player_id").distinct(), picks)
     place = (F.col("pick") - 1) % F.col("team_count")
     seat = F.when(F.col("draft_round") % 2 == 1, place + 1).otherwise(F.col("team_count") - place)
     owners = turns.where("pick BETWEEN 1 AND team_count").selectExpr("draft_id", "pick AS seat", "roster_id AS owner")
-    seated = lookup_join(turns.withColumn("seat", F.when(F.col("pick") >= 1, seat)), owners, ["draft_id", "seat"], "left")
-    audit = seated.groupBy("draft_id", "team_count").agg(
+    seated = turns.withColumn("seat", F.when(F.col("pick") >= 1, seat))
+    owned = lookup_join(seated, owners, ["draft_id", "seat"], "left")
+    audit = owned.groupBy("draft_id", "team_count").agg(
         F.count("*").alias("picks"),
         F.max("pick").alias("last_pick"),
         (F.greatest(F.max("pick"), F.lit(0)) - F.count("seat")).alias("lost_picks"),
@@ -127,4 +139,4 @@ def order_audit(picks: DataFrame) -> DataFrame:
         (F.count("player_id") - F.count_distinct("player_id")).alias("repeated_players"),
         F.count_if(F.col("roster_id") != F.col("owner")).alias("out_of_turn"),
     )
-    return audit.withColumn("is_clean", F.greatest("lost_picks", "skipped_picks", "repeated_players", "out_of_turn") == 0)
+    return audit.withColumn("is_clean", F.expr("lost_picks + skipped_picks + repeated_players + out_of_turn = 0"))

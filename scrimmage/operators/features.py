@@ -72,3 +72,18 @@ def upcoming_features(history: DataFrame, upcoming: DataFrame) -> DataFrame:
         history.select(*GAME, "fantasy_points"), allowMissingColumns=True
     )
     return with_features(timeline).where("is_upcoming").select(*upcoming.columns, *NUMERIC_FEATURES)
+
+
+def current_form(games: DataFrame) -> DataFrame:
+    """Per player: the latest game, and the trailing and season means with that game included."""
+    newest_first = Window.partitionBy("player_id").orderBy(F.desc("season"), F.desc("week"))
+    dated = games.withColumns(
+        {"games_ago": F.row_number().over(newest_first), "last_season": F.first("season").over(newest_first)}
+    )
+    points, in_last_season = F.col("fantasy_points"), F.col("season") == F.col("last_season")
+    return dated.groupBy("player_id", "last_season").agg(
+        F.min_by("week", "games_ago").alias("last_week"),
+        *[F.avg(F.when(F.col("games_ago") <= n, points)).alias(f"form_{n}g") for n in TRAILING_GAMES],
+        F.avg(F.when(in_last_season, points)).alias("season_avg"),
+        F.count(F.when(in_last_season, points)).alias("season_games"),
+    )

@@ -14,16 +14,24 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows``, where any key may be hot, to a ``lookup`` that has few rows per key.
 
-    Adaptive execution splits a skewed partition only when both sides come straight from a shuffle.
-    A lookup that was just aggregated on the join keys would not be shuffled again, so it is
-    rebalanced first. That also shows Spark its true size, and Spark broadcasts it if it is small.
+    Spark broadcasts the lookup if it is small, and otherwise splits the skewed partitions. It only
+    splits them, though, if the join neither inherits its partitioning from an aggregate before it
+    nor hands it on to a step after it. Joining on restated keys rules out both.
 
-    A caller that has counted a narrow lookup, or knows a bound, passes ``lookup_rows`` to have a
-    small one broadcast right away.
+    A caller that has counted a narrow lookup passes ``lookup_rows`` to have a small one broadcast
+    without any shuffle of ``rows``.
     """
     limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
-    is_small = lookup_rows is not None and lookup_rows <= limit
-    return rows.join(lookup.hint("broadcast" if is_small else "rebalance"), list(keys), how)
+    if lookup_rows is not None and lookup_rows <= limit:
+        lookup = F.broadcast(lookup)
+    renamed = {key: f"_lookup_{key}" for key in keys}
+    matches = " AND ".join(f"{_restated(key)} = {_restated(other)}" for key, other in renamed.items())
+    return rows.join(lookup.withColumnsRenamed(renamed), F.expr(matches), how).drop(*renamed.values())
+
+
+def _restated(column: str) -> str:
+    """The same value, in a form that the optimizer does not recognize as the column."""
+    return f"greatest({column}, {column})"
 
 
 def join_player_season(games: DataFrame, players: DataFrame, how: str = "inner") -> DataFrame:
@@ -50,6 +58,6 @@ def having_keys_of(changes: DataFrame, keys: Sequence[str]) -> Callable[[DataFra
     def restrict(rows: DataFrame) -> DataFrame:
         for key in keys:
             rows = rows.where(F.col(key).between(*extremes[key]))
-        return lookup_join(rows, wanted, keys, "left_semi").select(*rows.columns)
+        return lookup_join(rows, wanted, keys, "left_semi")
 
     return restrict

@@ -52,6 +52,10 @@ class Ordering:
         rows = materialize(rows.drop(SLICE))
         return self.split(rows) if has_large_group(rows, self.groups) else rows
 
+    def distribute(self, rows: DataFrame) -> DataFrame:
+        """Partition the rows as the windows need them, for a table that is cached and used many times."""
+        return rows.repartition(*self._partition(rows))
+
     def running(
         self, rows: DataFrame, sums: Mapping[str, Column] | None = None, maxima: Mapping[str, Column] | None = None
     ) -> DataFrame:
@@ -60,7 +64,7 @@ class Ordering:
         aggregates = {name: (F.sum, value) for name, value in sums.items()}
         aggregates |= {name: (F.max, value) for name, value in maxima.items()}
         frame = self._window(rows, self.order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        local = _spread(rows, self.groups).withColumns(
+        local = self._spread(rows).withColumns(
             {name: function(value).over(frame) for name, (function, value) in aggregates.items()}
         )
         if SLICE not in rows.columns:
@@ -79,9 +83,7 @@ class Ordering:
 
         The other sort columns only serve to spread a large tie over several slices.
         """
-        local = _spread(rows, self.groups).withColumn(
-            name, F.rank().over(self._window(rows, self.order[:1])).cast("long")
-        )
+        local = self._spread(rows).withColumn(name, F.rank().over(self._window(rows, self.order[:1])).cast("long"))
         if SLICE not in rows.columns:
             return local
         count = {"n": (F.sum, F.lit(1))}
@@ -93,9 +95,15 @@ class Ordering:
     def _direction(self, column: Column | str) -> Column:
         return F.desc_nulls_first(column) if self.backward else F.asc_nulls_last(column)
 
+    def _partition(self, rows: DataFrame) -> Sequence[str]:
+        return [*self.groups, SLICE] if SLICE in rows.columns else self.groups
+
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        """Sliced rows that happen to be partitioned by group would keep all of its slices in one task."""
+        return self.distribute(rows) if SLICE in rows.columns else rows
+
     def _window(self, rows: DataFrame, order: Sequence[Column | str]) -> WindowSpec:
-        partition = [*self.groups, SLICE] if SLICE in rows.columns else self.groups
-        return Window.partitionBy(*partition).orderBy(*map(self._direction, order))
+        return Window.partitionBy(*self._partition(rows)).orderBy(*map(self._direction, order))
 
     def _carry(
         self, target: DataFrame, rows: DataFrame, groups: Sequence[Column | str], aggregates: _Aggregates, name: str
@@ -116,11 +124,6 @@ class Ordering:
         return target.withColumn("_group", group).join(F.broadcast(continued), [SLICE, "_group"], "left").drop("_group")
 
 
-def _spread(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Rows that are already partitioned by group would keep all of its slices in one task."""
-    return rows.repartition(*groups, SLICE) if SLICE in rows.columns else rows
-
-
 def with_row_number(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
     """Number the rows of groups that grow with the data, such as all players of a season."""
     ordering = Ordering(groups, order)
@@ -141,7 +144,8 @@ def describe(rows: DataFrame, groups: Sequence[str], column: str, quantiles: Map
     """
     value, weight, n = F.col(column), F.col("weight"), F.col("n")
     ordering = Ordering(groups, [column])
-    counts = ordering.split(rows.groupBy(*groups, column).agg(F.count("*").alias("rows"), F.count(column).alias("weight")))
+    distinct = rows.groupBy(*groups, column).agg(F.count("*").alias("rows"), F.count(column).alias("weight"))
+    counts = ordering.split(distinct)
     totals = counts.groupBy(*groups).agg(
         F.sum(weight).alias("n"),
         F.sum(F.col("rows") - weight).alias("null_count"),

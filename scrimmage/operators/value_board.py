@@ -4,15 +4,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scrimmage.functions.numeric import round_points
-from scrimmage.operators.drafts import valid_picks
+from scrimmage.operators.drafts import ROOM, valid_picks
 from scrimmage.operators.joins import lookup_join
 from scrimmage.operators.ordering import Ordering, has_large_group, with_row_number
 from scrimmage.operators.splits import modeled
 from scrimmage.rules import DEFAULT_LEAGUE, MODELED_POSITIONS, League
 from scrimmage.schemas import PICK, PLAYER_SEASON
 
-ROOM = ("draft_id", "season")
-
 
 def last_season_projections(players: DataFrame, season_totals: DataFrame) -> DataFrame:
     """The simplest preseason ``projection``: a modeled player repeats the total of the season before."""
@@ -51,9 +49,9 @@ def best_available(picks: DataFrame, board: DataFrame) -> DataFrame:
     # A player is gone for the whole draft, even if the feed spreads that draft over two seasons.
     named = lookup_join(valid_picks(picks.select(*PICK, "player_id")), picks.select(*ROOM).distinct(), ["draft_id"])
     taken = lookup_join(named, board.select(*PLAYER_SEASON, "board_rank", "draft_value"), PLAYER_SEASON)
-    swept = by_rank.running(
-        by_rank.split(taken) if oversized else taken, sums={"ranks_gone": F.lit(1)}, maxima={"gone_at": F.col("pick")}
-    )
+    if oversized:
+        taken = by_rank.split(taken)
+    swept = by_rank.running(taken, sums={"ranks_gone": F.lit(1)}, maxima={"gone_at": F.col("pick")})
     moments = swept.where("ranks_gone = board_rank").selectExpr(
         *ROOM, "gone_at AS pick", "true AS is_moment", "ranks_gone"
     )
@@ -61,10 +59,14 @@ def best_available(picks: DataFrame, board: DataFrame) -> DataFrame:
     turns = picks.select(*ROOM, "pick", "player_id").distinct().withColumn("is_moment", F.lit(False))
     valued_turns = turns.join(taken.select(*ROOM, "pick", "draft_value"), [*ROOM, "pick"], "left")
     timeline = valued_turns.unionByName(moments, allowMissingColumns=True)
-    cleared = by_pick.running(by_pick.split(timeline) if oversized else timeline, maxima={"cleared": F.col("ranks_gone")})
+    if oversized:
+        timeline = by_pick.split(timeline)
+    cleared = by_pick.running(timeline, maxima={"cleared": F.col("ranks_gone")})
     on_the_clock = cleared.where("NOT is_moment").withColumn("best_rank", F.expr("coalesce(cleared, 0) + 1"))
 
-    best = board.selectExpr("season", "board_rank AS best_rank", "player_id AS best_player_id", "draft_value AS best_value")
+    best = board.selectExpr(
+        "season", "board_rank AS best_rank", "player_id AS best_player_id", "draft_value AS best_value"
+    )
     return lookup_join(on_the_clock, best, ["season", "best_rank"], "left").select(
         *PICK,
         "player_id",
@@ -83,7 +85,8 @@ def shortlists(picks: DataFrame, board: DataFrame, length: int = 3) -> DataFrame
     """
     shelf = [*ROOM, "position"]
     ranks = board.select(*PLAYER_SEASON, "position", "position_rank")
-    taken = lookup_join(picks.select(*ROOM, "player_id"), ranks, PLAYER_SEASON).select(*shelf, "position_rank")
+    named = picks.select(*ROOM, "player_id").distinct()
+    taken = lookup_join(named, ranks, PLAYER_SEASON).select(*shelf, "position_rank")
     tops = picks.select(*ROOM).distinct().withColumn("position", F.explode(F.lit(list(MODELED_POSITIONS))))
     nearby = taken.unionByName(tops.withColumn("position_rank", F.lit(0))).select(
         *shelf, F.posexplode(F.sequence("position_rank", F.col("position_rank") + length)).alias("gap", "position_rank")

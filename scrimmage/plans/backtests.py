@@ -16,7 +16,7 @@ from scrimmage.workspace import materialize
 def best_lineup(spark: SparkSession, input_dir: str, *, league: League = DEFAULT_LEAGUE) -> DataFrame:
     """Pick, in hindsight, the best legal lineup of every drafted roster in every regular-season week."""
     tables = Tables(spark, input_dir, weights=league.scoring)
-    return best_lineups(Rosters(tables.valid_picks), tables.scores, league.roster_slots, league.reg_season_weeks)
+    return best_lineups(Rosters(tables.valid_picks), tables.scores, league)
 
 
 def backtest_totals(
@@ -28,7 +28,7 @@ def backtest_totals(
     """
     tables, output = Tables(spark, input_dir, weights=league.scoring), Output(spark, output_dir)
     rosters = Rosters(tables.valid_picks)
-    starters = output.write("lineups", best_lineups(rosters, tables.scores, league.roster_slots, league.reg_season_weeks))
+    starters = output.write("lineups", best_lineups(rosters, tables.scores, league))
     return output.write("backtest_totals", rosters.weekly_totals(starters, rosters.calendar(league.reg_season_weeks)))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from scrimmage.operators import corrections
 from scrimmage.operators.features import NUMERIC_FEATURES, with_features
 from scrimmage.operators.joins import having_keys_of
-from scrimmage.operators.player_week import attach_players, score_lines, scored_games
+from scrimmage.operators.player_week import attach_players, score_lines
 from scrimmage.operators.quality import DataQualityError, require_none
 from scrimmage.plans.tables import Tables
 from scrimmage.schemas import GAME
@@ -77,8 +77,8 @@ def feature_refresh(spark: SparkSession, input_dir: str, output_dir: str | None
 
     feed = tables.raw("stat_corrections")
     corrected_players = having_keys_of(feed, ["player_id"])
-    lines = corrections.corrected_lines(corrected_players(tables.raw("raw_stats")), corrections.winning_corrections(feed))
-    rebuilt = with_features(attach_players(scored_games(lines), players))
+    games = corrections.corrected_games(corrected_players(tables.games), corrections.winning_corrections(feed))
+    rebuilt = with_features(attach_players(games, players))
     changes = _store_changes(table, table.read(corrected_players), rebuilt)
     reported = ["fantasy_points", *NUMERIC_FEATURES]
     return changes.where(corrections.visibly_changed(reported)).select(

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scrimmage.models.pick_preferences import preference_weights
 from scrimmage.operators import draft_market, drafts, value_board
 from scrimmage.plans.tables import Tables
 from scrimmage.rules import DEFAULT_LEAGUE, League
@@ -66,7 +67,7 @@ def approx_manager_counts(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def draft_preference_weights(spark: SparkSession, input_dir: str, *, iterations: int = 10) -> DataFrame:
     """Fit each player's weight of being chosen next from the recorded pick orders."""
-    return draft_market.preference_weights(Tables(spark, input_dir).picks, iterations)
+    return preference_weights(Tables(spark, input_dir).picks, iterations)
 
 
 def draft_value_board(spark: SparkSession, input_dir: str, *, league: League = DEFAULT_LEAGUE) -> DataFrame:

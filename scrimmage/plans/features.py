@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scrimmage.models import ratings
 from scrimmage.operators import context, profiling
 from scrimmage.operators.features import MODEL_FEATURES
 from scrimmage.operators.splits import DEFAULT_SPLIT, SeasonSplit, labeled_examples, modeled
@@ -25,6 +26,12 @@ def feature_table_build(
     return Output(spark, output_dir).write_seasons("features", Tables(spark, input_dir, weights=weights).features)
 
 
+def context_features_build(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store ``context_features``: age, experience, missed games and matchup before every player-week."""
+    rows = Tables(spark, input_dir).games_in_context.select(*GAME, *context.CONTEXT_FEATURES)
+    return Output(spark, output_dir).write_seasons("context_features", rows)
+
+
 def season_splits_build(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, split: SeasonSplit = DEFAULT_SPLIT
 ) -> DataFrame:
@@ -92,7 +99,7 @@ def opponent_strength(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def opponent_adjusted_ratings(spark: SparkSession, input_dir: str, *, iterations: int = 10) -> DataFrame:
     """Rate each player-season with the softness of the defenses faced taken out."""
-    return context.opponent_adjusted_ratings(Tables(spark, input_dir).player_week_with("opponent_team"), iterations)
+    return ratings.opponent_adjusted_ratings(Tables(spark, input_dir).player_week_with("opponent_team"), iterations)
 
 
 def missed_games(spark: SparkSession, input_dir: str) -> DataFrame:

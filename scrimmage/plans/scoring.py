@@ -51,7 +51,8 @@ def all_position_points(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, weights: Weights = FULL_PPR
 ) -> DataFrame:
     """Store ``all_position_points``: one weekly score table for offense, kickers and team defenses."""
-    return Output(spark, output_dir).write_seasons("all_position_points", Tables(spark, input_dir, weights=weights).scores)
+    scores = Tables(spark, input_dir, weights=weights).scores
+    return Output(spark, output_dir).write_seasons("all_position_points", scores)
 
 
 def scoring_formats(spark: SparkSession, input_dir: str, *, format_weights: DataFrame | None = None) -> DataFrame:

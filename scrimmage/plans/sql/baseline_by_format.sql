@@ -4,7 +4,9 @@ WITH form AS (
                                 ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING) AS recent
     FROM format_games
 ),
-last_year AS (SELECT scoring_format, player_id, avg(points) AS prior FROM format_games WHERE season = 2023 GROUP BY ALL),
+last_year AS (
+    SELECT scoring_format, player_id, avg(points) AS prior FROM format_games WHERE season = 2023 GROUP BY ALL
+),
 fallback AS (
     SELECT scoring_format, position, avg(points) AS position_mean
     FROM format_games WHERE season BETWEEN 2019 AND 2022 GROUP BY ALL

@@ -1,6 +1,7 @@
 -- uses: roster_players, all_position_points
 WITH ranked AS (
-    SELECT *, row_number() OVER (PARTITION BY roster_id, season, week, position ORDER BY points DESC, player_id) AS depth,
+    SELECT *,
+           row_number() OVER (PARTITION BY roster_id, season, week, position ORDER BY points DESC, player_id) AS depth,
            CASE WHEN depth <= if(position IN ('RB', 'WR'), 2, 1) THEN position
                 WHEN position IN ('RB', 'WR', 'TE') THEN 'FLEX' END AS slot
     FROM roster_players JOIN all_position_points USING (player_id, season)

@@ -9,4 +9,5 @@ WITH bound AS (
 )
 SELECT * FROM bound
 WHERE list_count(if(kind = 'players', [v[1], v[5], v[6]], v[1:3])) = 3
-  AND list_bool_and([regexp_full_match(f, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)') FOR f IN if(kind = 'players', v[5:], v[2:])])
+  AND list_bool_and([regexp_full_match(f, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)')
+                     FOR f IN if(kind = 'players', v[5:], v[2:])])

@@ -2,7 +2,8 @@
 WITH openings AS (
     SELECT roster_id, season,
            array_to_string(
-               list(if(position IN ('QB', 'RB', 'WR', 'TE', 'K', 'DST'), position, 'OTHER') ORDER BY pick, draft_id)[1:3],
+               list(if(position IN ('QB', 'RB', 'WR', 'TE', 'K', 'DST'), position, 'OTHER')
+                    ORDER BY pick, draft_id)[1:3],
                '-') AS opening
     FROM pick_log WHERE status = 'valid' GROUP BY roster_id, season HAVING count(*) >= 3
 )

@@ -28,7 +28,8 @@ calendar AS (
     WHERE section = 'league' AND rule_name = 'reg_season_weeks'
 ),
 weeks AS (
-    SELECT league_id, roster_id, season, week, count(score) AS starters, round(coalesce(sum(score), 0), 6) AS week_points
+    SELECT league_id, roster_id, season, week, count(score) AS starters,
+           round(coalesce(sum(score), 0), 6) AS week_points
     FROM calendar LEFT JOIN starting USING (league_id, roster_id, season, week)
     GROUP BY ALL
 )

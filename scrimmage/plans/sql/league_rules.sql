@@ -17,7 +17,8 @@ latest AS (
     FROM documents
     WHERE json_type(settings, '$.roster_slots') = 'OBJECT' AND json_type(settings, '$.scoring') = 'OBJECT'
       AND export_id IN (
-          SELECT export_id FROM members GROUP BY ALL HAVING bool_and(is_ok) AND count(*) FILTER (section = 'league') = 4)
+          SELECT export_id FROM members GROUP BY ALL
+          HAVING bool_and(is_ok) AND count(*) FILTER (section = 'league') = 4)
     QUALIFY row_number() OVER (PARTITION BY league_id, season ORDER BY exported_at DESC, export_id DESC) = 1
 )
 SELECT league_id, season, section, key AS rule_name, try_cast(value AS DOUBLE) AS amount, export_id

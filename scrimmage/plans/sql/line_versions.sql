@@ -16,7 +16,8 @@ shaped AS (
            {'position': position, 'opponent': opponent_team, 'correction_id': correction_id,
             'voided': coalesce(voided, false),
             'is_current': row_number() OVER (
-                PARTITION BY player_id, season, week ORDER BY issued_at DESC NULLS LAST, correction_id DESC) = 1} AS line
+                PARTITION BY player_id, season, week ORDER BY issued_at DESC NULLS LAST, correction_id DESC) = 1
+           } AS line
     FROM versions
 )
 SELECT *, 0.04 * pass_yds + 4 * pass_td - 2 * pass_int + 0.1 * rush_yds + 6 * rush_td + receptions + 0.1 * rec_yds

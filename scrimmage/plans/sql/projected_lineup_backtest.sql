@@ -5,7 +5,8 @@ WITH form AS (
     FROM all_position_points
 ),
 own AS (
-    SELECT *, row_number() OVER (PARTITION BY roster_id, season, week, position ORDER BY round(projection, 6) DESC, player_id)
+    SELECT *, row_number() OVER (PARTITION BY roster_id, season, week, position
+                                 ORDER BY round(projection, 6) DESC, player_id)
               <= if(position IN ('RB', 'WR'), 2, 1) AS starts
     FROM roster_players JOIN form USING (player_id, season)
 ),

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scrimmage.operators import drafts, leagues, points, value_board
 from scrimmage.operators.baseline import fit_position_means, with_baseline
+from scrimmage.operators.context import with_context_features
 from scrimmage.operators.features import with_features
 from scrimmage.operators.player_week import attach_players, scored_games
 from scrimmage.operators.players import screen_players
@@ -72,6 +73,12 @@ class Tables:
     def features(self) -> DataFrame:
         return with_features(self.player_week)
 
+    @cached_property
+    def games_in_context(self) -> DataFrame:
+        """The feature table with the context features as well."""
+        features = with_features(self.player_week_with("opponent_team"))
+        return with_context_features(features, self.raw("raw_rosters"), self.raw("raw_schedules"))
+
     @cached_property
     def examples(self) -> DataFrame:
         return labeled_examples(self.features, self.split)

@@ -5,8 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
-    # Split a hot join key even where the next step then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The raw tables compress about tenfold, and a broadcast should be decided on their real size.
+    "spark.sql.sources.fileCompressionFactor": "10",
+    # The jobs share most of their stages, and one job alone can overflow the default cache of compiled code.
+    "spark.sql.codegen.cache.maxEntries": "5000",
     # Let Spark drop a checkpoint once no DataFrame refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows the building of wide plans.

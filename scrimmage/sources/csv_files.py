@@ -39,19 +39,19 @@ def land_uploads(uploads: DataFrame, folder: str) -> None:
 
 def folder_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of one CSV file or of all files in a folder. The text reader drops a byte-order mark."""
-    return spark.read.text(path, lineSep="\n").select(
+    lines = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"),
         F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
         F.regexp_replace("value", r"\r\z", "").alias("line"),
     )
+    return lines.hint("rebalance")
 
 
 def upload_lines(uploads: DataFrame) -> DataFrame:
     """The lines of uploads that are still rows of a table; ``file`` is their ``file_id``."""
     text = F.regexp_replace(F.coalesce("csv_text", F.lit("")), r"\A\x{FEFF}", "")
-    return uploads.select(
-        F.col("file_id").alias("file"), F.posexplode(F.split(text, r"\r?\n|\r\z")).alias("place", "line")
-    )
+    lines = F.posexplode(F.split(text, r"\r?\n|\r\z")).alias("place", "line")
+    return uploads.select(F.col("file_id").alias("file"), lines).hint("rebalance")
 
 
 def file_headers(lines: DataFrame, schema: StructType) -> DataFrame:

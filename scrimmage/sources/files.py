@@ -52,7 +52,7 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """A digest of the name, size and age of each path and of its direct children."""
+    """A digest that changes when files at these paths are added, removed or rewritten."""
     digest = hashlib.sha256()
     for path in paths:
         file_system, location = _locate(spark, path)

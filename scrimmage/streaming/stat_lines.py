@@ -1,11 +1,12 @@
 """Tables that follow the provider's stat lines as they are published."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scrimmage.functions.numeric import round_points
 from scrimmage.functions.scoring import offense_stats, weighted_points
-from scrimmage.operators.joins import having_keys_of, lookup_join
+from scrimmage.operators.features import current_form
+from scrimmage.operators.joins import having_keys_of, join_player_season
 from scrimmage.operators.lineups import Rosters, packed_seasons
 from scrimmage.operators.player_week import attach_players, score_lines, screen_games
 from scrimmage.operators.points import season_total_columns
@@ -69,47 +70,33 @@ def update_player_form(output: Output, stats_inbox: str, players: DataFrame) ->
     and a late game takes its place by season and week.
     """
     table = KeyedTable(output.spark, output.path("live_player_form"), ["player_id"])
-    games = _of_named_players(score_lines(read_inbox(output.spark, stats_inbox, "raw_stats")), players)
-    newest_first = F.sort_array(F.collect_set(F.struct("season", "week", "fantasy_points")), asc=False)
-    latest = F.col("games")[0]
-    this_season = F.filter("games", lambda game: game["season"] == latest["season"])
-    form = (
-        games.groupBy("player_id")
-        .agg(newest_first.alias("games"))
-        .select(
-            "player_id",
-            latest["season"].alias("last_season"),
-            latest["week"].alias("last_week"),
-            _mean_points(F.slice("games", 1, 3)).alias("form_3g"),
-            _mean_points(F.slice("games", 1, 5)).alias("form_5g"),
-            _mean_points(this_season).alias("season_avg"),
-            F.size(_scores(this_season)).cast("long").alias("season_games"),
-        )
-    )
 
-    def store(changed: DataFrame, batch_id: int) -> None:
-        table.upsert(changed, batch_id=batch_id)
+    def store(changed_careers: DataFrame, batch_id: int) -> None:
+        games = _of_named_players(changed_careers.select("player_id", F.inline("games")), players)
+        table.upsert(current_form(games), batch_id=batch_id)
 
-    catch_up(form, output.path("_checkpoints/live_player_form"), store, "update")
+    lines = score_lines(read_inbox(output.spark, stats_inbox, "raw_stats"))
+    careers = lines.groupBy("player_id").agg(F.collect_set(F.struct("season", "week", "fantasy_points")).alias("games"))
+    catch_up(careers, output.path("_checkpoints/live_player_form"), store, "update")
     return table.read()
 
 
 def update_roster_scores(
-    output: Output, stats_inbox: str, players: DataFrame, members: DataFrame, league: League = DEFAULT_LEAGUE
+    output: Output, stats_inbox: str, players: DataFrame, rosters: Rosters, league: League = DEFAULT_LEAGUE
 ) -> DataFrame:
     """Keep the score of every roster's best offense per week in ``live_roster_scores``.
 
-    ``members`` lists the players of each roster. A batch sets again exactly the lineups that gain a candidate.
+    A batch sets again exactly the lineups that gain a candidate.
     """
     received = BatchLog(output.spark, output.path("_state/live_roster_scores"))
     table = KeyedTable(output.spark, output.path("live_roster_scores"), [*ROSTER, "week"])
 
     def store(games: DataFrame, batch_id: int) -> None:
-        new = received.write(batch_id, modeled(attach_players(games, players)).select(*GAME, "position", "fantasy_points"))
+        scores = modeled(attach_players(games, players)).select(*GAME, "position", "fantasy_points")
+        new = received.write(batch_id, scores)
         seasons = packed_seasons(having_keys_of(new, ["season", "week"])(received.read()))
-        touched = lookup_join(members, new.select(*PLAYER_SEASON).distinct(), PLAYER_SEASON, "left_semi")
-        rosters = Rosters(lookup_join(members, touched.select(*ROSTER).distinct(), ROSTER, "left_semi"))
-        placed = rosters.with_slots(rosters.candidates(seasons), F.col("fantasy_points"), league.roster_slots)
+        candidates = rosters.holding(new).candidates(seasons)
+        placed = rosters.with_slots(candidates, F.col("fantasy_points"), league.roster_slots)
         lineups = placed.groupBy(*rosters.lineup_keys).agg(
             F.count("slot").alias("starters"),
             round_points(F.sum(F.when(F.isnotnull("slot"), F.col("fantasy_points")))).alias("offense_points"),
@@ -124,12 +111,4 @@ def update_roster_scores(
 
 
 def _of_named_players(rows: DataFrame, players: DataFrame) -> DataFrame:
-    return rows.join(players.where("name IS NOT NULL"), list(PLAYER_SEASON), "left_semi")
-
-
-def _scores(games: Column) -> Column:
-    return F.array_compact(games["fantasy_points"])
-
-
-def _mean_points(games: Column) -> Column:
-    return F.try_divide(F.aggregate(_scores(games), F.lit(0.0), lambda total, score: total + score), F.size(_scores(games)))
+    return join_player_season(rows, players.where("name IS NOT NULL"), "left_semi")

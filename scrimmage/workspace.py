@@ -10,6 +10,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scrimmage.sources.files import full_uri
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -20,8 +22,11 @@ def workspace(spark: SparkSession) -> str:
     until the process ends.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(spark.conf.get(SHARED_FOLDER_SETTING, None) or _temporary_folder(context.master))
+    shared, current = spark.conf.get(SHARED_FOLDER_SETTING, None), context.getCheckpointDir()
+    if shared and not (current and full_uri(spark, current).startswith(full_uri(spark, shared))):
+        context.setCheckpointDir(shared)
+    elif current is None:
+        context.setCheckpointDir(_temporary_folder(context.master))
     return context.getCheckpointDir()
 
 

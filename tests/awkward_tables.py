@@ -182,7 +182,8 @@ def _uploads() -> list[dict]:
         ],
         "weekly_stats": [
             f"{weekly}\n007,2017,1.0,-25.5{zeros}\n007,2017,2,NaN{zeros}\n7,2017,1,1{zeros}\n9,2017,1,1{zeros}\n",
-            f'{weekly},comment\n10,2017,1,5{zeros},"{"long, " * 20_000}"\n10,2017,2,"1,5"{zeros},\n10,2017,3,-{zeros},\n',
+            f'{weekly},comment\n10,2017,1,5{zeros},"{"long, " * 20_000}"\n'
+            f'10,2017,2,"1,5"{zeros},\n10,2017,3,-{zeros},\n',
             f"{weekly}\n10,2017,,1{zeros}\n10,2017,4,12 yds{zeros}\n10,2017,5,Infinity{zeros}\n12,2017,1,1{zeros}\n",
             f"{','.join(reversed(WEEKLY_STATS.names))}\n1{zeros},1,2017,7\n2{zeros},6,2017,10\n",
             players,

@@ -45,7 +45,8 @@ def run_sql(folder: str, statement: str) -> pa.Table:
 def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same column names, types and rows, in any order and up to float noise."""
     actual, expected = (_sorted(rows.toArrow() if isinstance(rows, DataFrame) else rows) for rows in (actual, expected))
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert actual.schema.names == expected.schema.names, f"{actual.schema.names} instead of {expected.schema.names}"
+    assert actual.schema.types == expected.schema.types, f"{actual.schema.types} instead of {expected.schema.types}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     for name in actual.column_names:
         ours, theirs = actual[name], expected[name]

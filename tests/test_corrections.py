@@ -32,8 +32,9 @@ def correction(day: int, week: int, receptions: int | None) -> dict:
 @pytest.fixture
 def one_player_dir(tmp_path) -> str:
     games = [(1, "AAA", "BBB"), (9, "BBB", "CCC")]
+    listing = {"src_order": 1, "gsis_id": "A", "full_name": "A", "position": "WR", "team": "AAA", "season": 2024}
     tables = {
-        "raw_rosters": [{"src_order": 1, "gsis_id": "A", "full_name": "A", "position": "WR", "team": "AAA", "season": 2024}],
+        "raw_rosters": [listing],
         "raw_schedules": [
             {"season": 2024, "week": week, "game_type": "REG", "home_team": home, "away_team": away}
             for week, home, away in games
@@ -68,7 +69,8 @@ def test_corrections_apply_once_in_any_order_and_after_a_stop(spark, one_player_
     assert apply(*newer) == (1, 1, 1)
     assert apply(*newer[2:], correction(1, 1, None), correction(2, 2, 99)) == (0, 0, 0)
     assert stored() == [(1, 10, 11), (3, 30, 13)]
-    assert json.loads(Path(output_dir, "merge_reports/2.json").read_text()) == {"inserted": 1, "updated": 1, "removed": 1}
+    report = json.loads(Path(output_dir, "merge_reports/2.json").read_text())
+    assert report == {"inserted": 1, "updated": 1, "removed": 1}
 
 
 def test_a_refresh_equals_a_rebuild_and_touches_only_corrected_players(spark, awkward_dir, output_dir):

@@ -35,7 +35,8 @@ def test_a_decision_sees_only_the_rosters_earlier_picks(strained_spark, awkward_
 
 
 def test_the_pick_model_beats_the_training_shares_on_held_out_drafts(spark, medium_dir, output_dir):
-    predicted, picks = draft_models.opponent_pick_model(spark, medium_dir, output_dir).toPandas(), lineup_picks(medium_dir)
+    predicted = draft_models.opponent_pick_model(spark, medium_dir, output_dir).toPandas()
+    picks = lineup_picks(medium_dir)
     held_out = picks[picks.season == 2024]
     assert sorted(zip(predicted.draft_id, predicted.pick, predicted.actual_position)) == sorted(
         zip(held_out.draft_id, held_out.pick, held_out.position)

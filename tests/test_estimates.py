@@ -37,10 +37,10 @@ def session(request):
 
 def test_opponent_adjusted_ratings(session, awkward_dir):
     def shrunk_effects(games, own, other, other_effects, level):
-        return {
-            name: sum(game["fantasy_points"] - level - other_effects[game[other]] for game in played) / (len(played) + 1)
-            for (name,), played in grouped(games, own).items()
-        }
+        leftovers = defaultdict(list)
+        for game in games:
+            leftovers[game[own]].append(game["fantasy_points"] - level - other_effects[game[other]])
+        return {name: sum(values) / (len(values) + 1) for name, values in leftovers.items()}
 
     expected = {}
     pools = grouped(run_sql(awkward_dir, sql_for("games_with_opponent")).to_pylist(), "season", "position")
@@ -95,7 +95,10 @@ def test_pick_ranges_are_within_two_percent_of_rank(spark, awkward_dir):
 
 def test_manager_counts_merge_seasons_without_counting_twice(spark):
     popular = spark.range(150_000).selectExpr(
-        "'star' AS player_id", "if(id < 60000, 2023, 2024) AS season", "id % 100000 AS manager_id", "id % 7 AS league_id"
+        "'star' AS player_id",
+        "if(id < 60000, 2023, 2024) AS season",
+        "id % 100000 AS manager_id",
+        "id % 7 AS league_id",
     )
     by_computers = spark.range(3).selectExpr("if(id = 0, NULL, 'filler')", "2024", "bigint(NULL)", "id")
     counts = {row[:2]: row[2:] for row in records(approx_manager_counts(popular.union(popular).union(by_computers)))}

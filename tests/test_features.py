@@ -12,6 +12,7 @@ from scrimmage.operators.quality import DataQualityError
 from scrimmage.operators.splits import SeasonSplit
 from scrimmage.plans import baseline, features
 from scrimmage.plans.tables import Tables
+from scrimmage.schemas import GAME
 from scrimmage.sources.raw import inline_table
 from tests.awkward_tables import awkward_tables, write_tables
 from tests.support import records
@@ -49,7 +50,7 @@ def test_features_of_a_worked_example(spark):
 def test_a_score_changes_no_feature_of_its_own_or_an_earlier_game(spark, career, new_score):
     variants = {"as played": career} | {str(game): {**career, game: new_score} for game in career}
     rows = [(name, *game, score) for name, variant in variants.items() for game, score in variant.items()]
-    featured = records(with_features(inline_table(spark, rows, GAMES)), "player_id", "season", "week", *NUMERIC_FEATURES)
+    featured = records(with_features(inline_table(spark, rows, GAMES)), *GAME, *NUMERIC_FEATURES)
     found = {(row[0], row[1:3]): row[3:] for row in featured}
     assert len(featured) == len(rows)
     for changed in career:

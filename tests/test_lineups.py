@@ -16,7 +16,7 @@ from tests.support import assert_same_table, records
 def lineup(spark, players: list[tuple[str, float]], slots: dict[str, int]) -> list[tuple]:
     rows = [(f"P{number:02}", 2024, 1, position, points) for number, (position, points) in enumerate(players)]
     scores = inline_table(spark, rows, "player_id string, season bigint, week bigint, position string, points double")
-    starters = best_lineups(Rosters(scores.withColumn("roster_id", F.lit(1))), scores, slots, weeks=1)
+    starters = best_lineups(Rosters(scores.withColumn("roster_id", F.lit(1))), scores, League(roster_slots=slots))
     return records(starters, "slot", "slot_no", "player_id", "points")
 
 

@@ -33,7 +33,8 @@ def test_slices_change_no_rank_or_running_total(strained_spark, rows, backward):
         _, in_order, numbers = zip(*sorted(group, reverse=backward))
         for place, (value, number) in enumerate(zip(in_order, numbers), start=1):
             seen = [earlier for earlier in in_order[:place] if earlier is not None]
-            expected.append((number, place, sum(seen) if seen else None, max(numbers[:place]), in_order.index(value) + 1))
+            rank = in_order.index(value) + 1
+            expected.append((number, place, sum(seen) if seen else None, max(numbers[:place]), rank))
     assert records(direction.rank(running, "rank"), "id", "n", "total", "top_id", "rank") == sorted(expected)
 
 

@@ -116,4 +116,5 @@ def test_a_rerun_replaces_its_seasons_even_one_that_is_now_empty(spark, awkward_
 
     rerun = ingest.player_week_build(spark, write_tables(tmp_path, tables), output_dir, seasons=[2023, 2024])
     assert records(rerun.select("season").distinct()) == [(2024,)]
-    assert_same_table(spark.read.schema(PLAYER_WEEK).parquet(f"{output_dir}/player_week").select(whole.columns), expected)
+    stored = spark.read.schema(PLAYER_WEEK).parquet(f"{output_dir}/player_week")
+    assert_same_table(stored.select(whole.columns), expected)

@@ -30,7 +30,8 @@ def test_a_job_that_needs_only_points_shuffles_no_stats(spark, small_dir):
 
 
 def test_season_and_key_range_filters_reach_the_scan(spark, small_dir):
-    assert "PushedFilters: [In(season, [2020,2021])" in physical_plan(Tables(spark, small_dir, seasons=[2020, 2021]).picks)
+    two_seasons = Tables(spark, small_dir, seasons=[2020, 2021])
+    assert "PushedFilters: [In(season, [2020,2021])" in physical_plan(two_seasons.picks)
     recent = having_keys_of(spark.range(5, 9).toDF("draft_id"), ["draft_id"])
     assert "GreaterThanOrEqual(draft_id,5)" in physical_plan(recent(Tables(spark, small_dir).picks))
 

@@ -35,7 +35,8 @@ def test_a_missing_stat_leaves_no_score_even_at_weight_zero(spark, missing):
 
 def test_only_composite_stats_count_null_as_zero(spark):
     line = table_of(spark, RAW_TABLES["raw_stats"], {"sack_fumbles_lost": 1, "receiving_fumbles_lost": 1})
-    assert records(line.withColumns(offense_stats()), "fumbles_lost", "two_pt_conversions", "pass_yds") == [(2, 0, None)]
+    stats = line.withColumns(offense_stats())
+    assert records(stats, "fumbles_lost", "two_pt_conversions", "pass_yds") == [(2, 0, None)]
 
 
 def test_kicks_score_by_distance_or_by_given_weights(spark):

@@ -45,7 +45,8 @@ def test_refused_files_and_rejected_records_are_reported(spark, tmp_path, output
         "5,words,QB,A,1,last year": "season_not_a_number",
         f"6,too large,QB,A,{10**19},2017": "bye_week_not_a_number",
     }
-    folder = csv_folder(tmp_path, dirty="\n".join([HEADER, *reasons]), narrow="player_id,name,position,Season\n1,a,K,2\n")
+    narrow = "player_id,name,position,Season\n1,a,K,2\n"
+    folder = csv_folder(tmp_path, dirty="\n".join([HEADER, *reasons]), narrow=narrow)
 
     assert uploads.csv_folder_load(spark, folder, output_dir, kind="players").isEmpty()
     assert dict(records(spark.read.parquet(f"{output_dir}/quarantine/csv_players"), "line", "reason")) == reasons
@@ -94,7 +95,8 @@ def test_invalid_exports_say_what_is_wrong(spark):
 
 def test_the_last_of_a_repeated_rule_counts(spark):
     text = SETTINGS.replace('"QB": 1', '"QB": 1, "K": 1, "QB": 2')
-    assert screen_exports(inline_table(spark, [(text,)], "settings_json string")).first().roster_slots == {"QB": 2, "K": 1}
+    export = screen_exports(inline_table(spark, [(text,)], "settings_json string")).first()
+    assert export.roster_slots == {"QB": 2, "K": 1}
 
 
 def test_invalid_exports_are_quarantined(spark, awkward_dir, output_dir):
