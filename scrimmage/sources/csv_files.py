@@ -5,6 +5,7 @@ over many tasks. ``place`` orders the lines of a file.
 """
 
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import pyarrow
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,13 +15,13 @@ from pyspark.sql.types import StringType, StructType
 from scrimmage.functions.csv_text import is_well_quoted, null_if_blank, parse_field, split_fields
 from scrimmage.operators.joins import lookup_join
 from scrimmage.schemas import required_columns
-from scrimmage.sources.files import full_uri, make_folder
+from scrimmage.sources.files import make_folder, qualified
 
 
 def land_uploads(uploads: DataFrame, folder: str) -> None:
     """Write every upload to ``<folder>/<file_id>.csv``. A retried task rewrites the same files."""
     make_folder(uploads.sparkSession, folder)
-    uri = full_uri(uploads.sparkSession, folder).replace("s3a://", "s3://", 1)
+    uri = quote(qualified(uploads.sparkSession, folder), safe=":/@").replace("s3a://", "s3://", 1)
 
     def write_files(batches: Iterator[pyarrow.RecordBatch]) -> Iterator[pyarrow.RecordBatch]:
         from pyarrow.fs import FileSystem

@@ -12,9 +12,10 @@ def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def full_uri(spark: SparkSession, path: str) -> str:
+def qualified(spark: SparkSession, path: str) -> str:
+    """The one spelling of a path: absolute, and with the scheme of its file system."""
     file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toUri().toASCIIString()
+    return file_system.makeQualified(location).toString()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -58,5 +59,5 @@ def fingerprint(spark: SparkSession, paths: list[str]) -> str:
         file_system, location = _locate(spark, path)
         size = file_system.getContentSummary(location)
         changed = max(status.getModificationTime() for status in file_system.listStatus(location))
-        digest.update(f"{full_uri(spark, path)} {size.getFileCount()} {size.getLength()} {changed}\n".encode())
+        digest.update(f"{qualified(spark, path)} {size.getFileCount()} {size.getLength()} {changed}\n".encode())
     return digest.hexdigest()[:16]

@@ -10,7 +10,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scrimmage.sources.files import full_uri
+from scrimmage.sources.files import qualified
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -23,7 +23,7 @@ def workspace(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     shared, current = spark.conf.get(SHARED_FOLDER_SETTING, None), context.getCheckpointDir()
-    if shared and not (current and full_uri(spark, current).startswith(full_uri(spark, shared))):
+    if shared and not (current and current.startswith(f"{qualified(spark, shared).rstrip('/')}/")):
         context.setCheckpointDir(shared)
     elif current is None:
         context.setCheckpointDir(_temporary_folder(context.master))

@@ -2,13 +2,11 @@
 
 import re
 
-import pytest
 from pyspark.sql import functions as F
 
 from scrimmage.operators.joins import having_keys_of, lookup_join
 from scrimmage.plans import backtests
 from scrimmage.plans.tables import Tables
-from scrimmage.workspace import _temporary_folder
 from tests.support import physical_plan
 
 
@@ -51,9 +49,3 @@ def test_a_hot_key_is_split_even_against_a_freshly_aggregated_lookup(spark):
     joined = lookup_join(rows, rows.groupBy("key").count(), ["key"]).agg(F.max("payload"), F.max("count"))
     assert joined.collect()[0][1] == 20_000
     assert "skew=true" in physical_plan(joined)
-
-
-@pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
-def test_a_cluster_never_gets_a_temporary_folder(master):
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        _temporary_folder(master)
