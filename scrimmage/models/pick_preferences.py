@@ -8,6 +8,7 @@ iteration is linear in the number of picks.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scrimmage.models.training import partition_count
 from scrimmage.operators.drafts import ROOM, first_picks_by_room
 from scrimmage.operators.joins import lookup_join
 from scrimmage.operators.ordering import Ordering
@@ -19,8 +20,8 @@ _PICK_ORDER = Ordering(ROOM, ["pick"])
 
 def preference_weights(picks: DataFrame, iterations: int = 10) -> DataFrame:
     """Per season and player: ``times_drafted`` and the ``weight`` of being chosen next."""
-    choices = _PICK_ORDER.split_if_large(first_picks_by_room(picks))
-    with cached(_PICK_ORDER.distribute(choices)) as choices:
+    firsts = _PICK_ORDER.split_if_large(first_picks_by_room(picks))
+    with cached(firsts.repartition(partition_count(firsts), *_PICK_ORDER.partition_keys(firsts))) as choices:
         counts = choices.groupBy(*_PLAYER).agg(F.count("*").alias("times_drafted"))
         weights = materialize(counts.withColumn("weight", F.lit(1.0)))
         players = weights.count()

@@ -8,6 +8,7 @@ average game.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from scrimmage.models.training import partition_count
 from scrimmage.operators.context import games_with_opponent
 from scrimmage.operators.joins import lookup_join
 from scrimmage.schemas import PLAYER_SEASON
@@ -22,8 +23,9 @@ def opponent_adjusted_ratings(player_week: DataFrame, iterations: int = 10) -> D
 
     The games stay cached, partitioned by player. An iteration moves only the opponent effects.
     """
-    scores = games_with_opponent(player_week).select("player_id", *_OPPONENT, "fantasy_points")
-    with cached(scores.repartition(*PLAYER_SEASON).sortWithinPartitions(*PLAYER_SEASON)) as games:
+    scores = materialize(games_with_opponent(player_week).select("player_id", *_OPPONENT, "fantasy_points"))
+    by_player = scores.repartition(partition_count(scores), *PLAYER_SEASON).sortWithinPartitions(*PLAYER_SEASON)
+    with cached(by_player) as games:
         effects = materialize(_neutral_opponents(games))
         opponents = effects.count()
         # The opponent step of the last iteration has no bearing on the ratings.

@@ -22,18 +22,21 @@ MAX_PARTITION_ROWS = 2_000_000
 CONCURRENT_FITS = 6
 
 
+def partition_count(rows: DataFrame) -> int:
+    """How many partitions suit a stored table that a fit passes over again and again."""
+    count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+    return max(min(cores, math.ceil(count / MIN_PARTITION_ROWS)), math.ceil(count / MAX_PARTITION_ROWS), 1)
+
+
 def laid_out(rows: DataFrame, keys: Sequence[str], what: str) -> DataFrame:
     """Partition and sort ``rows`` by their keys and their number alone.
 
     Spark ML samples per partition, so otherwise a fit would depend on file sizes and on the rows
     that were filtered out, the test set among them.
     """
-    count = rows.count()
-    if not count:
+    if rows.isEmpty():
         raise DataQualityError(f"there are no {what} rows")
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    partitions = max(min(cores, math.ceil(count / MIN_PARTITION_ROWS)), math.ceil(count / MAX_PARTITION_ROWS))
-    return rows.repartition(partitions, *keys).sortWithinPartitions(*keys)
+    return rows.repartition(partition_count(rows), *keys).sortWithinPartitions(*keys)
 
 
 def concurrently(spark: SparkSession, fit: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

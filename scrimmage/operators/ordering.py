@@ -52,9 +52,9 @@ class Ordering:
         rows = materialize(rows.drop(SLICE))
         return self.split(rows) if has_large_group(rows, self.groups) else rows
 
-    def distribute(self, rows: DataFrame) -> DataFrame:
-        """Partition the rows as the windows need them, for a table that is cached and used many times."""
-        return rows.repartition(*self._partition(rows))
+    def partition_keys(self, rows: DataFrame) -> Sequence[str]:
+        """The columns by which the windows partition these rows."""
+        return [*self.groups, SLICE] if SLICE in rows.columns else self.groups
 
     def running(
         self, rows: DataFrame, sums: Mapping[str, Column] | None = None, maxima: Mapping[str, Column] | None = None
@@ -95,15 +95,12 @@ class Ordering:
     def _direction(self, column: Column | str) -> Column:
         return F.desc_nulls_first(column) if self.backward else F.asc_nulls_last(column)
 
-    def _partition(self, rows: DataFrame) -> Sequence[str]:
-        return [*self.groups, SLICE] if SLICE in rows.columns else self.groups
-
     def _spread(self, rows: DataFrame) -> DataFrame:
         """Sliced rows that happen to be partitioned by group would keep all of its slices in one task."""
-        return self.distribute(rows) if SLICE in rows.columns else rows
+        return rows.repartition(*self.partition_keys(rows)) if SLICE in rows.columns else rows
 
     def _window(self, rows: DataFrame, order: Sequence[Column | str]) -> WindowSpec:
-        return Window.partitionBy(*self._partition(rows)).orderBy(*map(self._direction, order))
+        return Window.partitionBy(*self.partition_keys(rows)).orderBy(*map(self._direction, order))
 
     def _carry(
         self, target: DataFrame, rows: DataFrame, groups: Sequence[Column | str], aggregates: _Aggregates, name: str

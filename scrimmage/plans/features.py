@@ -14,7 +14,7 @@ from scrimmage.rules import FULL_PPR, Weights
 from scrimmage.schemas import GAME
 from scrimmage.sources.files import write_json
 from scrimmage.sources.output import Output
-from scrimmage.workspace import cached
+from scrimmage.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -41,9 +41,9 @@ def season_splits_build(
     """
     output = Output(spark, output_dir)
     games = split.assign(modeled(Tables(spark, input_dir).features))
-    with cached(games.select(*GAME, "split", *MODEL_FEATURES, "fantasy_points")) as games:
-        stored = output.write("splits", games.where("fantasy_points IS NOT NULL"), partition_by=["split"])
-        unlabeled = dict(games.groupBy("split").agg(F.count_if(F.isnull("fantasy_points"))).collect())
+    games = materialize(games.select(*GAME, "split", *MODEL_FEATURES, "fantasy_points"))
+    stored = output.write("splits", games.where("fantasy_points IS NOT NULL"), partition_by=["split"])
+    unlabeled = dict(games.groupBy("split").agg(F.count_if(F.isnull("fantasy_points"))).collect())
     write_json(spark, output.path("unlabeled_rows.json"), unlabeled)
     log.info("rows without a label: %s", unlabeled)
     return stored

@@ -10,7 +10,7 @@ from scrimmage.plans.tables import Tables
 from scrimmage.rules import FALSE_BYES, FULL_PPR, Weights
 from scrimmage.schemas import PLAYER_SEASON, WEEKLY_STATS
 from scrimmage.sources.output import Output
-from scrimmage.workspace import cached
+from scrimmage.workspace import materialize
 
 PLAYER_WEEK_ORDER = ("season", "week", "player_id")
 
@@ -53,9 +53,9 @@ def player_week_build(
     replaces the seasons it is given.
     """
     tables = Tables(spark, input_dir, seasons=seasons, weights=weights)
-    with cached(tables.players) as roster:
-        require_none(repeated_keys(roster, PLAYER_SEASON), "players repeats keys")
-        return store_player_week(Output(spark, output_dir), tables.games, roster, seasons, strict)
+    roster = materialize(tables.players)
+    require_none(repeated_keys(roster, PLAYER_SEASON), "players repeats keys")
+    return store_player_week(Output(spark, output_dir), tables.games, roster, seasons, strict)
 
 
 def bye_weeks(
@@ -91,18 +91,20 @@ def position_mismatches(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def store_players(output: Output, tables: Tables, strict: bool) -> DataFrame:
-    with cached(tables.screened_players) as screened:
-        if strict:
-            require_none(rejected(screened), "players have no single bye week")
-        output.write_seasons("quarantine/players", rejected(screened), tables.seasons)
-        return output.write_seasons("players", accepted(screened), tables.seasons)
+    """Write ``players`` and its quarantine for the seasons of ``tables``."""
+    screened = materialize(tables.screened_players)
+    if strict:
+        require_none(rejected(screened), "players have no single bye week")
+    output.write_seasons("quarantine/players", rejected(screened), tables.seasons)
+    return output.write_seasons("players", accepted(screened), tables.seasons)
 
 
 def store_player_week(
     output: Output, games: DataFrame, roster: DataFrame, seasons: Sequence[int] | None, strict: bool
 ) -> DataFrame:
-    with cached(player_week.screen_games(games, roster)) as screened:
-        if strict:
-            player_week.require_no_orphans(screened)
-        output.write_seasons("quarantine/player_week", rejected(screened), seasons)
-        return output.write_seasons("player_week", accepted(screened).orderBy(*PLAYER_WEEK_ORDER), seasons)
+    """Match scored games to their players, and write ``player_week`` in order and its quarantine."""
+    screened = materialize(player_week.screen_games(games, roster))
+    if strict:
+        player_week.require_no_orphans(screened)
+    output.write_seasons("quarantine/player_week", rejected(screened), seasons)
+    return output.write_seasons("player_week", accepted(screened).orderBy(*PLAYER_WEEK_ORDER), seasons)

@@ -9,7 +9,7 @@ from scrimmage.rules import DEFAULT_LEAGUE, League
 from scrimmage.sources.league_json import screen_exports
 from scrimmage.sources.output import Output
 from scrimmage.sources.raw import read_raw
-from scrimmage.workspace import cached
+from scrimmage.workspace import materialize
 
 
 def league_rules_load(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -18,9 +18,9 @@ def league_rules_load(spark: SparkSession, input_dir: str, output_dir: str | Non
     Invalid exports go to ``quarantine/league_exports`` with their reason.
     """
     output, exports = Output(spark, output_dir), read_raw(spark, input_dir, "league_exports")
-    with cached(screen_exports(exports)) as screened:
-        output.write("quarantine/league_exports", rejected(screened).select(*exports.columns, "reason"))
-        return output.write("league_rules", leagues.league_rules(leagues.current_settings(accepted(screened))))
+    screened = materialize(screen_exports(exports))
+    output.write("quarantine/league_exports", rejected(screened).select(*exports.columns, "reason"))
+    return output.write("league_rules", leagues.league_rules(leagues.current_settings(accepted(screened))))
 
 
 def league_rule_differences(spark: SparkSession, input_dir: str, *, league: League = DEFAULT_LEAGUE) -> DataFrame:

@@ -13,7 +13,7 @@ from scrimmage.schemas import GAME, PLAYER_SEASON, PLAYERS, WEEKLY_STATS
 from scrimmage.sources.csv_files import file_headers, folder_lines, land_uploads, screen_records, upload_lines
 from scrimmage.sources.output import Output
 from scrimmage.sources.raw import read_raw
-from scrimmage.workspace import cached, materialize, new_folder
+from scrimmage.workspace import materialize, new_folder
 
 CSV_SCHEMAS = {"players": PLAYERS, "weekly_stats": WEEKLY_STATS}
 CSV_KEYS = {"players": PLAYER_SEASON, "weekly_stats": GAME}
@@ -107,12 +107,12 @@ def _land_and_load(spark: SparkSession, input_dir: str, output_dir: str | None,
 
 def _good_records(output: Output, lines: DataFrame, kind: str, strict: bool) -> DataFrame:
     """Screen the files and their records, store what is refused, and return the rest."""
-    with cached(file_headers(lines, CSV_SCHEMAS[kind])) as headers:
-        refused = headers.where("NOT schema_ok").select("file", "missing_columns")
-        screened = materialize(screen_records(lines, headers, CSV_SCHEMAS[kind]))
-        if strict:
-            require_none(refused, f"{kind} files lack columns")
-            require_none(rejected(screened).select("file", "line", "reason"), f"{kind} files have unusable records")
-        output.write(f"refused_files/{kind}", refused)
+    headers = materialize(file_headers(lines, CSV_SCHEMAS[kind]))
+    refused = headers.where("NOT schema_ok").select("file", "missing_columns")
+    screened = materialize(screen_records(lines, headers, CSV_SCHEMAS[kind]))
+    if strict:
+        require_none(refused, f"{kind} files lack columns")
+        require_none(rejected(screened).select("file", "line", "reason"), f"{kind} files have unusable records")
+    output.write(f"refused_files/{kind}", refused)
     output.write(f"quarantine/csv_{kind}", rejected(screened).select("file", "line", "reason"))
     return accepted(screened).drop("line")

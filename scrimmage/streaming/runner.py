@@ -1,21 +1,19 @@
 """Reading an inbox of files as a stream, and running a stream until it has caught up."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
 from scrimmage.schemas import RAW_TABLES
+from scrimmage.workspace import is_local
 
 FILES_PER_BATCH_SETTING = "spark.scrimmage.maxFilesPerBatch"
 DEFAULT_FILES_PER_BATCH = 10_000
 
-# State without a watermark outgrows the heap, so it is kept in RocksDB unless the session says otherwise.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_starting = Lock()
 
 
 def read_inbox(spark: SparkSession, inbox: str, table: str) -> DataFrame:
@@ -29,17 +27,32 @@ def catch_up(stream: DataFrame, checkpoint: str, store: Callable[[DataFrame, int
 
     After a failure Spark repeats the unfinished batch under the same id, so ``store`` must write by that id.
     """
-    settings = stream.sparkSession.conf
-    unset = [key for key in _STATE_SETTINGS if settings.get(key, None) is None]
     writer = stream.writeStream.foreachBatch(store).outputMode(mode).option("checkpointLocation", checkpoint)
-    try:
-        for key in unset:
-            settings.set(key, _STATE_SETTINGS[key])
+    with _state_defaults(stream.sparkSession):
         query = writer.trigger(availableNow=True).start()
-    finally:
-        for key in unset:
-            settings.unset(key)
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings that the session leaves open, just long enough for a starting stream to copy them."""
+    # State without a watermark outgrows the heap.
+    defaults = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    # State partitions are never coalesced, and Spark's default of 200 swamps a single machine.
+    if is_local(spark.sparkContext.master):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _starting:
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
+        try:
+            for key in unset:
+                spark.conf.set(key, defaults[key])
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

@@ -30,8 +30,12 @@ def workspace(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def is_local(master: str) -> bool:
+    return re.fullmatch(r"local(\[.*\])?", master) is not None
+
+
 def _temporary_folder(master: str) -> str:
-    if not re.fullmatch(r"local(\[.*\])?", master):
+    if not is_local(master):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
     folder = tempfile.mkdtemp(prefix="scrimmage-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
