@@ -19,14 +19,16 @@ from scrimmage.streaming import replay
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the job modules that takes a session and an input folder."""
+    """Every public function of the job modules that takes a session and an input folder and returns a table."""
     modules = [import_module(f"{plans.__name__}.{module.name}") for module in pkgutil.iter_modules(plans.__path__)]
-    return {
-        name: function
-        for module in (*modules, replay)
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "input_dir"]
-    }
+    return {name: job for module in (*modules, replay) for name, job in inspect.getmembers(module, _is_job)}
+
+
+def _is_job(member: Any) -> bool:
+    if not inspect.isfunction(member) or member.__name__.startswith("_"):
+        return False
+    signature = inspect.signature(member)
+    return list(signature.parameters)[:2] == ["spark", "input_dir"] and signature.return_annotation is DataFrame
 
 
 def _parser() -> argparse.ArgumentParser:

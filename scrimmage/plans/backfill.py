@@ -19,6 +19,7 @@ from scrimmage.sources.raw import inline_table
 log = logging.getLogger(__name__)
 
 DEFAULT_SEASONS = tuple(DEFAULT_SPLIT.seasons)
+SEASONS_PER_STEP = 3
 
 
 def backfill_seasons(
@@ -28,7 +29,7 @@ def backfill_seasons(
     *,
     seasons: Sequence[int] = DEFAULT_SEASONS,
     reload: Sequence[int] = (),
-    seasons_per_step: int = 3,
+    seasons_per_step: int = SEASONS_PER_STEP,
 ) -> DataFrame:
     """Load seasons into ``players``, ``weekly_stats`` and ``player_week``, and count what is stored for each.
 
@@ -36,16 +37,8 @@ def backfill_seasons(
     in ``reload``, and one that a stopped run left half-written is loaded again.
     """
     output = Output(spark, output_dir)
-    states = {season: output.path(f"_backfill/{season}.json") for season in sorted({*seasons, *reload})}
-    pending = [season for season, path in states.items() if season in reload or read_json(spark, path) != "complete"]
-    for step in batched(pending, seasons_per_step):
-        log.info("loading seasons %s", step)
-        for season in step:
-            write_json(spark, states[season], "loading")
-        _load(output, Tables(spark, input_dir, seasons=step))
-        for season in step:
-            write_json(spark, states[season], "complete")
-    return _stored_counts(output, list(states))
+    _load_pending(output, input_dir, seasons, reload, seasons_per_step)
+    return _stored_counts(output, sorted({*seasons, *reload}))
 
 
 def rehearse_backfill(
@@ -60,10 +53,29 @@ def rehearse_backfill(
 
     The counts returned must equal those of one unbroken run.
     """
-    folder = Output(spark, output_dir).folder
-    backfill_seasons(spark, input_dir, folder, seasons=[season for season in seasons if season <= stop_after])
-    backfill_seasons(spark, input_dir, folder, seasons=seasons)
-    return backfill_seasons(spark, input_dir, folder, seasons=seasons, reload=[max(seasons)])
+    output = Output(spark, output_dir)
+    _load_pending(output, input_dir, [season for season in seasons if season <= stop_after])
+    _load_pending(output, input_dir, seasons)
+    return backfill_seasons(spark, input_dir, output.folder, seasons=seasons, reload=[max(seasons)])
+
+
+def _load_pending(
+    output: Output,
+    input_dir: str,
+    seasons: Sequence[int],
+    reload: Sequence[int] = (),
+    seasons_per_step: int = SEASONS_PER_STEP,
+) -> None:
+    spark = output.spark
+    states = {season: output.path(f"_backfill/{season}.json") for season in sorted({*seasons, *reload})}
+    pending = [season for season, path in states.items() if season in reload or read_json(spark, path) != "complete"]
+    for step in batched(pending, seasons_per_step):
+        log.info("loading seasons %s", step)
+        for season in step:
+            write_json(spark, states[season], "loading")
+        _load(output, Tables(spark, input_dir, seasons=step))
+        for season in step:
+            write_json(spark, states[season], "complete")
 
 
 def _load(output: Output, tables: Tables) -> None:

@@ -1,6 +1,7 @@
 """Jobs that build the feature table and the model's data sets, and reports for checking them."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,14 +83,18 @@ def split_position_mix(spark: SparkSession, input_dir: str, *, split: SeasonSpli
     return profiling.split_position_mix(labeled_examples(Tables(spark, input_dir).player_week, split))
 
 
-def latest_games(spark: SparkSession, input_dir: str, *, games: int = 12) -> DataFrame:
-    """List every player's latest games with the previous score and trailing form."""
-    return profiling.latest_games(Tables(spark, input_dir).features, games)
+def latest_games(
+    spark: SparkSession, input_dir: str, *, games: int = 12, player_ids: Sequence[str] | None = None
+) -> DataFrame:
+    """List the latest games of all or some players, with the previous score and trailing form."""
+    return profiling.latest_games(_features_of(spark, input_dir, player_ids), games)
 
 
-def season_opening_games(spark: SparkSession, input_dir: str, *, games: int = 5) -> DataFrame:
-    """List the first games of every player-season, where the prior season has to stand in for form."""
-    return profiling.season_opening_games(Tables(spark, input_dir).features, games)
+def season_opening_games(
+    spark: SparkSession, input_dir: str, *, games: int = 5, player_ids: Sequence[str] | None = None
+) -> DataFrame:
+    """List each season's first games of all or some players, where the prior season has to stand in for form."""
+    return profiling.season_opening_games(_features_of(spark, input_dir, player_ids), games)
 
 
 def opponent_strength(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -112,3 +117,8 @@ def age_curve(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show how scoring rises and falls with age at each position."""
     tables = Tables(spark, input_dir)
     return context.age_curve(tables.player_week, tables.raw("raw_rosters"))
+
+
+def _features_of(spark: SparkSession, input_dir: str, player_ids: Sequence[str] | None) -> DataFrame:
+    features = Tables(spark, input_dir).features
+    return features if player_ids is None else features.where(F.col("player_id").isin(list(player_ids)))

@@ -1,6 +1,9 @@
 """Jobs on the settings and the real results of fantasy leagues."""
 
+from dataclasses import fields
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scrimmage.operators import leagues
 from scrimmage.operators.quality import accepted, rejected
@@ -23,6 +26,15 @@ def league_rules_load(spark: SparkSession, input_dir: str, output_dir: str | Non
     return output.write("league_rules", leagues.league_rules(leagues.current_settings(accepted(screened))))
 
 
+def load_league(spark: SparkSession, input_dir: str, *, league_id: int, season: int) -> League:
+    """The latest valid settings of one league-season, to pass to any job that takes a ``league``."""
+    settings = Tables(spark, input_dir, seasons=[season]).league_settings
+    found = settings.where(F.col("league_id") == league_id).first()
+    if found is None:
+        raise LookupError(f"league {league_id} has no valid export for {season}")
+    return League(**{field.name: found[field.name] for field in fields(League)})
+
+
 def league_rule_differences(spark: SparkSession, input_dir: str, *, league: League = DEFAULT_LEAGUE) -> DataFrame:
     """List the rules in which each league-season differs from the default league."""
     return leagues.rule_differences(Tables(spark, input_dir).league_settings, league)

@@ -7,6 +7,9 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     # The raw tables compress about tenfold, and a broadcast should be decided on their real size.
     "spark.sql.sources.fileCompressionFactor": "10",
+    # Uploads are tiny files, and packed seasons multiply after their shuffle: neither suits the default sizes.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # The jobs share most of their stages, and one job alone can overflow the default cache of compiled code.
     "spark.sql.codegen.cache.maxEntries": "5000",
     # Let Spark drop a checkpoint once no DataFrame refers to it.

@@ -8,10 +8,11 @@ import re
 from collections.abc import Callable, Sequence
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from scrimmage.operators.joins import lookup_join
 from scrimmage.sources.files import matching, write_json
 
 
@@ -85,9 +86,9 @@ class KeyedTable:
         later_ids = [batch_id for batch_id in batch_ids if batch_id > base_id[0]]
         if later_ids:
             later = restrict(self.changes.read(later_ids))
-            newest = later.withColumn("_newest", F.max("batch").over(Window.partitionBy(*self.keys)))
-            untouched = rows.join(later.select(*self.keys), self.keys, "left_anti")
-            rows = newest.where("batch = _newest").drop("_newest").unionByName(untouched)
+            newest = later.groupBy(*self.keys).agg(F.max("batch").alias("_newest"))
+            versions = lookup_join(rows.unionByName(later), newest, self.keys, "left")
+            rows = versions.where("_newest IS NULL OR batch = _newest").drop("_newest")
         return rows.where("NOT _deleted").drop("_deleted", "batch")
 
 

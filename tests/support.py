@@ -76,7 +76,7 @@ def records(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(tuples, key=lambda row: [(value is not None, value) for value in row])
 
 
-def physical_plan(rows: DataFrame) -> str:
+def physical_plan(rows: DataFrame, mode: str = "simple") -> str:
     with redirect_stdout(StringIO()) as text:
-        rows.explain()
+        rows.explain(mode)
     return text.getvalue()

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from scrimmage.operators.lineups import Rosters, best_lineups
-from scrimmage.plans import backtests
+from scrimmage.plans import backtests, leagues
 from scrimmage.rules import DEFAULT_SLOTS, FLEX_POSITIONS, LINEUP_POSITIONS, STARTING_SLOTS, League
 from scrimmage.sources.raw import inline_table
 from tests.support import assert_same_table, records
@@ -53,3 +53,23 @@ def test_a_backtest_takes_its_rules_and_can_be_rerun(spark, small_dir, output_di
     assert set(totals.week) == {1, 2} and set(starters.slot) == {"QB"}
     assert (starters.points % 1 == 0).all()
     assert totals[totals.week == 2].running_points.sum() == pytest.approx(starters.points.sum())
+
+
+def test_a_loaded_league_backtests_as_it_does_among_all_leagues(spark, small_dir):
+    among_all = backtests.league_backtest(spark, small_dir)
+    unusual = leagues.league_rule_differences(spark, small_dir).where("section = 'scoring' AND difference != 'extra'")
+    league_id, season = records(unusual.join(among_all, ["league_id", "season"]), "league_id", "season")[0]
+    expected = among_all.where((F.col("league_id") == league_id) & (F.col("season") == season)).drop("league_id")
+
+    league = leagues.load_league(spark, small_dir, league_id=league_id, season=season)
+    alone = backtests.backtest_totals(spark, small_dir, league=league)
+    assert_same_table(alone.join(expected, ["roster_id", "season"], "left_semi"), expected)
+    with pytest.raises(LookupError):
+        leagues.load_league(spark, small_dir, league_id=league_id, season=1900)
+
+
+def test_leagues_without_rules_are_reported(spark, awkward_dir, output_dir):
+    covered = backtests.league_backtest(spark, awkward_dir, output_dir)
+    left_out = spark.read.parquet(f"{output_dir}/leagues_without_rules")
+    assert (3, 2024) in records(left_out)
+    assert covered.join(left_out, ["league_id", "season"]).isEmpty()

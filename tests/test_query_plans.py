@@ -5,9 +5,9 @@ import re
 from pyspark.sql import functions as F
 
 from scrimmage.operators.joins import having_keys_of, lookup_join
-from scrimmage.plans import backtests
+from scrimmage.plans import backtests, features
 from scrimmage.plans.tables import Tables
-from tests.support import physical_plan
+from tests.support import assert_same_table, physical_plan
 
 
 def shuffle_keys(plan: str) -> list[list[str]]:
@@ -34,6 +34,15 @@ def test_season_and_key_range_filters_reach_the_scan(spark, small_dir):
     assert "GreaterThanOrEqual(draft_id,5)" in physical_plan(recent(Tables(spark, small_dir).picks))
 
 
+def test_one_players_log_reads_only_that_player(spark, small_dir):
+    log = features.latest_games(spark, small_dir)
+    player = log.first().player_id
+    alone = features.latest_games(spark, small_dir, player_ids=[player])
+    plan = physical_plan(alone, "formatted")
+    assert f"EqualTo(player_id,{player})" in plan and f"EqualTo(gsis_id,{player})" in plan
+    assert_same_table(alone, log.where(F.col("player_id") == player))
+
+
 def test_lineups_are_unpacked_only_after_their_last_shuffle(spark, small_dir):
     above_the_unpacking = physical_plan(backtests.best_lineup(spark, small_dir)).partition("Generate inline")[0]
     assert "Window" in above_the_unpacking and "Exchange" not in above_the_unpacking
