@@ -8,8 +8,12 @@ POINT_TOLERANCE = 1e-6
 
 
 def round_points(points: Column | str) -> Column:
-    """Round away float noise, so that equal scores tie whatever order they were added in."""
-    return F.round(points, POINT_DECIMALS)
+    """Round away float noise, so that equal scores tie whatever order they were added in.
+
+    ``F.round`` would take every value through a decimal. Adding zero turns -0.0 into 0.0.
+    """
+    scale = 10.0**POINT_DECIMALS
+    return F.rint((F.col(points) if isinstance(points, str) else points) * scale) / scale + 0.0
 
 
 def round_for_report(value: Column | str) -> Column:

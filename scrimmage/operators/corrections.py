@@ -8,8 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scrimmage.functions.numeric import POINT_TOLERANCE, nan_to_null, round_points
+from scrimmage.functions.scoring import offense_stats, weighted_points
 from scrimmage.operators.player_week import score_lines
-from scrimmage.schemas import GAME, RAW_STAT_COLUMNS
+from scrimmage.operators.points import season_total_columns
+from scrimmage.rules import LOADED_POSITIONS
+from scrimmage.schemas import GAME, PLAYER_SEASON, RAW_STAT_COLUMNS
 
 RECONCILIATION_TOLERANCE = 0.01
 
@@ -25,6 +28,24 @@ def corrected_games(games: DataFrame, winners: DataFrame) -> DataFrame:
     return games.join(winners, list(GAME), "left_anti").unionByName(score_lines(winners.where("NOT voided")))
 
 
+def game_versions(raw_lines: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Lines and corrections as one feed with a ``version`` struct that sorts by precedence. Serves streams too.
+
+    An original line has no ``issued_at``, and null sorts below every correction.
+    """
+    counts = F.col("position").isin(*LOADED_POSITIONS) & F.expr("voided IS NOT TRUE")
+    version = F.struct("issued_at", "correction_id", counts.alias("counts"), weighted_points().alias("fantasy_points"))
+    feed = raw_lines.unionByName(corrections, allowMissingColumns=True)
+    return feed.withColumns(offense_stats()).select(*GAME, version.alias("version"))
+
+
+def corrected_totals(versions: DataFrame) -> DataFrame:
+    """Season totals over the leading one of each game's ``game_versions``, and how many of those are corrections."""
+    leading = versions.groupBy(*GAME).agg(F.max("version").alias("version")).select(*GAME, "version.*")
+    corrected = F.count("correction_id").alias("corrected_games")
+    return leading.where("counts").groupBy(*PLAYER_SEASON).agg(*season_total_columns(), corrected)
+
+
 def changed_rows(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys whose row differs between two versions of a table: ``change_type`` and the structs ``old``, ``new``."""
     values = F.struct(*[column for column in new.columns if column not in keys])

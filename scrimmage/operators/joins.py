@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS_SETTING = "spark.scrimmage.maxBroadcastRows"
@@ -46,18 +46,21 @@ def join_player_season(games: DataFrame, players: DataFrame, how: str = "inner")
     return games.join(listed, matches, how).drop("_player_id", "_season")
 
 
-def having_keys_of(changes: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
-    """A filter that keeps the stored rows whose keys occur in ``changes``.
+def key_ranges(changes: DataFrame, keys: Sequence[str], margin: int = 0) -> Column:
+    """A predicate for the range that each key has in ``changes``, widened by ``margin``. Runs one small job.
 
-    The range of each key column is applied as a plain predicate first. It reaches the Parquet scan,
-    which then skips the files of old seasons and finished drafts.
+    It reaches the Parquet scan, which then skips the files of old seasons and finished drafts.
     """
-    extremes = changes.agg(*[F.array(F.min(key), F.max(key)).alias(key) for key in keys]).first()
-    wanted = changes.select(*keys).distinct()
+    extremes = changes.agg(*[F.array(F.min(key), F.max(key)) for key in keys]).first()
+    within = F.lit(True)
+    for key, (lowest, highest) in zip(keys, extremes, strict=True):
+        if margin and lowest is not None:
+            lowest, highest = lowest - margin, highest + margin
+        within &= F.col(key).between(lowest, highest)
+    return within
 
-    def restrict(rows: DataFrame) -> DataFrame:
-        for key in keys:
-            rows = rows.where(F.col(key).between(*extremes[key]))
-        return lookup_join(rows, wanted, keys, "left_semi")
 
-    return restrict
+def having_keys_of(changes: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A filter that keeps the stored rows whose keys occur in ``changes``, reading only their ``key_ranges``."""
+    within, wanted = key_ranges(changes, keys), changes.select(*keys).distinct()
+    return lambda rows: lookup_join(rows.where(within), wanted, keys, "left_semi")

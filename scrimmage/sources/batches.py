@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from scrimmage.operators.joins import lookup_join
+from scrimmage.operators.joins import key_ranges, lookup_join
 from scrimmage.sources.files import matching, write_json
 
 
@@ -39,6 +39,14 @@ class BatchLog:
         self._schema = StructType([*rows.schema, StructField("batch", LongType())])
         return self.spark.read.schema(rows.schema).parquet(folder)
 
+    def write_new(self, batch_id: int, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """As ``write``, without the rows whose keys an earlier batch holds. ``rows`` is read twice."""
+        earlier = [other for other in self.batch_ids() if other < batch_id]
+        if earlier:
+            stored = self.read(earlier).where(key_ranges(rows, keys))
+            rows = rows.join(stored, list(keys), "left_anti").select(*rows.columns)
+        return self.write(batch_id, rows)
+
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default all, with their number in the column ``batch``."""
         folders = [f"{self.path}/batch={batch_id}" for batch_id in batch_ids or self.batch_ids()]

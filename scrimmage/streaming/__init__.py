@@ -1,6 +1,9 @@
 """Tables kept current from feeds that arrive as files.
 
 An ``update_*`` function processes the files that have come into an inbox since its last run and
-returns the stored table. Nothing is dropped for being late, so there are no watermarks. The
-``stream_*`` jobs in ``replay`` feed a recorded table through the same functions.
+returns the stored table; the inbox must hold at least one. The ``stream_*`` jobs in ``replay`` feed
+a recorded table through the same functions.
+
+Nothing is dropped for being late, so no watermark could ever release a stream's state. Most streams
+therefore keep what they have received as Parquet, and read back only the key ranges of a batch.
 """

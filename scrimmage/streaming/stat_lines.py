@@ -4,15 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scrimmage.functions.numeric import round_points
-from scrimmage.functions.scoring import offense_stats, weighted_points
+from scrimmage.operators.corrections import corrected_totals, game_versions
 from scrimmage.operators.features import current_form
 from scrimmage.operators.joins import having_keys_of, join_player_season
 from scrimmage.operators.lineups import Rosters, packed_seasons
-from scrimmage.operators.player_week import attach_players, score_lines, screen_games
-from scrimmage.operators.points import season_total_columns
-from scrimmage.operators.quality import accepted, rejected
+from scrimmage.operators.player_week import attach_players, score_lines, scored_games, screen_games
+from scrimmage.operators.quality import accepted, drop_copies, rejected
 from scrimmage.operators.splits import modeled
-from scrimmage.rules import DEFAULT_LEAGUE, LOADED_POSITIONS, League
+from scrimmage.rules import DEFAULT_LEAGUE, FULL_PPR, League, Weights
 from scrimmage.schemas import GAME, PLAYER_SEASON, ROSTER
 from scrimmage.sources.batches import BatchLog, KeyedTable
 from scrimmage.sources.output import Output
@@ -20,46 +19,37 @@ from scrimmage.streaming.runner import catch_up, read_inbox
 from scrimmage.workspace import materialize
 
 
-def update_player_week(output: Output, stats_inbox: str, players: DataFrame) -> DataFrame:
+def update_player_week(output: Output, stats_inbox: str, players: DataFrame, weights: Weights = FULL_PPR) -> DataFrame:
     """Add new stat lines to ``live_player_week``, each once. Orphans go to ``quarantine/live_player_week``."""
     table = BatchLog(output.spark, output.path("live_player_week"))
     quarantine = BatchLog(output.spark, output.path("quarantine/live_player_week"))
 
-    def store(games: DataFrame, batch_id: int) -> None:
-        screened = materialize(screen_games(games, players))
-        quarantine.write(batch_id, rejected(screened))
-        table.write(batch_id, accepted(screened))
+    def store(lines: DataFrame, batch_id: int) -> None:
+        screened = materialize(screen_games(scored_games(lines, weights), players))
+        quarantine.write_new(batch_id, rejected(screened), GAME)
+        table.write_new(batch_id, accepted(screened), GAME)
 
-    new_games = score_lines(read_inbox(output.spark, stats_inbox, "raw_stats")).dropDuplicates(list(GAME))
-    catch_up(new_games, output.path("_checkpoints/live_player_week"), store)
+    catch_up(read_inbox(output.spark, stats_inbox, "raw_stats"), output.path("_checkpoints/live_player_week"), store)
     return table.read().drop("batch")
 
 
 def update_season_totals(output: Output, stats_inbox: str, corrections_inbox: str, players: DataFrame) -> DataFrame:
     """Keep ``live_season_totals`` current from stat lines and their corrections, whichever comes first.
 
-    The stream's state holds the leading version of every game, withdrawn ones included, so a late
-    original or an older correction never displaces it. Only the totals that a batch touches are rebuilt.
+    Every version of a game is kept, withdrawals included, so a late original or an older correction
+    never displaces the leading one. Only the totals that a batch touches are rebuilt.
     """
-    games = KeyedTable(output.spark, output.path("_state/live_season_totals"), GAME)
+    received = BatchLog(output.spark, output.path("_received/live_season_totals"))
     table = KeyedTable(output.spark, output.path("live_season_totals"), PLAYER_SEASON)
 
-    def store(changed_games: DataFrame, batch_id: int) -> None:
-        changed = games.upsert(changed_games, batch_id=batch_id)
-        counted = games.read(having_keys_of(changed, PLAYER_SEASON)).where("counts")
-        totals = counted.groupBy(*PLAYER_SEASON).agg(
-            *season_total_columns(), F.count("correction_id").alias("corrected_games")
-        )
-        table.upsert(_of_named_players(totals, players), changed.select(*PLAYER_SEASON).distinct(), batch_id)
-
-    versions = read_inbox(output.spark, stats_inbox, "raw_stats").unionByName(
-        read_inbox(output.spark, corrections_inbox, "stat_corrections"), allowMissingColumns=True
-    )
-    counts = F.col("position").isin(*LOADED_POSITIONS) & F.expr("voided IS NOT TRUE")
-    # An original line has no issued_at, and null sorts below every correction.
-    version = F.struct("issued_at", "correction_id", counts.alias("counts"), weighted_points().alias("fantasy_points"))
-    leading = versions.withColumns(offense_stats()).groupBy(*GAME).agg(F.max(version).alias("version"))
-    catch_up(leading.select(*GAME, "version.*"), output.path("_checkpoints/live_season_totals"), store, "update")
+    def store(versions: DataFrame, batch_id: int) -> None:
+        new = received.write(batch_id, versions)
+        totals = corrected_totals(having_keys_of(new, PLAYER_SEASON)(received.read()))
+        table.upsert(_of_named_players(totals, players), new.select(*PLAYER_SEASON).distinct(), batch_id)
+
+    lines = read_inbox(output.spark, stats_inbox, "raw_stats")
+    corrections = read_inbox(output.spark, corrections_inbox, "stat_corrections")
+    catch_up(game_versions(lines, corrections), output.path("_checkpoints/live_season_totals"), store)
     return table.read()
 
 
@@ -88,13 +78,14 @@ def update_roster_scores(
 
     A batch sets again exactly the lineups that gain a candidate.
     """
-    received = BatchLog(output.spark, output.path("_state/live_roster_scores"))
+    received = BatchLog(output.spark, output.path("_received/live_roster_scores"))
     table = KeyedTable(output.spark, output.path("live_roster_scores"), [*ROSTER, "week"])
 
     def store(games: DataFrame, batch_id: int) -> None:
-        scores = modeled(attach_players(games, players)).select(*GAME, "position", "fantasy_points")
+        scores = modeled(attach_players(drop_copies(games, GAME), players)).select(*GAME, "position", "fantasy_points")
         new = received.write(batch_id, scores)
-        seasons = packed_seasons(having_keys_of(new, ["season", "week"])(received.read()))
+        of_these_weeks = having_keys_of(new, ["season", "week"])(received.read())
+        seasons = packed_seasons(of_these_weeks.groupBy(*scores.columns).agg(F.min("batch").alias("batch")))
         candidates = rosters.holding(new).candidates(seasons)
         placed = rosters.with_slots(candidates, F.col("fantasy_points"), league.roster_slots)
         lineups = placed.groupBy(*rosters.lineup_keys).agg(
@@ -106,7 +97,7 @@ def update_roster_scores(
 
     lines = score_lines(read_inbox(output.spark, stats_inbox, "raw_stats"), league.scoring)
     in_season = lines.where(F.col("week").between(1, league.reg_season_weeks) & F.isnotnull("fantasy_points"))
-    catch_up(in_season.dropDuplicates(list(GAME)), output.path("_checkpoints/live_roster_scores"), store)
+    catch_up(in_season, output.path("_checkpoints/live_roster_scores"), store)
     return table.read()
 
 
