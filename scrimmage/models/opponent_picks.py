@@ -12,6 +12,7 @@ from scrimmage.models.training import laid_out
 from scrimmage.operators.drafts import held_before_pick, valid_picks, with_draft_round, with_holdings, with_position
 from scrimmage.rules import LINEUP_POSITIONS
 from scrimmage.schemas import PICK, ROSTER
+from scrimmage.workspace import materialize
 
 PICK_INPUTS = ("pick", "draft_round", "team_count", *HELD.values())
 
@@ -27,16 +28,29 @@ def pick_decisions(picks: DataFrame, players: DataFrame) -> DataFrame:
 
 
 def fit_pick_model(train: DataFrame, trees: int = 20, max_depth: int = 8, seed: int = 42) -> PipelineModel:
-    """Fit a random forest on ``pick_decisions``."""
+    """Fit a random forest on ``pick_decisions``.
+
+    The inputs are a few small counts, so equal decisions are first merged into one weighted row, and
+    the forest's work all but stops growing with the feed. Resampling such rows would drop or double
+    whole situations, so the trees differ by the features that they may split on.
+    """
     label = F.array_position(F.lit(list(LINEUP_POSITIONS)), F.col("position")) - 1.0
     # Declaring the classes keeps all six, even if training never sees one of them.
     classes = {"ml_attr": {"type": "nominal", "vals": list(LINEUP_POSITIONS)}}
+    decision = [*PICK_INPUTS, "position"]
+    counted = laid_out(materialize(train.groupBy(*decision).count()), decision, "train")
     assembler = VectorAssembler(inputCols=list(PICK_INPUTS), outputCol="features")
-    labeled = laid_out(train, PICK, "train").select(*PICK_INPUTS, label.alias("label", metadata=classes))
     forest = RandomForestClassifier(
-        numTrees=trees, maxDepth=max_depth, minInstancesPerNode=20, featureSubsetStrategy="0.6", seed=seed
+        numTrees=trees,
+        maxDepth=max_depth,
+        minInstancesPerNode=20,
+        weightCol="count",
+        bootstrap=False,
+        featureSubsetStrategy="0.5",
+        seed=seed,
     )
-    return PipelineModel([assembler, forest.fit(assembler.transform(labeled))])
+    vectors = assembler.transform(counted).select("features", "count", label.alias("label", metadata=classes))
+    return PipelineModel([assembler, forest.fit(vectors)])
 
 
 def predict_positions(model: PipelineModel, decisions: DataFrame) -> DataFrame:

@@ -71,8 +71,8 @@ class KeyedTable:
     def exists(self) -> bool:
         return bool(self.changes.batch_ids())
 
-    def upsert(self, rows: DataFrame, touched: DataFrame | None = None, batch_id: int | None = None) -> DataFrame:
-        """Replace the keys in ``rows`` and delete the other keys in ``touched``. Returns ``rows`` as stored.
+    def upsert(self, rows: DataFrame, touched: DataFrame | None = None, batch_id: int | None = None) -> None:
+        """Replace the keys in ``rows`` and delete the other keys in ``touched``.
 
         A stream passes its own ``batch_id``, so that a retried batch replaces its first attempt.
         """
@@ -81,10 +81,9 @@ class KeyedTable:
         if touched is not None:
             deletions = touched.select(*self.keys, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(deletions, allowMissingColumns=True)
-        stored = self.changes.write(batch_id, changes)
+        self.changes.write(batch_id, changes)
         if batch_id and batch_id % self.snapshot_every == 0 and batch_id not in self.snapshots.batch_ids():
             self.snapshots.write(batch_id, self.read().withColumn("_deleted", F.lit(False)))
-        return stored.where("NOT _deleted").drop("_deleted")
 
     def read(self, restrict: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The current rows. ``restrict`` filters on key columns and runs before the batches are merged."""

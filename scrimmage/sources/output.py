@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from scrimmage.sources.files import matching
+from scrimmage.sources.files import matching, read_json, write_json
 from scrimmage.workspace import new_folder
 
 
@@ -14,7 +14,7 @@ class Output:
     """Named Parquet tables below one folder, by default a new one in the workspace.
 
     Every write returns the stored rows, so that what follows reads the files instead of
-    computing them again.
+    computing them again. A write replaces only a table that an earlier write put there.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
@@ -30,13 +30,13 @@ class Output:
     def write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the whole table."""
         writer = rows.write.option("partitionOverwriteMode", "static")
-        writer.parquet(self.path(table), mode="overwrite", partitionBy=list(partition_by))
+        writer.parquet(self._claim(table), mode="overwrite", partitionBy=list(partition_by))
         return self.read(table, rows.schema)
 
     def write_partition(self, table: str, rows: DataFrame, **values: int) -> DataFrame:
         """Replace the one partition with these column values and leave the others alone."""
         partition = "/".join(f"{column}={value:d}" for column, value in values.items())
-        rows.drop(*values).write.parquet(f"{self.path(table)}/{partition}", mode="overwrite")
+        rows.drop(*values).write.parquet(f"{self._claim(table)}/{partition}", mode="overwrite")
         return self.read(table, rows.schema).where(partition.replace("/", " AND "))
 
     def write_seasons(self, table: str, rows: DataFrame, seasons: Sequence[int] | None = None) -> DataFrame:
@@ -45,12 +45,21 @@ class Output:
             return self.write(table, rows, ["season"])
         before = self._files_by_season(table, seasons)
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path(table), mode="overwrite", partitionBy="season")
+        writer.parquet(self._claim(table), mode="overwrite", partitionBy="season")
         # A dynamic overwrite passes over a season that has lost all its rows, so its old files are still there.
         for season, stored in self._files_by_season(table, seasons).items():
             if stored and stored == before[season]:
                 self.write_partition(table, rows.limit(0), season=season)
         return self.read(table, rows.schema).where(F.col("season").isin(list(seasons)))
 
+    def _claim(self, table: str) -> str:
+        """The table's path, once ``_tables`` records it as ours. Anything else of that name is left alone."""
+        path, record = self.path(table), self.path(f"_tables/{table}.json")
+        if read_json(self.spark, record) is None:
+            if matching(self.spark, self.folder, table):
+                raise FileExistsError(f"{path} exists and was not written by these jobs")
+            write_json(self.spark, record, table)
+        return path
+
     def _files_by_season(self, table: str, seasons: Sequence[int]) -> dict[int, set[str]]:
         return {season: set(matching(self.spark, self.path(table), f"season={season:d}/*")) for season in seasons}

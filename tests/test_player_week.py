@@ -108,6 +108,15 @@ def test_a_strict_run_stops_before_it_writes(spark, awkward_dir, output_dir, job
     assert not Path(output_dir).exists()
 
 
+def test_a_folder_that_no_job_wrote_is_never_replaced(spark, small_dir, tmp_path):
+    notes = tmp_path / "weekly_stats" / "notes.txt"
+    notes.parent.mkdir()
+    notes.write_text("mine")
+    with pytest.raises(FileExistsError):
+        ingest.weekly_stats_load(spark, small_dir, str(tmp_path))
+    assert notes.read_text() == "mine"
+
+
 def test_a_rerun_replaces_its_seasons_even_one_that_is_now_empty(spark, awkward_dir, output_dir, tmp_path):
     whole = ingest.player_week_build(spark, awkward_dir, output_dir)
     expected = whole.where("season != 2023").toArrow()
