@@ -66,9 +66,9 @@ def _longest_absence(team_weeks: Column, played: Column) -> Column:
     return F.aggregate(team_weeks, F.struct(none.alias("current"), none.alias("longest")), advance)["longest"]
 
 
-def player_ages(rosters: DataFrame) -> DataFrame:
-    """The ``age`` that each player turns in the calendar year of the season."""
-    return first_listings(rosters, "birth_date").selectExpr(*PLAYER_SEASON, "season - year(birth_date) AS age")
+def _age() -> Column:
+    """The age that a player turns in the calendar year of the season."""
+    return (F.col("season") - F.year("birth_date")).alias("age")
 
 
 def age_curve(player_week: DataFrame, rosters: DataFrame) -> DataFrame:
@@ -84,8 +84,8 @@ def age_curve(player_week: DataFrame, rosters: DataFrame) -> DataFrame:
     year_before = Window.partitionBy("player_id").orderBy("season").rangeBetween(-1, -1)
     changes = levels.withColumn("change", F.col("level") - F.first("level").over(year_before))
     return (
-        join_player_season(modeled(changes), player_ages(rosters).where("age IS NOT NULL"))
-        .groupBy("position", "age")
+        join_player_season(modeled(changes), first_listings(rosters, "birth_date").where("birth_date IS NOT NULL"))
+        .groupBy("position", _age())
         .agg(
             F.count("*").alias("player_seasons"),
             F.avg("level").alias("mean_level"),
@@ -103,16 +103,17 @@ def with_context_features(player_week: DataFrame, rosters: DataFrame, schedules:
     """
     before = (Window.unboundedPreceding, -1)
     this_season = Window.partitionBy(*PLAYER_SEASON).orderBy("week").rowsBetween(*before)
-    histories = join_player_season(player_week, player_ages(rosters), "left").withColumns(
+    listings = first_listings(rosters, "team", "birth_date")
+    profiles = lookup_join(listings, regular_season_weeks(schedules), ["season", "team"], "left").drop("team")
+    team_weeks = F.coalesce("weeks", F.array())
+    team_games = F.size(F.filter(team_weeks, lambda week: week < F.col("week")))
+    attendance = join_player_season(player_week, profiles, "left").withColumns(
         {
+            "age": _age(),
             "career_games": F.count("*").over(career().rowsBetween(*before)),
-            "weeks_played": F.collect_list("week").over(this_season),
+            "missed_to_date": team_games - F.count_if(F.array_contains(team_weeks, F.col("week"))).over(this_season),
         }
     )
-    team_weeks = F.filter(F.coalesce("weeks", F.array()), lambda week: week < F.col("week"))
-    attendance = lookup_join(histories, regular_season_weeks(schedules), ["season", "team"], "left").withColumn(
-        "missed_to_date", F.size(F.array_except(team_weeks, "weeks_played")).cast("long")
-    )
 
     matchup = ["season", "opponent_team", "position"]
     earlier = Window.partitionBy(*matchup).orderBy("week").rowsBetween(*before)

@@ -51,7 +51,7 @@ def apply_corrections(output: Output, batch: DataFrame, players: DataFrame) -> d
     """
     table, ledger = corrected_player_week(output), BatchLog(output.spark, output.path("correction_ledger"))
     batch_id = ledger.next_batch_id()
-    in_batch = having_keys_of(ledger.write(batch_id, batch), GAME)
+    in_batch = having_keys_of(ledger.write(batch_id, batch.distinct()), GAME)
     winners = corrections.winning_corrections(in_batch(ledger.read()))
     rebuilt = attach_players(score_lines(winners.where("NOT voided"), keep=("correction_id",)), players)
     changes = _store_changes(table, table.read(in_batch), rebuilt)

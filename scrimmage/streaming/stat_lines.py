@@ -43,7 +43,7 @@ def update_season_totals(output: Output, stats_inbox: str, corrections_inbox: st
     table = KeyedTable(output.spark, output.path("live_season_totals"), PLAYER_SEASON)
 
     def store(versions: DataFrame, batch_id: int) -> None:
-        new = received.write(batch_id, versions)
+        new = received.write(batch_id, versions.distinct())
         totals = corrected_totals(having_keys_of(new, PLAYER_SEASON)(received.read()))
         table.upsert(_of_named_players(totals, players), new.select(*PLAYER_SEASON).distinct(), batch_id)
 
