@@ -69,8 +69,8 @@ def evaluate_policy(policy: DataFrame, decisions: DataFrame) -> DataFrame:
     log_ratio = F.log(F.try_divide("policy_share", "recorded_share"))
     rosters = (
         lookup_join(decisions, policy, [*STATE, "position"], "left")
-        .groupBy("draft_id", *ROSTER, "reward")
-        .agg(F.exp(F.coalesce(F.sum(log_ratio), F.lit(0.0))).alias("ratio"))
+        .groupBy("draft_id", *ROSTER)
+        .agg(F.first("reward").alias("reward"), F.exp(F.coalesce(F.sum(log_ratio), F.lit(0.0))).alias("ratio"))
     )
     return rosters.groupBy("season").agg(
         F.count("*").alias("rosters"),

@@ -157,8 +157,9 @@ def describe(rows: DataFrame, groups: Sequence[str], column: str, quantiles: Map
     squares = F.sum(weight * (value - F.col("mean_value")) ** 2)
     return (
         lookup_join(ordering.running(counts, sums={"through": weight}), totals, groups)
-        .groupBy(*totals.columns)
+        .groupBy(*groups, "n", "null_count")
         .agg(
+            F.first("mean_value").alias("mean_value"),
             F.sqrt(F.try_divide(squares, n - 1)).alias("std_value"),
             F.min(value).alias("min_value"),
             *[quantile(share).alias(name) for name, share in quantiles.items()],
