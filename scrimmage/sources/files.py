@@ -2,6 +2,9 @@
 
 import hashlib
 import json
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -23,21 +26,37 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+@contextmanager
+def temporary_subfolder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new name inside ``parent``, and remove that folder when the block ends."""
+    folder = f"{parent}/scratch-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder`` that match a glob pattern."""
     file_system, location = _locate(spark, f"{folder}/{pattern}")
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
-def write_json(spark: SparkSession, path: str, content: Any) -> None:
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     file_system, location = _locate(spark, path)
     stream = file_system.create(location)
     try:
-        stream.write(json.dumps(content, indent=2).encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_json(spark: SparkSession, path: str, content: Any) -> None:
+    write_bytes(spark, path, json.dumps(content, indent=2).encode())
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """The content of a file from ``write_json``, or None if it is absent or its writer was cut off."""
     file_system, location = _locate(spark, path)

@@ -6,11 +6,11 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scrimmage.sources.files import qualified
+from scrimmage.sources.files import qualified, temporary_subfolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -47,6 +47,11 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{workspace(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """A new folder in the workspace for the length of a ``with`` block."""
+    return temporary_subfolder(spark, workspace(spark))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and cut their lineage with a reliable checkpoint."""
     workspace(rows.sparkSession)
