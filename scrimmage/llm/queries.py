@@ -6,11 +6,17 @@ Bulky outputs are reported as digests, so that two runs, or two systems, can be
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scrimmage.llm.bpe import encode_and_decode
 from scrimmage.llm.documents import keyed_texts, read_documents
 from scrimmage.llm.exact_dedup import find_exact_copies
+from scrimmage.llm.packing import pack_documents
 from scrimmage.llm.quality import judge_quality
 from scrimmage.llm.secret_scan import KINDS, scan_secrets
+from scrimmage.llm.sentence_dedup import remove_repeated_sentences
 from scrimmage.llm.sharding import ShardedCorpus
+from scrimmage.llm.simhash import find_near_copies
+from scrimmage.llm.suffix_dedup import remove_repeated_substrings
+from scrimmage.llm.token_store import TokenStore
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,3 +70,49 @@ def markov_secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(written(of_kinds(*pattern_kinds)), 256).alias("base_sha256"),
         written(F.col("spans")).alias("spans"),
     )
+
+
+def grammar_token_store(spark: SparkSession, data_dir: str, output_dir: str | None = None, end_id: int = 2) -> DataFrame:
+    """Write the token ids of all documents as compressed shards, and list each document as read back from them."""
+    tokens = TokenStore(spark, output_dir)
+    tokens.write(read_documents(spark, data_dir), end_id)
+    return tokens.read().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint every document, and name the smallest id among its near copies."""
+    groups = find_near_copies(read_documents(spark, data_dir))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def length_bucket_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut every document's tokens into sequences, and give each its length bucket and its place in a batch."""
+    return pack_documents(read_documents(spark, data_dir))
+
+
+def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document with byte-level BPE and decode the ids again."""
+    return encode_and_decode(read_documents(spark, data_dir)).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def sentence_span_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return every document without the runs of sentences that an earlier place in the corpus already has."""
+    cleaned = remove_repeated_sentences(read_documents(spark, data_dir))
+    return cleaned.select("doc_id", "n_sentences", F.size("removed").cast("long").alias("n_removed"), "text")
+
+
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure what is left of every document without the 100-byte strings that also start earlier in the corpus."""
+    removed_bytes = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
+    return remove_repeated_substrings(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        removed_bytes.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

@@ -45,10 +45,12 @@ def redact_secrets(
     model: RandomnessModel | None = None,
     min_bits: float = DEFAULT_MIN_BITS,
     placeholder: str = PLACEHOLDER,
+    length_column: str | None = None,
 ) -> DataFrame:
     """All rows and columns of ``docs``, with what ``scan_secrets`` finds replaced in ``text``.
 
     Spans that overlap share a placeholder. A text without secrets stays as it is, a null one too.
+    Where a text changes, ``length_column`` gets its new number of characters.
     """
     model = model or fit_randomness(labelled_samples(docs))
 
@@ -61,9 +63,15 @@ def redact_secrets(
             pieces = F.zip_with(spans, combined_before(spans["end"], F.greatest), up_to)
             return F.concat_ws("", pieces, F.slice(characters, F.array_max(spans["end"]) + 1, F.size(characters)))
 
-        return F.when(F.size(spans) > 0, let(F.split("text", ""), rebuild)).otherwise(F.col("text"))
+        return F.when(F.size(spans) > 0, let(F.split("text", ""), rebuild))
 
-    return docs.withColumn("text", let(secret_spans(whole_text(), model, min_bits), redacted))
+    new_text = let(secret_spans(whole_text(), model, min_bits), redacted)
+    rows = docs.select(F.struct("*").alias("row"), F.explode(F.array(new_text)).alias("new_text"))
+    row = F.col("row").withField("text", F.coalesce("new_text", "row.text"))
+    if length_column:
+        length = F.length("new_text").cast(docs.schema[length_column].dataType)
+        row = row.withField(f"`{length_column}`", F.coalesce(length, F.col("row")[length_column]))
+    return rows.select(row.alias("row")).select("row.*")
 
 
 def secret_spans(text: Column, model: RandomnessModel, min_bits: float = DEFAULT_MIN_BITS) -> Column:
