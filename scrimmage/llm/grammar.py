@@ -8,9 +8,10 @@ from scrimmage.llm.tasks import offsets_of, ranges, run_lengths, run_starts
 
 # A rule costs two symbols and a length, so it pays from its fourth use.
 MIN_PAIR_COUNT = 4
-# Two symbols and a position share one 64-bit sort key, which bounds the ids and how many are compressed together.
-FIELD_BITS = 21
-BLOCK_IDS = MAX_TERMINALS = 1 << 20
+# The most ids that are compressed together, which bounds the working memory for a very long document.
+BLOCK_IDS = 1 << 20
+
+_MULTIPLIER = np.uint64(0x9E37_79B9_7F4A_7C15)
 
 
 @dataclass(frozen=True)
@@ -50,8 +51,8 @@ class Grammar:
 def compress(ids: np.ndarray, block_ids: int = BLOCK_IDS) -> Grammar:
     """Replace frequent pairs by new symbols until, in each block of ids, none occurs ``MIN_PAIR_COUNT`` times."""
     terminals = int(ids.max(initial=0)) + 1
-    if terminals > MAX_TERMINALS or ids.min(initial=0) < 0:
-        raise ValueError(f"token ids must be between 0 and {MAX_TERMINALS - 1}")
+    if ids.min(initial=0) < 0:
+        raise ValueError("token ids must not be negative")
     blocks, earlier_rules = [], 0
     for start in range(0, max(len(ids), 1), block_ids):
         sequence, rules, lengths = _compress_block(ids[start : start + block_ids], terminals)
@@ -70,59 +71,74 @@ def _compress_block(ids: np.ndarray, terminals: int) -> tuple[np.ndarray, np.nda
     frequent, so a pass counts only the pairs that were frequent in the last one or are new.
     """
     size = len(ids)
-    symbols = ids.astype(np.int32)
-    following, preceding = np.arange(1, size + 2, dtype=np.int32), np.arange(-1, size, dtype=np.int32)
+    symbols, following, preceding = ids.astype(np.int32), np.arange(1, size + 2), np.arange(-1, size)
     rules, lengths, next_symbol = [np.empty((0, 2), np.int32)], [np.empty(0, np.int64)], terminals
-    unsettled = np.arange(size - 1)
+    places = np.arange(size - 1)
     while True:
-        places, counts = _frequent_pairs(symbols, following, unsettled)
-        if not counts.size:
+        places, rights, pairs, priority = _frequent_pairs(symbols, places, following.take(places))
+        if not places.size:
             return symbols.compress(symbols >= 0), np.concatenate(rules), np.concatenate(lengths)
-        pairs = np.repeat(np.arange(len(counts)), counts)
-        own = _priorities(counts).take(pairs)
-        priority = np.zeros(size + 1, np.int32)
-        priority[places] = own
-        rivals = np.maximum(priority.take(preceding.take(places)), priority.take(following.take(places)))
-        wins = own > rivals
-        pays = np.add.reduceat(wins, offsets_of(counts)[:-1], dtype=np.int32) >= MIN_PAIR_COUNT
-        chosen = np.flatnonzero(wins & pays.take(pairs))
-        lefts, new_symbols = places.take(chosen), (next_symbol - 1 + np.cumsum(pays)).take(pairs.take(chosen))
-        rights = following.take(lefts).astype(np.intp)
+        overlaps_next, below_next = rights[:-1] == places[1:], priority[:-1] < priority[1:]
+        loses = np.append(overlaps_next & below_next, False)
+        loses[1:] |= overlaps_next & ~below_next
+        winners = np.flatnonzero(~loses)
+        pairs = pairs.take(winners)
+        paying = np.flatnonzero(np.bincount(pairs) >= MIN_PAIR_COUNT)
+        rule_of_pair = np.full(pairs.max() + 1, -1)
+        rule_of_pair[paying] = np.arange(len(paying))
+        rule = rule_of_pair.take(pairs)
+        winners, rule = winners.compress(rule >= 0), rule.compress(rule >= 0)
+        lefts, rights = places.take(winners), rights.take(winners)
         beyond = following.take(rights)
 
-        examples = run_starts(new_symbols)
+        examples = np.empty(len(paying), np.intp)
+        examples[rule] = np.arange(len(rule))
         rules.append(np.stack([symbols[lefts[examples]], symbols[rights[examples]]], axis=1))
         lengths.append(beyond[examples] - lefts[examples])
-        next_symbol += len(examples)
-        symbols[lefts], symbols[rights] = new_symbols, -1
+        symbols[lefts], symbols[rights] = (next_symbol + rule).astype(np.int32), -1
         following[lefts], preceding[beyond] = beyond, lefts
+        next_symbol += len(paying)
 
-        again = priority > 0
-        again[preceding.take(lefts)] = True
+        again = np.zeros(size + 1, bool)
+        again[places] = again[preceding.take(lefts)] = True
         again[rights] = again[preceding[size]] = again[size] = False
-        unsettled = np.flatnonzero(again)
+        places = np.flatnonzero(again)
+
 
+def _frequent_pairs(symbols: np.ndarray, places: np.ndarray, rights: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Keep the occurrences of frequent pairs, and give each the number and the priority of its pair.
 
-def _frequent_pairs(symbols: np.ndarray, following: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Of the pairs at ``places``, the places of the frequent ones, pair by pair, and how many each has."""
-    left, right = symbols.take(places), symbols.take(following.take(places))
-    keys = left.astype(np.int64) << 2 * FIELD_BITS | right.astype(np.int64) << FIELD_BITS | places
-    # In a run of one symbol the pairs overlap, and only every other one counts.
+    Priorities are distinct, and rise with each doubling of the count. Ties are scrambled, so that a long
+    repeat shrinks all along its length instead of from one end.
+    """
+    left, right = symbols.take(places), symbols.take(rights)
+    keys = np.stack([left, right], axis=1).view(np.int64).ravel()
+    # In a run of one symbol the pairs overlap. Every other one gets a key of its own, and so does not count.
     twins = np.flatnonzero(left == right)
-    runs = np.flatnonzero(places[twins] != np.roll(following[places[twins]], 1))
-    overlapping = twins[ranges(np.zeros_like(runs), run_lengths(runs, len(twins))) % 2 == 1]
-    keys[overlapping] = -1
-    keys.sort()
-    keys = keys[len(overlapping) :]
-
-    pairs, reach = keys >> FIELD_BITS, MIN_PAIR_COUNT - 1
-    opens_enough = np.concatenate([[False], pairs[:-reach] == pairs[reach:], [False]])
-    starts, stops = np.flatnonzero(opens_enough[1:] != opens_enough[:-1]).reshape(-1, 2).T
-    counts = stops - starts + reach
-    return keys.take(ranges(starts, counts)) & (1 << FIELD_BITS) - 1, counts
-
-
-def _priorities(counts: np.ndarray) -> np.ndarray:
-    """Distinct, and higher for each doubling of the count. Scrambled ties let a long repeat shrink all along."""
-    scrambled = np.arange(len(counts)) * 0x9E377 & (1 << 20) - 1
-    return (np.frexp(counts)[1] << 20 | scrambled).astype(np.int32)
+    if twins.size > 1:
+        runs = np.flatnonzero(places[twins] != np.roll(rights[twins], 1))
+        overlapping = twins[ranges(np.zeros_like(runs), run_lengths(runs, len(twins))) % 2 == 1]
+        keys[overlapping] = -overlapping
+
+    stand_ins = _one_of_equal(keys.view(np.uint64))
+    counts = np.bincount(stand_ins)
+    frequent = np.flatnonzero(counts >= MIN_PAIR_COUNT)
+    number = np.full(len(counts), -1, np.int32)
+    number[frequent] = np.arange(len(frequent))
+    pairs = number.take(stand_ins)
+    kept = np.flatnonzero(pairs >= 0)
+    pairs = pairs.take(kept).astype(np.intp)
+    priority = np.frexp(counts[frequent])[1] * BLOCK_IDS + frequent * 0x9E377 % BLOCK_IDS
+    return places.take(kept), rights.take(kept), pairs, priority.astype(np.int32).take(pairs)
+
+
+def _one_of_equal(keys: np.ndarray) -> np.ndarray:
+    """For each key, the index of one that stands in for all equal to it. Keys that lose their hash slot try again."""
+    keys, bits = keys * _MULTIPLIER, len(keys).bit_length() + 1
+    slots, table = (keys >> 64 - bits).view(np.int64), np.empty(1 << bits, np.int32)
+    table[slots] = np.arange(len(keys), dtype=np.int32)
+    found = table.take(slots).astype(np.intp)
+    displaced = np.flatnonzero(keys.take(found) != keys)
+    if displaced.size:
+        found[displaced] = displaced.take(_one_of_equal(keys.take(displaced)))
+    return found

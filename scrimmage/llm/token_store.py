@@ -23,7 +23,7 @@ from scrimmage.operators.joins import lookup_join
 from scrimmage.sources.files import read_json, write_json
 from scrimmage.workspace import new_folder
 
-DEFAULT_SHARD_TOKENS = 1 << 18
+DEFAULT_SHARD_TOKENS = 1 << 17
 FORMAT = "re-pair/1"
 
 _SHARD_SCHEMA = """
