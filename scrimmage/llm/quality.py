@@ -42,23 +42,24 @@ METRICS = {
 
 @dataclass(frozen=True)
 class Rule:
-    """Inclusive bounds on one of ``METRICS``, for texts of at least ``from_words`` words."""
+    """Inclusive bounds on one of ``METRICS``. A ratio is judged only from ``from_count`` words or lines on."""
 
     metric: str
     minimum: float | None = None
     maximum: float | None = None
-    from_words: int = 0
+    from_count: int = 1
 
     def __post_init__(self) -> None:
         if self.metric not in METRICS:
             raise ValueError(f"unknown metric {self.metric!r}; choose from {sorted(METRICS)}")
 
     def broken(self, counts: Column) -> Column:
-        """Whether the ``text_counts`` break the rule. A ratio over zero breaks none."""
+        """Whether the ``text_counts`` break the rule."""
         above, below = METRICS[self.metric]
-        value = F.try_divide(counts[above], counts[below]) if below else counts[above]
-        outside = (value < F.lit(self.minimum)) | (value > F.lit(self.maximum))
-        return (counts["n_words"] >= self.from_words) & F.coalesce(outside, F.lit(False))
+        value = counts[above]
+        if below:
+            value = F.when(counts[below] >= self.from_count, F.try_divide(value, counts[below]))
+        return F.coalesce((value < F.lit(self.minimum)) | (value > F.lit(self.maximum)), F.lit(False))
 
 
 BASE_RULES = (Rule("words", minimum=20), Rule("repeated_word_share", maximum=0.3))
@@ -67,11 +68,11 @@ DEFAULT_RULES = (
     Rule("symbols_per_word", maximum=0.1),
     Rule("capital_share", maximum=0.4),
     Rule("letterless_word_share", maximum=0.3),
-    Rule("stop_word_share", minimum=0.02, from_words=50),
+    Rule("stop_word_share", minimum=0.02, from_count=50),
     Rule("duplicate_line_share", maximum=0.5),
-    Rule("finished_line_share", minimum=0.12, from_words=500),
-    Rule("bullet_line_share", maximum=0.9),
-    Rule("ellipsis_line_share", maximum=0.3),
+    Rule("finished_line_share", minimum=0.12, from_count=10),
+    Rule("bullet_line_share", maximum=0.9, from_count=5),
+    Rule("ellipsis_line_share", maximum=0.3, from_count=5),
 )
 
 
