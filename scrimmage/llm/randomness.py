@@ -11,7 +11,8 @@ from scrimmage.llm.documents import texts
 from scrimmage.llm.expressions import indexes, let, matches, named_struct
 
 # The characters of keys and identifiers. All others share state 0.
-ALPHABET = string.ascii_letters + string.digits + "+/_=-"
+CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/_=-")
+ALPHABET = "".join(CLASSES)
 STATES = len(ALPHABET) + 1
 
 DEFAULT_TRAINING_DOCUMENTS = 1_000
@@ -47,16 +48,20 @@ class RandomnessModel:
         return let(_transitions(token), mean_ratio)
 
 
-def fit_randomness(samples: DataFrame, smoothing: float = 0.5) -> RandomnessModel:
+def fit_randomness(samples: DataFrame, backoff: float = 0.1) -> RandomnessModel:
     """Fit both models on a string ``sample`` and a boolean ``is_random``. Rows with a null in either are ignored.
 
-    Spark counts the transitions, of which there are at most ``STATES`` squared for each label.
+    Spark counts the transitions, of which there are at most ``STATES`` squared for each label. A share
+    ``backoff`` of each probability goes by the classes of the two characters alone, so that a pair of
+    letters which the samples happen to lack is not taken for proof of randomness.
     """
     steps = samples.dropna(subset=["is_random"]).select("is_random", F.explode(_transitions(F.col("sample"))))
-    counts = np.full((2, STATES, STATES), smoothing)
+    counts = np.full((2, STATES, STATES), 0.1)
     for is_random, step, count in steps.groupBy(*steps.columns).count().collect():
         counts[int(is_random)].flat[step] += count
-    ordinary, random = np.log2(counts / counts.sum(axis=2, keepdims=True))
+    classes = np.repeat(np.arange(len(CLASSES) + 1), [1, *map(len, CLASSES)])
+    class_means = _shares(classes[:, None] == classes)
+    ordinary, random = np.log2((1 - backoff) * _shares(counts) + backoff * _shares(class_means @ counts @ class_means))
     return RandomnessModel(tuple((random - ordinary).ravel().tolist()))
 
 
@@ -85,6 +90,10 @@ def labelled_samples(
     return phrases.repartition("phrase").select(F.inline(F.array(*samples)))
 
 
+def _shares(counts: np.ndarray) -> np.ndarray:
+    return counts / counts.sum(axis=-1, keepdims=True)
+
+
 def _transitions(token: Column) -> Column:
     def pairs(states: Column) -> Column:
         return F.transform(indexes(F.size(states) - 1), lambda place: states[place] * STATES + states[place + 1])
