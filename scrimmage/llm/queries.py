@@ -18,6 +18,17 @@ from scrimmage.llm.simhash import find_near_copies
 from scrimmage.llm.suffix_dedup import remove_repeated_substrings
 from scrimmage.llm.token_store import TokenStore
 
+# The result of ``grace_hash_dedup`` in DuckDB SQL, for the tests to compare with.
+EXACT_COPIES_SQL = """
+SELECT doc_id,
+       max(doc_id) OVER copies AS keep_id,
+       count(*) OVER copies AS group_size,
+       doc_id = max(doc_id) OVER copies AS kept,
+       sha256(coalesce(text, '')) AS text_sha256
+FROM documents
+WINDOW copies AS (PARTITION BY coalesce(text, ''))
+"""
+
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count words, symbols, repeats and lines of every document, and say whether the rules keep it."""
