@@ -1,19 +1,29 @@
 """Intermediate results, kept where they survive the loss of an executor."""
 
 import atexit
+import io
+import logging
 import re
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+import weakref
+import zipfile
+from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
+from pathlib import Path
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
-from scrimmage.sources.files import qualified, temporary_subfolder
+from scrimmage.sources.files import qualified, temporary_subfolder, write_bytes
+
+log = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_shipped_to: weakref.WeakSet[SparkContext] = weakref.WeakSet()
+
 
 def workspace(spark: SparkSession) -> str:
     """This application's own folder inside the shared folder named by ``spark.checkpoint.dir``.
@@ -25,6 +35,8 @@ def workspace(spark: SparkSession) -> str:
     shared, current = spark.conf.get(SHARED_FOLDER_SETTING, None), context.getCheckpointDir()
     if shared and not (current and current.startswith(f"{qualified(spark, shared).rstrip('/')}/")):
         context.setCheckpointDir(shared)
+        if context.getCheckpointDir().startswith("file:") and not is_local(context.master):
+            log.warning("%s is a local path, which works only if every machine mounts the same folder there", shared)
     elif current is None:
         context.setCheckpointDir(_temporary_folder(context.master))
     return context.getCheckpointDir()
@@ -58,6 +70,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def staged(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """As ``materialize``, but as Parquet: for wide tables whose readers need only some columns or partitions."""
+    path = new_folder(rows.sparkSession, "staged")
+    rows.write.parquet(path, partitionBy=list(partition_by))
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let the executors import this package, once per application, even where it is not installed."""
+    package = Path(__file__).parent
+    # A package that is no folder was submitted as an archive, which the executors already have.
+    if spark.sparkContext in _shipped_to or not package.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
+        for module in package.rglob("*.py"):
+            archive.write(module, module.relative_to(package.parent))
+    path = f"{new_folder(spark, package.name)}.zip"
+    write_bytes(spark, path, content.getvalue())
+    spark.sparkContext.addPyFile(path)
+    _shipped_to.add(spark.sparkContext)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the actions inside the block. Lineage is kept, so lost blocks are recomputed."""
