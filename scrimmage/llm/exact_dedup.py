@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from scrimmage.llm.documents import keyed_texts, one_row_per_id, without_ids
 from scrimmage.llm.staging import Stage, scratch_tables, store
-from scrimmage.llm.tasks import Batches, ship_package
+from scrimmage.llm.tasks import Batches
 from scrimmage.operators.joins import lookup_join
+from scrimmage.workspace import ship_package
 
 DEFAULT_BUCKET_BYTES = 8 << 20
 # What a record costs in a table besides its text.

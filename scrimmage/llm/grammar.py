@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from scrimmage.llm.tasks import offsets_of, ranges, run_lengths, run_starts
+from scrimmage.llm.tasks import offsets_of, ranges, run_lengths
 
 # A rule costs two symbols and a length, so it pays from its fourth use.
 MIN_PAIR_COUNT = 4

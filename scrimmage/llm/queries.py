@@ -83,7 +83,9 @@ def markov_secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def grammar_token_store(spark: SparkSession, data_dir: str, output_dir: str | None = None, end_id: int = 2) -> DataFrame:
+def grammar_token_store(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, end_id: int = 2
+) -> DataFrame:
     """Write the token ids of all documents as compressed shards, and list each document as read back from them."""
     tokens = TokenStore(spark, output_dir)
     tokens.write(read_documents(spark, data_dir), end_id)

@@ -1,40 +1,16 @@
 """Running NumPy code on Arrow batches inside Spark tasks."""
 
-import io
-import weakref
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from scrimmage.sources.files import write_bytes
-from scrimmage.workspace import new_folder
+from scrimmage.workspace import ship_package
 
 Batches = Iterable[pa.RecordBatch]
 
-_shipped_to: weakref.WeakSet[SparkContext] = weakref.WeakSet()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Let the executors import this package, once per application, even where it is not installed."""
-    package = Path(__file__).parents[1]
-    # A package that is no folder was submitted as an archive, which the executors already have.
-    if spark.sparkContext in _shipped_to or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
-        for module in package.rglob("*.py"):
-            archive.write(module, module.relative_to(package.parent))
-    path = f"{new_folder(spark, package.name)}.zip"
-    write_bytes(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
-    _shipped_to.add(spark.sparkContext)
-
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     ship_package(rows.sparkSession)

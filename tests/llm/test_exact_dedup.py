@@ -18,7 +18,9 @@ def plain_groups(texts: dict[int, str]) -> list[tuple]:
 
 def test_odd_rows_are_grouped_like_a_dictionary_would(spark, odd_dir):
     texts = whole_texts()
-    assert records(grace_hash_dedup(spark, odd_dir)) == [(*row, hex_digest(texts[row[0]])) for row in plain_groups(texts)]
+    assert records(grace_hash_dedup(spark, odd_dir)) == [
+        (*row, hex_digest(texts[row[0]])) for row in plain_groups(texts)
+    ]
 
 
 def test_sample_documents_match_sql(spark, medium_dir):

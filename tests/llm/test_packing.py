@@ -5,7 +5,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from scrimmage.llm.packing import END_OF_TEXT, Packing, optimal_boundaries, pack_documents, padded_batches, place_sequences
+from scrimmage.llm.packing import (
+    END_OF_TEXT,
+    Packing,
+    optimal_boundaries,
+    pack_documents,
+    padded_batches,
+    place_sequences,
+)
 from scrimmage.llm.queries import length_bucket_packing
 from tests.llm.corpus import whole_texts
 from tests.support import assert_same_table, records

@@ -40,7 +40,9 @@ def test_the_base_rules_turn_exactly_at_their_bounds(spark):
         return " ".join([f"r{number}" for number in range(repeated)] * 2 + [f"w{number}" for number in range(others)])
 
     judged = judge_quality(documents(spark, enumerate([text(0, 19), text(0, 20), text(15, 70), text(15, 69)])), [])
-    assert records(judged, "doc_id", "n_repeat_words", "kept") == [(0, 0, False), (1, 0, True), (2, 30, True), (3, 30, False)]
+    assert records(judged, "doc_id", "n_repeat_words", "kept") == [
+        (0, 0, False), (1, 0, True), (2, 30, True), (3, 30, False)
+    ]
 
 
 def test_each_rule_catches_its_own_kind_of_junk(spark):
@@ -68,7 +70,9 @@ def test_a_table_of_rules_decides_which_rows_stay_unchanged(odd_docs):
 
 
 def test_the_rules_agree_with_the_labels(spark, medium_dir):
-    judged = judge_quality(read_documents(spark, medium_dir)).join(spark.read.parquet(f"{medium_dir}/labels.parquet"), "doc_id")
+    judged = judge_quality(read_documents(spark, medium_dir)).join(
+        spark.read.parquet(f"{medium_dir}/labels.parquet"), "doc_id"
+    )
     kept_share = dict(records(judged.groupBy("quality").agg(F.count_if("kept") / F.count_if(~F.col("base_failed")))))
     assert kept_share[1] > 0.99 and kept_share[0] < 0.1
 

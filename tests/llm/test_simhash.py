@@ -62,7 +62,9 @@ def test_cutting_crowded_cells_loses_no_link(spark, max_distance):
     centre, loose_bits = rng.getrandbits(64), [63, *rng.sample(range(63), 6 + 6 * max_distance)]
     cluster = [centre ^ sum(1 << bit for bit in loose_bits if rng.random() < 0.3) for _ in range(400)]
     # Swapping the two bits of a segment keeps its count, so these all have the same point.
-    one_point = [0x5555_5555_5555_5555 ^ sum(3 << 2 * at for at in rng.sample(range(32), 1 + n % 3)) for n in range(150)]
+    one_point = [
+        0x5555_5555_5555_5555 ^ sum(3 << 2 * at for at in rng.sample(range(32), 1 + n % 3)) for n in range(150)
+    ]
     values = [*cluster, *one_point, *(rng.getrandbits(64) for _ in range(100))]
     expected = plain_components(dict(enumerate(values)), max_distance)
     assert 200 < len(set(expected.values())) < 600

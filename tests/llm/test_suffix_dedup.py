@@ -72,7 +72,9 @@ def test_sample_documents_match_a_set_of_all_windows(spark, small_dir, sample_te
 
 def test_crowded_anchors_are_split_without_losing_a_repeat(strained_spark):
     rng = random.Random(1)
-    texts = {doc_id: "".join(rng.choices(["a", "b", "é", "<shared line>"], [9, 9, 9, 1], k=60)) for doc_id in range(150)}
+    texts = {
+        doc_id: "".join(rng.choices(["a", "b", "é", "<shared line>"], [9, 9, 9, 1], k=60)) for doc_id in range(150)
+    }
     cleaned = remove_repeated_substrings(documents(strained_spark, texts.items()), min_length=15, shard_bytes=600)
     assert records(cleaned) == plain_dedup(texts, 15)
     with pytest.raises(ValueError, match="min_length"):

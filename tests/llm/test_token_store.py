@@ -57,7 +57,9 @@ def test_any_range_of_the_stream_can_be_read(strained_spark, small_dir, output_d
         store.read()
     # An end id beyond 16 bits forces the wider symbols.
     store.write(docs, end_id=70_000, shard_tokens=5000)
-    stream = np.array([token for _, text in sorted(sample_texts.items()) for token in (*library_ids(text), 70_000)], "<u4")
+    stream = np.array(
+        [token for _, text in sorted(sample_texts.items()) for token in (*library_ids(text), 70_000)], "<u4"
+    )
     manifest = store.manifest()
     assert manifest["n_tokens"] == len(stream) and len(manifest["parts"]) > 1
 
