@@ -26,6 +26,11 @@ def nan_to_null(value: Column | str) -> Column:
     return F.nanvl(value, F.lit(None).cast("double"))
 
 
+def differs(old: Column, new: Column, tolerance: float = POINT_TOLERANCE) -> Column:
+    """Whether two numbers are further apart than ``tolerance``, or only one of them is null."""
+    return F.coalesce(F.abs(old - new) > tolerance, old.isNull() != new.isNull())
+
+
 def sum_or_zero(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0.0))
 

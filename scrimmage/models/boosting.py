@@ -1,11 +1,32 @@
-"""Gradient-boosted regression trees with patience-based early stopping, on Spark ML."""
+"""Gradient-boosted regression trees with patience-based early stopping, on Spark ML.
+
+Spark ML's own early stopping has no patience, so the ensemble is grown in instalments: each is a fit to the
+residuals of the trees so far, and only as long as patience is sure to last.
+
+One thing stands in the way. Spark gives the first tree of any fit full weight instead of the learning rate. A later
+instalment therefore gets a few decoy rows, nearly weightless but with labels so extreme that its first tree spends
+every level on splitting them off. That tree says nothing about the real rows and is dropped, and the next ones carry
+on where the last instalment ended. Fitting single trees to residuals instead takes twice as long per tree.
+"""
 
 import math
 from collections.abc import Sequence
+from copy import deepcopy
 from dataclasses import dataclass
+from itertools import cycle
 
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from scrimmage.sources.raw import inline_table
+from scrimmage.workspace import materialize
+
+# An instalment costs about as much as four trees besides its own, so very short ones do not pay.
+MIN_INSTALMENT = 10
+
+WeightedTree = tuple[DecisionTreeRegressionModel, float]
 
 
 @dataclass(frozen=True)
@@ -25,7 +46,7 @@ class Boosting:
 class BoostingRun:
     """All fitted ``trees``, the validation MAE after each boosting round up to the stop, and the best of them."""
 
-    trees: GBTRegressionModel
+    trees: list[WeightedTree]
     val_errors: list[float]
     best_round: int
 
@@ -44,12 +65,13 @@ def stopping_point(errors: Sequence[float], patience: int) -> tuple[int, int | N
 def boost(train: DataFrame, val: DataFrame, settings: Boosting) -> BoostingRun:
     """Fit on the ``features`` and ``label`` of ``train`` until the error on ``val`` stops falling.
 
-    Spark ML's own early stopping has no patience, and a fit cannot be continued. So a budget of
-    trees is fitted, the stopping rule is applied to its validation curve, and the budget doubles
-    if the rule has not fired. The budget changes the cost, never the result.
+    The last feature is reserved for the decoys, and must be zero in every row. No tree is fitted
+    twice, and fewer than ``MIN_INSTALMENT`` are fitted beyond the stop.
     """
+    train = _with_decoy_categories(train, settings.max_depth).withColumn("weight", F.lit(1.0))
     learner = GBTRegressor(
         lossType="squared",
+        weightCol="weight",
         # Spark fits each tree to twice the residual, so half the step gives the usual learning rate.
         stepSize=settings.learning_rate / 2,
         maxDepth=settings.max_depth,
@@ -57,29 +79,67 @@ def boost(train: DataFrame, val: DataFrame, settings: Boosting) -> BoostingRun:
         maxBins=max([settings.max_bins, *_category_counts(train)]),
         seed=settings.seed,
     )
-    # Larger training sets keep improving for longer, and are the ones least worth fitting twice.
-    budget = max(2 * settings.patience, math.isqrt(train.count()))
+    trees, errors, best = [], [], 1
     while True:
-        budget = min(budget, settings.max_rounds)
-        trees = learner.setMaxIter(budget).fit(train)
-        errors = list(trees.evaluateEachIteration(val, "absolute"))
+        due = max(best + settings.patience - len(trees), min(MIN_INSTALMENT, settings.patience))
+        due = min(due, settings.max_rounds - len(trees))
+        if trees:
+            fitted = learner.setMaxIter(due + 1).fit(train.unionByName(_decoys(train, settings)))
+        else:
+            fitted = learner.setMaxIter(due).fit(train)
+        trees += list(zip(fitted.trees, fitted.treeWeights, strict=True))[-due:]
+        instalment = ensemble(train.sparkSession, trees[-due:])
+        errors += instalment.evaluateEachIteration(val, "absolute")
         best, stop = stopping_point(errors, settings.patience)
-        if stop is not None or budget == settings.max_rounds:
+        if stop is not None or len(trees) == settings.max_rounds:
             return BoostingRun(trees, errors[:stop], best)
-        budget *= 2
+        train, val = (_residuals(rows, instalment) for rows in (train, val))
+
+
+def ensemble(spark: SparkSession, trees: Sequence[WeightedTree]) -> GBTRegressionModel:
+    """The model that sums these trees. Only Spark's Scala API has this constructor."""
+    gateway, regression = spark.sparkContext._gateway, spark._jvm.org.apache.spark.ml.regression
+    members = gateway.new_array(regression.DecisionTreeRegressionModel, len(trees))
+    weights = gateway.new_array(spark._jvm.double, len(trees))
+    for index, (tree, weight) in enumerate(trees):
+        members[index], weights[index] = tree._java_obj, weight
+    return GBTRegressionModel(regression.GBTRegressionModel("boosted_trees", members, weights, trees[0][0].numFeatures))
+
+
+def _residuals(rows: DataFrame, trees: GBTRegressionModel) -> DataFrame:
+    return materialize(trees.transform(rows).withColumn("label", F.expr("label - prediction")).drop("prediction"))
+
+
+def _decoys(train: DataFrame, settings: Boosting) -> DataFrame:
+    """One leaf's worth of rows per tree level. Splitting off a level's rows gains more than any split of real rows.
+
+    Labels double and change sign from level to level, so that no split takes two levels' rows at once.
+    Apart from the reserved feature they are copies of real rows, so no other feature can isolate them.
+    """
+    count, squares = train.agg(F.count("*"), F.sum(F.col("label") ** 2)).first()
+    level_weight = 1e-9 * count
+    extreme = 2.0 ** math.ceil(math.log2(100 * math.sqrt((squares + 1) / level_weight)))
+    levels = [level for level in range(1, settings.max_depth + 1) for _ in range(settings.min_leaf_rows)]
+    rows = [
+        ([*real.features.toArray()[:-1], level], extreme * (-2) ** level, level_weight / settings.min_leaf_rows)
+        for level, real in zip(levels, cycle(train.take(len(levels))))
+    ]
+    decoys = inline_table(train.sparkSession, rows, "features array<double>, label double, weight double")
+    return decoys.coalesce(1).withColumn("features", array_to_vector(F.col("features")))
+
+
+def _with_decoy_categories(vectors: DataFrame, levels: int) -> DataFrame:
+    """Declare the reserved feature a category. The splits of a number come from a sample, which could miss decoys."""
+    metadata = deepcopy(vectors.schema["features"].metadata)
+    attributes = metadata["ml_attr"]["attrs"]
+    reserved = attributes["numeric"].pop() | {"vals": list(map(str, range(levels + 1)))}
+    attributes.setdefault("nominal", []).append(reserved)
+    if not attributes["numeric"]:
+        del attributes["numeric"]
+    return vectors.withMetadata("features", metadata)
 
 
 def _category_counts(vectors: DataFrame) -> list[int]:
     """How many values each category feature has. Every one of them needs a bin of its own."""
     attributes = vectors.schema["features"].metadata["ml_attr"]["attrs"]
     return [len(attribute["vals"]) for attribute in attributes.get("nominal", [])]
-
-
-def first_trees(spark: SparkSession, model: GBTRegressionModel, count: int) -> GBTRegressionModel:
-    """The ensemble of the first ``count`` trees, without a refit. Only Spark's Scala API has this constructor."""
-    arrays, fitted = spark._jvm.java.util.Arrays, model._java_obj
-    regression = spark._jvm.org.apache.spark.ml.regression
-    trees = spark.sparkContext._gateway.new_array(regression.DecisionTreeRegressionModel, count)
-    spark._jvm.System.arraycopy(fitted.trees(), 0, trees, 0, count)
-    weights = arrays.copyOf(fitted.treeWeights(), count)
-    return GBTRegressionModel(regression.GBTRegressionModel(model.uid, trees, weights, model.numFeatures))

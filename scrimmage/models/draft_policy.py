@@ -7,38 +7,70 @@ tabular form. It leans toward what winning rosters did, never takes an action th
 tried, and is fitted with one aggregate over the picks.
 """
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scrimmage.functions.slots import HELD
+from scrimmage.models.training import concurrently
 from scrimmage.operators.drafts import ROOM
 from scrimmage.operators.joins import lookup_join
-from scrimmage.rules import LINEUP_POSITIONS
+from scrimmage.rules import DEFAULT_LEAGUE, FLEX_POSITIONS, LINEUP_POSITIONS, League
 from scrimmage.schemas import ROSTER
 
-# Counts above these look alike to the policy, which bounds its table whatever the size of the feed.
-STATE_LIMITS = {"roster_pick_no": 17, "qb": 2, "rb": 4, "wr": 4, "te": 2, "k": 1, "dst": 1}
-STATE = tuple(STATE_LIMITS)
+STATE = ("roster_pick_no", *HELD.values())
+
+
+@dataclass(frozen=True)
+class PolicySettings:
+    """How boldly the policy departs from the recorded picks.
+
+    A roster that beats its draft by ``temperature`` points counts e times as much as an average one, and
+    none counts more than e to the power of ``max_log_weight``, however lucky. Each state is blended with
+    ``prior_picks`` picks of all rosters at the same turn, so that a rare state does not follow a few rosters.
+    """
+
+    temperature: float = 150.0
+    prior_picks: float = 50.0
+    max_log_weight: float = 3.0
+
+
+DEFAULT_POLICY = PolicySettings()
+POLICY_GRID = tuple(
+    PolicySettings(temperature, prior_picks) for temperature in (150.0, 75.0, 300.0) for prior_picks in (50.0, 500.0)
+)
 
-# No single lucky roster may outweigh about twenty average ones.
-MAX_LOG_WEIGHT = 3.0
 
+def state_limits(league: League) -> dict[str, int]:
+    """The counts from which states look alike: a full roster, and at a position all who could start plus a backup.
+
+    They bound the policy's table whatever the size of the feed.
+    """
+    slots = league.roster_slots
+    limits = {"roster_pick_no": sum(slots.values()) + league.bench_size}
+    for position, column in HELD.items():
+        limits[column] = slots.get(position, 0) + slots.get("FLEX", 0) * (position in FLEX_POSITIONS) + 1
+    return limits
 
-def rewarded_decisions(decisions: DataFrame, season_points: DataFrame) -> DataFrame:
+
+def rewarded_decisions(decisions: DataFrame, season_points: DataFrame, league: League = DEFAULT_LEAGUE) -> DataFrame:
     """``pick_decisions`` with their ``STATE`` columns and the roster's ``reward``."""
     entries = lookup_join(decisions.select("draft_id", *ROSTER).distinct(), season_points, ROSTER, "left").fillna(0.0)
     means = entries.groupBy(*ROOM).agg(F.avg("season_points").alias("draft_mean"))
     rewards = lookup_join(entries, means, ROOM).selectExpr(*ROOM, "roster_id", "season_points - draft_mean AS reward")
-    state = [F.least(F.col(column), F.lit(limit)).alias(column) for column, limit in STATE_LIMITS.items()]
+    state = [F.least(F.col(column), F.lit(limit)).alias(column) for column, limit in state_limits(league).items()]
     return lookup_join(decisions.select("draft_id", *ROSTER, *state, "position"), rewards, [*ROOM, "roster_id"])
 
 
-def fit_policy(decisions: DataFrame, temperature: float = 150.0, prior_picks: float = 50.0) -> DataFrame:
+def fit_policy(decisions: DataFrame, settings: PolicySettings = DEFAULT_POLICY) -> DataFrame:
     """Per state and position: how often managers took it (``recorded_share``) and the policy would (``policy_share``).
 
-    Each state is blended with ``prior_picks`` picks of all rosters at the same turn, so a rare
-    state does not follow the luck of a few rosters. ``is_choice`` marks the policy's favorite.
+    ``is_choice`` marks the policy's favorite.
     """
-    weight = F.exp(F.least(F.col("reward") / temperature, F.lit(MAX_LOG_WEIGHT)))
+    prior_picks = settings.prior_picks
+    weight = F.exp(F.least(F.col("reward") / settings.temperature, F.lit(settings.max_log_weight)))
     actions = [
         F.struct(
             F.lit(position).alias("position"),
@@ -64,7 +96,8 @@ def evaluate_policy(policy: DataFrame, decisions: DataFrame) -> DataFrame:
 
     This is self-normalized importance sampling: a roster's reward counts by how much likelier the
     policy is than the managers to make its picks. In a state it has never seen, the policy drafts
-    like them. ``effective_rosters`` says how many rosters the estimate really rests on.
+    like them. ``effective_rosters`` says how many rosters the estimate really rests on. The
+    ``standard_error`` is that of the delta method, with rosters taken as independent.
     """
     log_ratio = F.log(F.try_divide("policy_share", "recorded_share"))
     rosters = (
@@ -72,8 +105,35 @@ def evaluate_policy(policy: DataFrame, decisions: DataFrame) -> DataFrame:
         .groupBy("draft_id", *ROSTER)
         .agg(F.first("reward").alias("reward"), F.exp(F.coalesce(F.sum(log_ratio), F.lit(0.0))).alias("ratio"))
     )
-    return rosters.groupBy("season").agg(
+    seasons = rosters.groupBy("season").agg(
         F.count("*").alias("rosters"),
-        F.expr("try_divide(pow(sum(ratio), 2), sum(ratio * ratio)) AS effective_rosters"),
-        F.expr("try_divide(sum(ratio * reward), sum(ratio)) - avg(reward) AS estimated_gain"),
+        F.sum("ratio").alias("total_ratio"),
+        F.avg("reward").alias("recorded_mean"),
+        F.expr("try_divide(sum(ratio * reward), sum(ratio)) AS policy_mean"),
+    )
+    influence = "try_divide(ratio, total_ratio) * (reward - policy_mean) - (reward - recorded_mean) / rosters"
+    return (
+        lookup_join(rosters, seasons, ["season"])
+        .groupBy("season", "rosters")
+        .agg(
+            F.expr("try_divide(pow(sum(ratio), 2), sum(ratio * ratio)) AS effective_rosters"),
+            F.expr("first(policy_mean - recorded_mean) AS estimated_gain"),
+            F.expr(f"sqrt(sum(pow({influence}, 2))) AS standard_error"),
+        )
     )
+
+
+def choose_settings(train: DataFrame, val: DataFrame, grid: Sequence[PolicySettings] = POLICY_GRID) -> PolicySettings:
+    """The settings whose policy, fitted on ``train``, has the highest gain less its standard error on ``val``.
+
+    ``val`` is one season. Without any decisions in it, and on a tie, the first settings win.
+    """
+
+    def assured_gain(settings: PolicySettings) -> float:
+        estimates = evaluate_policy(fit_policy(train, settings), val)
+        return estimates.agg(F.round(F.max(F.expr("estimated_gain - standard_error")), 6)).first()[0] or 0.0
+
+    if len(grid) == 1:
+        return grid[0]
+    gains = concurrently(train.sparkSession, assured_gain, grid)
+    return grid[gains.index(max(gains))]

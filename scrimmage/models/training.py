@@ -19,13 +19,18 @@ Result = TypeVar("Result")
 # Below the first size a task is mostly overhead; above the second its vectors outgrow the cache.
 MIN_PARTITION_ROWS = 40_000
 MAX_PARTITION_ROWS = 2_000_000
+# Up to this many partitions they stay small. Beyond it they first grow to their largest size.
+AMPLE_PARTITIONS = 512
 CONCURRENT_FITS = 6
 
 
 def partition_count(rows: DataFrame) -> int:
-    """How many partitions suit a stored table that a fit passes over again and again."""
-    count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
-    return max(min(cores, math.ceil(count / MIN_PARTITION_ROWS)), math.ceil(count / MAX_PARTITION_ROWS), 1)
+    """How many partitions suit a stored table that a fit passes over again and again.
+
+    The number of cores plays no part, so that a seed gives the same model on any machine.
+    """
+    count = rows.count()
+    return max(min(AMPLE_PARTITIONS, math.ceil(count / MIN_PARTITION_ROWS)), math.ceil(count / MAX_PARTITION_ROWS), 1)
 
 
 def laid_out(rows: DataFrame, keys: Sequence[str], what: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from scrimmage.functions.numeric import POINT_TOLERANCE, error_metrics, improvement_pct, round_points
 from scrimmage.operators.features import trailing_column
 from scrimmage.operators.splits import DEFAULT_SPLIT, SeasonSplit, modeled
+from scrimmage.schemas import GAME
 
 SINGLE_FEATURE_PREDICTORS = ("trailing_5g_avg", "season_to_date_avg", "prior_season_avg_points")
 
@@ -40,6 +41,12 @@ def with_baseline(games: DataFrame, position_means: DataFrame, name: str = "base
     return joined.withColumns({name: _forecast("trailing_3g_avg"), "tier": tier})
 
 
+def held_out_predictions(examples: DataFrame, position_means: DataFrame) -> DataFrame:
+    """The baseline's ``projected`` and its ``tier`` beside the ``actual`` score of each validation and test game."""
+    games = with_baseline(examples.where("split != 'train'"), position_means, "projected")
+    return games.selectExpr(*GAME, "split", "position", "fantasy_points AS actual", "projected", "tier")
+
+
 def evaluate(games: DataFrame, projected: str, by: Sequence[str] = ("position",)) -> DataFrame:
     """``n``, ``mae`` and ``rmse`` of a forecast column per group, over the games that have a forecast."""
     forecast = games.where(F.isnotnull(projected))

@@ -7,7 +7,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scrimmage.functions.numeric import POINT_TOLERANCE, nan_to_null, round_points
+from scrimmage.functions.numeric import differs, nan_to_null, round_points
 from scrimmage.functions.scoring import offense_stats, weighted_points
 from scrimmage.operators.player_week import score_lines
 from scrimmage.operators.points import season_total_columns
@@ -15,6 +15,8 @@ from scrimmage.rules import LOADED_POSITIONS
 from scrimmage.schemas import GAME, PLAYER_SEASON, RAW_STAT_COLUMNS
 
 RECONCILIATION_TOLERANCE = 0.01
+# How far a sum can move by being added up in another order.
+FLOAT_NOISE = 1e-10
 
 
 def winning_corrections(corrections: DataFrame) -> DataFrame:
@@ -24,19 +26,21 @@ def winning_corrections(corrections: DataFrame) -> DataFrame:
 
 
 def corrected_games(games: DataFrame, winners: DataFrame) -> DataFrame:
-    """The ``scored_games`` once ``winners`` have replaced, added or withdrawn theirs."""
-    return games.join(winners, list(GAME), "left_anti").unionByName(score_lines(winners.where("NOT voided")))
+    """The ``scored_games`` once ``winners`` have replaced, added or withdrawn theirs, with any ``correction_id``."""
+    new_lines = score_lines(winners.where("NOT voided"), keep=("correction_id",))
+    return games.join(winners, list(GAME), "left_anti").unionByName(new_lines, allowMissingColumns=True)
 
 
 def game_versions(raw_lines: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Lines and corrections as one feed with a ``version`` struct that sorts by precedence. Serves streams too.
+    """Lines and corrections as one feed with a ``version`` that sorts by precedence, and its ``arrived_at``.
 
-    An original line has no ``issued_at``, and null sorts below every correction.
+    An original line has no ``issued_at``, and null sorts below every correction. Serves streams too.
     """
     counts = F.col("position").isin(*LOADED_POSITIONS) & F.expr("voided IS NOT TRUE")
     version = F.struct("issued_at", "correction_id", counts.alias("counts"), weighted_points().alias("fantasy_points"))
     feed = raw_lines.unionByName(corrections, allowMissingColumns=True)
-    return feed.withColumns(offense_stats()).select(*GAME, version.alias("version"))
+    arrived_at = F.coalesce("issued_at", "published_at").alias("arrived_at")
+    return feed.withColumns(offense_stats()).select(*GAME, version.alias("version"), arrived_at)
 
 
 def corrected_totals(versions: DataFrame) -> DataFrame:
@@ -51,17 +55,19 @@ def changed_rows(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFra
     values = F.struct(*[column for column in new.columns if column not in keys])
     pairs = old.select(*keys, values.alias("old")).join(new.select(*keys, values.alias("new")), list(keys), "full")
     change_type = F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")
-    return pairs.where("NOT old <=> new").withColumn("change_type", change_type)
 
+    def changed(column: str, data_type: str) -> Column:
+        before, after = F.col("old")[column], F.col("new")[column]
+        return differs(before, after, FLOAT_NOISE) if data_type == "double" else ~before.eqNullSafe(after)
 
-def visibly_changed(columns: Sequence[str]) -> Column:
-    """For ``changed_rows``: a row came or went, or one of ``columns`` moved by more than float noise."""
+    updated = [changed(column, data_type) for column, data_type in new.dtypes if column not in keys]
+    return pairs.withColumn("change_type", change_type).where(reduce(or_, updated, F.col("change_type") != "update"))
 
-    def moved(column: str) -> Column:
-        old, new = F.col("old")[column], F.col("new")[column]
-        return F.coalesce(F.abs(old - new) > POINT_TOLERANCE, old.isNull() != new.isNull())
 
-    return reduce(or_, map(moved, columns), F.col("change_type") != "update")
+def visibly_changed(columns: Sequence[str]) -> Column:
+    """For ``changed_rows``: a row came or went, or one of ``columns`` moved by more than the rounding of points."""
+    moved = [differs(F.col("old")[column], F.col("new")[column]) for column in columns]
+    return reduce(or_, moved, F.col("change_type") != "update")
 
 
 def point_gaps(player_week: DataFrame, provider_points: DataFrame) -> DataFrame:

@@ -3,12 +3,15 @@
 Functions that take ``picks`` expect the raw feed, copies included.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scrimmage.functions.slots import HELD, filled_slots, newest_player_slot, open_slots, position_flags
-from scrimmage.operators.joins import lookup_join
-from scrimmage.operators.ordering import SLICE, Ordering
+from scrimmage.operators.joins import lookup_join, salted_join
+from scrimmage.operators.ordering import SLICE, Ordering, has_large_group
 from scrimmage.operators.quality import drop_copies
 from scrimmage.rules import DEFAULT_LEAGUE, DEFENSE_PREFIX, League
 from scrimmage.schemas import PICK, PLAYER_SEASON
@@ -17,6 +20,17 @@ ROOM = ("draft_id", "season")
 DRAFT_PLAYER = ("draft_id", "player_id")
 DRAFT_ROSTER = ("draft_id", "roster_id")
 
+# Several times the picks of a real draft.
+PAGE_PICKS = 1024
+HOT_KEY_SALTS = 1024
+
+Join = Callable[..., DataFrame]
+
+
+def page_of_picks() -> Column:
+    """0 for all picks of an ordinary draft, while a draft of any size has a bounded number on each page."""
+    return F.expr(f"pick div {PAGE_PICKS}")
+
 
 def valid_picks(picks: DataFrame) -> DataFrame:
     """The first pick of each player in each draft. One aggregate drops copies, repeats and skipped turns."""
@@ -38,19 +52,19 @@ def drafted_position() -> Column:
     return F.when(F.col("player_id").startswith(DEFENSE_PREFIX), "DST").otherwise(F.col("position"))
 
 
-def with_position(picks: DataFrame, players: DataFrame) -> DataFrame:
+def with_position(picks: DataFrame, players: DataFrame, join: Join = lookup_join) -> DataFrame:
     """Add the picked player's ``position`` in that season: 'DST' for a defense, null for an unknown player."""
-    joined = lookup_join(picks, players.select(*PLAYER_SEASON, "position"), PLAYER_SEASON, "left")
+    joined = join(picks, players.select(*PLAYER_SEASON, "position"), PLAYER_SEASON, "left")
     return joined.withColumn("position", drafted_position())
 
 
-def with_draft_round(rows: DataFrame, picks: DataFrame) -> DataFrame:
+def with_draft_round(rows: DataFrame, picks: DataFrame, join: Join = lookup_join) -> DataFrame:
     """Add ``team_count``, the number of rosters that ``picks`` shows for the draft, and the ``draft_round``."""
     sizes = picks.groupBy("draft_id").agg(F.count_distinct("roster_id").alias("team_count"))
-    return lookup_join(rows, sizes, ["draft_id"]).withColumn("draft_round", F.ceil(F.col("pick") / F.col("team_count")))
+    return join(rows, sizes, ["draft_id"], "inner").withColumn("draft_round", F.expr("ceil(pick / team_count)"))
 
 
-def turns_with_status(picks: DataFrame) -> DataFrame:
+def turns_with_status(picks: DataFrame, join: Join = lookup_join) -> DataFrame:
     """One row per turn, with the ``status`` 'skipped', 'taken' (by an earlier pick) or 'valid'."""
     contested = (
         picks.where("player_id IS NOT NULL")
@@ -60,13 +74,20 @@ def turns_with_status(picks: DataFrame) -> DataFrame:
         .drop("last_pick")
     )
     status = F.when(F.isnull("player_id"), "skipped").when(F.expr("pick > first_pick"), "taken").otherwise("valid")
-    turns = lookup_join(drop_copies(picks, PICK), contested, DRAFT_PLAYER, "left")
+    turns = join(drop_copies(picks, PICK), contested, DRAFT_PLAYER, "left")
     return turns.withColumn("status", status).drop("first_pick")
 
 
 def pick_log(picks: DataFrame, players: DataFrame) -> DataFrame:
-    """One row per turn with the player's position, the draft round and the status."""
-    log = with_draft_round(with_position(turns_with_status(picks), players), picks)
+    """One row per turn with the player's position, the draft round and the status.
+
+    Drafts and drafted players are counted first, and the joins are salted if one of them is large.
+    """
+    join_keys = picks.select(F.explode(F.array(F.xxhash64("draft_id"), F.xxhash64(*PLAYER_SEASON))).alias("key"))
+    join = lookup_join
+    if has_large_group(join_keys, ["key"]):
+        join = partial(salted_join, salt=F.pmod(F.xxhash64("draft_id", page_of_picks()), HOT_KEY_SALTS))
+    log = with_draft_round(with_position(turns_with_status(picks, join), players, join), picks, join)
     return log.select(
         *PICK,
         *("league_id", "season", "roster_id", "manager_id", "player_id"),

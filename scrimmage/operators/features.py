@@ -10,8 +10,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from scrimmage.schemas import GAME
-
 TRAILING_GAMES = (3, 5)
 NUMERIC_FEATURES = (
     "trailing_3g_avg",
@@ -66,12 +64,21 @@ def with_features(games: DataFrame, series: Sequence[str] = _PLAYER) -> DataFram
     return with_prior_season(with_season_to_date(with_trailing_form(games, series=series), series), series)
 
 
-def upcoming_features(history: DataFrame, upcoming: DataFrame) -> DataFrame:
-    """The features of games not played yet: one ``upcoming`` row per player, later than all of ``history``."""
-    timeline = upcoming.withColumn("is_upcoming", F.lit(True)).unionByName(
-        history.select(*GAME, "fantasy_points"), allowMissingColumns=True
-    )
-    return with_features(timeline).where("is_upcoming").select(*upcoming.columns, *NUMERIC_FEATURES)
+def coming_week(history: DataFrame) -> tuple[int, int] | tuple[None, None]:
+    """The latest season of ``history`` and the week after its latest one. Runs one small job."""
+    latest = history.agg(F.max(F.struct("season", "week"))).first()[0]
+    return (latest.season, latest.week + 1) if latest else (None, None)
+
+
+def with_upcoming(history: DataFrame, upcoming: DataFrame) -> DataFrame:
+    """Played games and games to come in one table, told apart by ``is_upcoming``."""
+    return upcoming.withColumn("is_upcoming", F.lit(True)).unionByName(history, allowMissingColumns=True)
+
+
+def upcoming_features(history: DataFrame, upcoming: DataFrame, series: Sequence[str] = _PLAYER) -> DataFrame:
+    """The features of games not played yet: one ``upcoming`` row per series, later than all of ``history``."""
+    timeline = with_upcoming(history.select(*series, "season", "week", "fantasy_points"), upcoming)
+    return with_features(timeline, series).where("is_upcoming").select(*upcoming.columns, *NUMERIC_FEATURES)
 
 
 def current_form(games: DataFrame) -> DataFrame:

@@ -29,6 +29,17 @@ def lookup_join(
     return rows.join(lookup.withColumnsRenamed(renamed), F.expr(matches), how).drop(*renamed.values())
 
 
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, salt: Column) -> DataFrame:
+    """A ``lookup_join`` that spreads each key over the values of ``salt``, without relying on adaptive execution.
+
+    That goes by compressed bytes, and so overlooks a hot key whose rows compress well. The price is one
+    more pass over ``rows``, which finds the salts for which each row of the lookup has to be repeated.
+    """
+    salted = rows.withColumn("_salt", salt)
+    repeated = lookup_join(salted.select(*keys, "_salt").distinct(), lookup, keys)
+    return lookup_join(salted, repeated, [*keys, "_salt"], how).drop("_salt")
+
+
 def _restated(column: str) -> str:
     """The same value, in a form that the optimizer does not recognize as the column."""
     return f"greatest({column}, {column})"
@@ -39,28 +50,32 @@ def join_player_season(games: DataFrame, players: DataFrame, how: str = "inner")
 
     Only the player is given as an equality, so the shuffle is by player alone, and the career
     windows and season totals that follow need no other. The calendar bounds the rows of a player.
-    Both tables grow with the data, so the hint rules out a broadcast of either.
+    Both tables grow with the data, so the hint asks for the one join that holds neither in memory.
     """
-    listed = players.withColumnsRenamed({"player_id": "_player_id", "season": "_season"}).hint("shuffle_hash")
+    listed = players.withColumnsRenamed({"player_id": "_player_id", "season": "_season"}).hint("merge")
     matches = F.expr("player_id = _player_id AND season >= _season AND season <= _season")
     return games.join(listed, matches, how).drop("_player_id", "_season")
 
 
-def key_ranges(changes: DataFrame, keys: Sequence[str], margin: int = 0) -> Column:
-    """A predicate for the range that each key has in ``changes``, widened by ``margin``. Runs one small job.
+def having_keys_of(changes: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A filter that keeps the stored rows whose keys occur in ``changes``. Runs one small job.
 
-    It reaches the Parquet scan, which then skips the files of old seasons and finished drafts.
+    The range of each key reaches the Parquet scan, which skips the files outside it. If the changes
+    are few, the stored rows are not shuffled.
     """
-    extremes = changes.agg(*[F.array(F.min(key), F.max(key)) for key in keys]).first()
-    within = F.lit(True)
+    count, *extremes = changes.agg(F.count("*"), *[F.array(F.min(key), F.max(key)) for key in keys]).first()
+    within, wanted = F.lit(True), changes.select(*keys).distinct()
     for key, (lowest, highest) in zip(keys, extremes, strict=True):
-        if margin and lowest is not None:
-            lowest, highest = lowest - margin, highest + margin
         within &= F.col(key).between(lowest, highest)
-    return within
+    return lambda rows: lookup_join(rows.where(within), wanted, keys, "left_semi", count)
 
 
-def having_keys_of(changes: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
-    """A filter that keeps the stored rows whose keys occur in ``changes``, reading only their ``key_ranges``."""
-    within, wanted = key_ranges(changes, keys), changes.select(*keys).distinct()
-    return lambda rows: lookup_join(rows.where(within), wanted, keys, "left_semi")
+def cut_to_keys(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a large ``table`` whose ``keys``, ``season`` among them, occur in ``batch``. Runs one small job.
+
+    Only the batch's seasons are read, and unless the batch is large itself, nothing of the table is shuffled.
+    """
+    wanted = batch.select(*keys).distinct()
+    per_season = dict(wanted.groupBy("season").count().collect())
+    of_these_seasons = table.where(F.col("season").isin(list(per_season)))
+    return lookup_join(of_these_seasons, wanted, keys, "left_semi", sum(per_season.values()))

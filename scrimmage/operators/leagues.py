@@ -73,6 +73,11 @@ def playing_rules(settings: DataFrame) -> DataFrame:
     )
 
 
+def slot_columns() -> dict[str, Column]:
+    """The slot counts of rows that carry their league's ``playing_rules``."""
+    return {slot: F.col(f"slots.{slot}") for slot in STARTING_SLOTS}
+
+
 def scoring_format_of(settings: DataFrame) -> DataFrame:
     """Each league-season's ``scoring_format``, told by what a reception is worth; else 'custom'."""
     reception = F.col("weights.receptions")

@@ -66,16 +66,22 @@ def split_position_mix(examples: DataFrame) -> DataFrame:
     )
 
 
-def latest_games(features: DataFrame, games: int = 12) -> DataFrame:
-    """Each player's last ``games`` games, numbered from the oldest."""
+def latest_games(features: DataFrame, games: int = 12, season: int | None = None) -> DataFrame:
+    """Each player's last ``games`` games, or the last in one ``season``, numbered from the oldest.
+
+    The previous score and the form reach back across seasons either way.
+    """
     history = career()
+    log = features.withColumn("previous_game_points", F.lag("fantasy_points").over(history))
+    if season is not None:
+        log = log.where(F.col("season") == season)
     played = F.count("*").over(history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    return features.select(
+    return log.select(
         *GAME,
         (F.row_number().over(history) - F.greatest(played - games, F.lit(0))).alias("game_no"),
         "name",
         "fantasy_points",
-        F.lag("fantasy_points").over(history).alias("previous_game_points"),
+        "previous_game_points",
         "trailing_3g_avg",
         "trailing_5g_avg",
     ).where("game_no >= 1")

@@ -41,30 +41,8 @@ def backfill_seasons(
     return _stored_counts(output, sorted({*seasons, *reload}))
 
 
-def rehearse_backfill(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str | None = None,
-    *,
-    seasons: Sequence[int] = DEFAULT_SEASONS,
-    stop_after: int = 2021,
-) -> DataFrame:
-    """Drill the backfill's recovery: stop after one season, resume, then reload the last season.
-
-    The counts returned must equal those of one unbroken run.
-    """
-    output = Output(spark, output_dir)
-    _load_pending(output, input_dir, [season for season in seasons if season <= stop_after])
-    _load_pending(output, input_dir, seasons)
-    return backfill_seasons(spark, input_dir, output.folder, seasons=seasons, reload=[max(seasons)])
-
-
 def _load_pending(
-    output: Output,
-    input_dir: str,
-    seasons: Sequence[int],
-    reload: Sequence[int] = (),
-    seasons_per_step: int = SEASONS_PER_STEP,
+    output: Output, input_dir: str, seasons: Sequence[int], reload: Sequence[int], seasons_per_step: int
 ) -> None:
     spark = output.spark
     states = {season: output.path(f"_backfill/{season}.json") for season in sorted({*seasons, *reload})}

@@ -1,6 +1,9 @@
 """Jobs that play drafted rosters through the seasons they were drafted for."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scrimmage.operators import backtest
 from scrimmage.operators.drafts import with_position
@@ -13,62 +16,77 @@ from scrimmage.sources.output import Output
 from scrimmage.workspace import materialize
 
 
-def best_lineup(spark: SparkSession, input_dir: str, *, league: League = DEFAULT_LEAGUE) -> DataFrame:
+def best_lineup(
+    spark: SparkSession, input_dir: str, *, league: League = DEFAULT_LEAGUE, history: Sequence[str] = ()
+) -> DataFrame:
     """Pick, in hindsight, the best legal lineup of every drafted roster in every regular-season week."""
-    tables = Tables(spark, input_dir, weights=league.scoring)
+    tables = Tables(spark, input_dir, weights=league.scoring, history=history)
     return best_lineups(Rosters(tables.valid_picks), tables.scores, league)
 
 
 def backtest_totals(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, league: League = DEFAULT_LEAGUE
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    league: League = DEFAULT_LEAGUE,
+    history: Sequence[str] = (),
 ) -> DataFrame:
     """Store the best ``lineups`` and each roster's weekly and running ``backtest_totals``.
 
     ``league`` gives the slots, the scoring weights and the length of the season.
     """
-    tables, output = Tables(spark, input_dir, weights=league.scoring), Output(spark, output_dir)
+    tables, output = Tables(spark, input_dir, weights=league.scoring, history=history), Output(spark, output_dir)
     rosters = Rosters(tables.valid_picks)
     starters = output.write("lineups", best_lineups(rosters, tables.scores, league))
-    return output.write("backtest_totals", rosters.weekly_totals(starters, rosters.calendar(league.reg_season_weeks)))
+    return output.write("backtest_totals", rosters.weekly_totals(starters, F.lit(league.reg_season_weeks)))
 
 
-def league_backtest(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def league_backtest(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, history: Sequence[str] = ()
+) -> DataFrame:
     """Store ``league_backtest``: every roster's weekly totals under its own league's slots, weights and season.
 
     League-seasons that have drafts but no valid settings are listed in ``leagues_without_rules``.
     """
-    tables, output = Tables(spark, input_dir), Output(spark, output_dir)
+    tables, output = Tables(spark, input_dir, history=history), Output(spark, output_dir)
     rules = materialize(playing_rules(tables.league_settings))
-    rosters = Rosters(tables.valid_picks, backtest.LEAGUE_ROSTER)
-    drafting = rosters.members.select(*LEAGUE_SEASON).distinct()
+    picks = materialize(tables.valid_picks.select(*backtest.LEAGUE_ROSTER, "player_id"))
+    drafting = picks.select(*LEAGUE_SEASON).distinct()
     output.write("leagues_without_rules", drafting.join(rules, list(LEAGUE_SEASON), "left_anti"))
-    return output.write("league_backtest", backtest.league_backtest(rosters, tables.lineup_scores, rules))
+    return output.write("league_backtest", backtest.league_backtest(picks, tables.lineup_scores, rules))
 
 
-def backtest_vs_actual(spark: SparkSession, input_dir: str) -> DataFrame:
+def backtest_vs_actual(spark: SparkSession, input_dir: str, *, history: Sequence[str] = ()) -> DataFrame:
     """Hold each backtested weekly score against what the real team scored, as a sanity check."""
-    tables = Tables(spark, input_dir)
+    tables = Tables(spark, input_dir, history=history)
     rules = materialize(playing_rules(tables.league_settings))
-    totals = backtest.league_backtest(Rosters(tables.valid_picks, backtest.LEAGUE_ROSTER), tables.lineup_scores, rules)
+    totals = backtest.league_backtest(tables.valid_picks, tables.lineup_scores, rules)
     return backtest.against_actual(totals, tables.raw("matchups"))
 
 
-def projected_lineup_backtest(spark: SparkSession, input_dir: str, *, league: League = DEFAULT_LEAGUE) -> DataFrame:
+def projected_lineup_backtest(
+    spark: SparkSession, input_dir: str, *, league: League = DEFAULT_LEAGUE, history: Sequence[str] = ()
+) -> DataFrame:
     """Set lineups before kickoff by trailing form, and report projected, actual and best weekly scores."""
-    tables = Tables(spark, input_dir, weights=league.scoring)
+    tables = Tables(spark, input_dir, weights=league.scoring, history=history)
     return backtest.form_lineup_backtest(Rosters(tables.valid_picks), tables.scores, league)
 
 
-def draft_head_to_head(spark: SparkSession, input_dir: str, *, league: League = DEFAULT_LEAGUE) -> DataFrame:
+def draft_head_to_head(
+    spark: SparkSession, input_dir: str, *, league: League = DEFAULT_LEAGUE, history: Sequence[str] = ()
+) -> DataFrame:
     """Compare the rosters of each draft by season score and by their record against every rival in every week."""
-    tables = Tables(spark, input_dir, weights=league.scoring)
+    tables = Tables(spark, input_dir, weights=league.scoring, history=history)
     totals = backtest.weekly_backtest(Rosters(tables.valid_picks), tables.scores, league)
     return backtest.head_to_head(tables.valid_picks, totals)
 
 
-def draft_strategy_returns(spark: SparkSession, input_dir: str, *, league: League = DEFAULT_LEAGUE) -> DataFrame:
+def draft_strategy_returns(
+    spark: SparkSession, input_dir: str, *, league: League = DEFAULT_LEAGUE, history: Sequence[str] = ()
+) -> DataFrame:
     """Show which positions, taken with the first three picks, lead to the best backtested seasons."""
-    tables = Tables(spark, input_dir, weights=league.scoring)
+    tables = Tables(spark, input_dir, weights=league.scoring, history=history)
     totals = backtest.season_points(Rosters(tables.valid_picks), tables.scores, league)
     return backtest.strategy_returns(with_position(tables.valid_picks, tables.players), totals)
 

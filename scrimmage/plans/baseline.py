@@ -4,10 +4,15 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from scrimmage.operators import baseline
-from scrimmage.operators.features import NUMERIC_FEATURES, upcoming_features, with_prior_season, with_trailing_form
+from scrimmage.operators.features import (
+    NUMERIC_FEATURES,
+    coming_week,
+    upcoming_features,
+    with_prior_season,
+    with_trailing_form,
+)
 from scrimmage.operators.quality import DataQualityError
 from scrimmage.operators.schedule import players_in_action
 from scrimmage.operators.splits import DEFAULT_SPLIT, SeasonSplit, labeled_examples, modeled
@@ -20,24 +25,33 @@ log = logging.getLogger(__name__)
 
 
 def baseline_predictions(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, split: SeasonSplit = DEFAULT_SPLIT
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    split: SeasonSplit = DEFAULT_SPLIT,
+    history: Sequence[str] = (),
 ) -> DataFrame:
     """Store the fitted ``position_means`` and the ``baseline_predictions`` for all validation and test games."""
-    tables, output = Tables(spark, input_dir, split=split), Output(spark, output_dir)
+    tables, output = Tables(spark, input_dir, split=split, history=history), Output(spark, output_dir)
     means = output.write("position_means", tables.position_means)
-    games = baseline.with_baseline(tables.examples.where("split != 'train'"), means, "projected")
-    predictions = games.selectExpr(*GAME, "split", "position", "fantasy_points AS actual", "projected", "tier")
-    return output.write("baseline_predictions", predictions)
+    return output.write("baseline_predictions", baseline.held_out_predictions(tables.examples, means))
 
 
 def baseline_evaluation(
-    spark: SparkSession, input_dir: str, *, split: SeasonSplit = DEFAULT_SPLIT, strict: bool = False
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    split: SeasonSplit = DEFAULT_SPLIT,
+    strict: bool = False,
+    history: Sequence[str] = (),
 ) -> DataFrame:
     """Report how far off the baseline is at each position, in the validation and the test season.
 
     Games that it cannot project are counted in the log, or stop a strict run.
     """
-    report = materialize(baseline.evaluate_splits(Tables(spark, input_dir, split=split).baseline_games, "baseline"))
+    tables = Tables(spark, input_dir, split=split, history=history)
+    report = materialize(baseline.evaluate_splits(tables.baseline_games, "baseline"))
     missing = sum(pooled.missing for pooled in report.where("position = 'ALL'").collect())
     if missing and strict:
         raise DataQualityError(f"the baseline has no projection for {missing} games")
@@ -67,20 +81,24 @@ def trailing_window_sweep(
 
 
 def next_game_projections(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, split: SeasonSplit = DEFAULT_SPLIT
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    split: SeasonSplit = DEFAULT_SPLIT,
+    history: Sequence[str] = (),
 ) -> DataFrame:
     """Project the week after the latest played one for every modeled player whose team has a game in it.
 
     Stored in ``next_game_projections``, where only that week's partition is replaced.
     """
-    tables = Tables(spark, input_dir)
-    history = materialize(tables.player_week.select(*GAME, "position", "fantasy_points"))
-    latest = history.agg(F.max(F.struct("season", "week"))).first()[0]
-    season, week = (latest.season, latest.week + 1) if latest else (None, None)
+    tables = Tables(spark, input_dir, history=history)
+    played = materialize(tables.player_week.select(*GAME, "position", "fantasy_points"))
+    season, week = coming_week(played)
     upcoming = players_in_action(modeled(tables.players), tables.raw("raw_schedules"), season, week)
-    means = baseline.fit_position_means(history, split)
-    games = baseline.with_baseline(upcoming_features(history, upcoming), means, "projected")
+    means = baseline.fit_position_means(played, split)
+    games = baseline.with_baseline(upcoming_features(played, upcoming), means, "projected")
     projections = games.select(*upcoming.columns, *NUMERIC_FEATURES, "projected")
-    if latest is None:
+    if season is None:
         return projections
     return Output(spark, output_dir).write_partition("next_game_projections", projections, season=season, week=week)

@@ -4,7 +4,6 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from scrimmage.operators import corrections
 from scrimmage.operators.features import NUMERIC_FEATURES, with_features
@@ -14,7 +13,7 @@ from scrimmage.operators.quality import DataQualityError, require_none
 from scrimmage.plans.tables import Tables
 from scrimmage.schemas import GAME
 from scrimmage.sources.batches import BatchLog, KeyedTable, time_slices
-from scrimmage.sources.files import write_json
+from scrimmage.sources.files import read_json, write_json
 from scrimmage.sources.output import Output
 from scrimmage.workspace import materialize
 
@@ -26,15 +25,29 @@ def stat_corrections_merge(
 ) -> DataFrame:
     """Merge the corrections, oldest first and in ``batches`` parts, into the stored ``corrected_player_week``.
 
-    The table is built from the raw tables if it is not there yet. Returns its rows after the merge.
+    The table is first built from the raw tables or, if their files have changed since the last run,
+    brought up to date with their new lines and rosters. Returns its rows after the merge.
     """
     tables, output = Tables(spark, input_dir), Output(spark, output_dir)
-    players = materialize(tables.players)
-    table = corrected_player_week(output)
-    if not table.exists():
-        table.upsert(attach_players(tables.games, players).withColumn("correction_id", F.lit(None).cast("long")))
+    table, record = corrected_player_week(output), output.path("corrected_player_week/inputs.json")
+    inputs = {"games": tables.games_digest, "corrections": tables.fingerprint("stat_corrections")}
+    merged = read_json(spark, record) or {}
+    if merged == inputs:
+        return table.read()
+
+    players, ledger = materialize(tables.players), _ledger(output)
+    # Until this run ends, the table holds neither the old input nor the new.
+    write_json(spark, record, {})
+    if merged.get("games") != inputs["games"]:
+        applied = ledger.read() if ledger.exists() else tables.raw("stat_corrections").limit(0)
+        games = corrections.corrected_games(tables.games, corrections.winning_corrections(applied))
+        if table.exists():
+            store_changes(table, table.read(), attach_players(games, players))
+        else:
+            table.upsert(attach_players(games, players))
     for batch in time_slices(tables.raw("stat_corrections"), "issued_at", batches):
         apply_corrections(output, batch, players)
+    write_json(spark, record, inputs)
     return table.read()
 
 
@@ -42,53 +55,71 @@ def corrected_player_week(output: Output) -> KeyedTable:
     return KeyedTable(output.spark, output.path("corrected_player_week"), GAME)
 
 
+def _ledger(output: Output) -> BatchLog:
+    return BatchLog(output.spark, output.path("correction_ledger"), sort_by=["season", "week", "player_id"])
+
+
 def apply_corrections(output: Output, batch: DataFrame, players: DataFrame) -> dict[str, int]:
     """Apply one batch of corrections to the stored table and count the inserted, updated and removed rows.
 
-    The batch first joins the ledger of all corrections received, and each of its games is rebuilt
+    Its new corrections first join the ledger of all received, and each of its games is rebuilt
     from the ledger's winner. So batches may come in any order, twice, or again after a stop.
-    The counts are also kept in ``merge_reports``.
+    The counts of a batch that changes something are also kept in ``merge_reports``.
     """
-    table, ledger = corrected_player_week(output), BatchLog(output.spark, output.path("correction_ledger"))
-    batch_id = ledger.next_batch_id()
-    in_batch = having_keys_of(ledger.write(batch_id, batch.distinct()), GAME)
+    table, ledger, in_batch = corrected_player_week(output), _ledger(output), having_keys_of(batch, GAME)
+    if not ledger.exists():
+        ledger.write(0, batch.distinct())
+    else:
+        unseen = materialize(batch.distinct().join(in_batch(ledger.read()), "correction_id", "left_anti"))
+        if not unseen.isEmpty():
+            ledger.write(ledger.next_batch_id(), unseen)
     winners = corrections.winning_corrections(in_batch(ledger.read()))
     rebuilt = attach_players(score_lines(winners.where("NOT voided"), keep=("correction_id",)), players)
-    changes = _store_changes(table, table.read(in_batch), rebuilt)
+    batch_id = table.changes.next_batch_id()
+    changes = store_changes(table, table.read(in_batch), rebuilt)
 
     found = dict(changes.groupBy("change_type").count().collect())
     counts = {"inserted": found.get("insert", 0), "updated": found.get("update", 0), "removed": found.get("delete", 0)}
-    write_json(output.spark, output.path(f"merge_reports/{batch_id}.json"), counts)
-    log.info("correction batch %d: %s", batch_id, counts)
+    if found:
+        write_json(output.spark, output.path(f"merge_reports/{batch_id}.json"), counts)
+    log.info("corrections applied: %s", counts)
     return counts
 
 
 def feature_refresh(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Bring the stored ``corrected_features`` up to date with the corrections, and return the rows that changed.
+    """Bring the stored ``corrected_features`` up to date, and return the rows that changed.
 
-    A correction moves the features of the player's later games too, so the corrected players'
-    whole careers are recomputed, and nobody else's. A second run finds nothing to change.
+    A correction moves the features of the player's later games too, so the corrected players' whole
+    careers are recomputed, and nobody else's. Only if the files of stat lines, rosters or schedules have
+    changed are all careers compared. Either way just the rows that differ are written, and a second run
+    finds nothing to change.
     """
-    tables = Tables(spark, input_dir)
-    players = materialize(tables.players)
-    table = KeyedTable(spark, Output(spark, output_dir).path("corrected_features"), GAME)
+    tables, output = Tables(spark, input_dir), Output(spark, output_dir)
+    players, record = materialize(tables.players), output.path("corrected_features/inputs.json")
+    table = KeyedTable(spark, output.path("corrected_features"), GAME)
+    has_all_lines = read_json(spark, record) == tables.games_digest or not table.exists()
+    write_json(spark, record, None)
     if not table.exists():
         table.upsert(with_features(attach_players(tables.games, players)))
 
     feed = tables.raw("stat_corrections")
-    corrected_players = having_keys_of(feed, ["player_id"])
-    games = corrections.corrected_games(corrected_players(tables.games), corrections.winning_corrections(feed))
-    rebuilt = with_features(attach_players(games, players))
-    changes = _store_changes(table, table.read(corrected_players), rebuilt)
+    affected = having_keys_of(feed, ["player_id"]) if has_all_lines else lambda rows: rows
+    games = corrections.corrected_games(affected(tables.games), corrections.winning_corrections(feed))
+    rebuilt = with_features(attach_players(games.drop("correction_id"), players))
+    changes = store_changes(table, table.read(affected), rebuilt)
+    write_json(spark, record, tables.games_digest)
     reported = ["fantasy_points", *NUMERIC_FEATURES]
     return changes.where(corrections.visibly_changed(reported)).select(
         *GAME, "change_type", *[f"new.{column}" for column in reported]
     )
 
 
-def _store_changes(table: KeyedTable, stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
-    changes = materialize(corrections.changed_rows(stored, rebuilt, GAME))
-    table.upsert(changes.where("new IS NOT NULL").select(*GAME, "new.*"), touched=changes.where("new IS NULL"))
+def store_changes(table: KeyedTable, stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """Make the ``stored`` rows of a table equal ``rebuilt``, and return the ``changed_rows``."""
+    changes = materialize(corrections.changed_rows(stored, rebuilt, table.keys))
+    if not changes.isEmpty():
+        new_rows = changes.where("new IS NOT NULL").select(*table.keys, "new.*").select(*stored.columns)
+        table.upsert(new_rows, touched=changes.where("new IS NULL"))
     return changes
 
 

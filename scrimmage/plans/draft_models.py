@@ -1,16 +1,20 @@
 """Jobs that learn from recorded drafts how opponents pick, and how to pick better than they do."""
 
+from collections.abc import Sequence
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scrimmage.models import draft_policy, opponent_picks
+from scrimmage.models.draft_policy import POLICY_GRID, PolicySettings
 from scrimmage.models.training import save_model
 from scrimmage.operators.backtest import season_points
 from scrimmage.operators.lineups import Rosters
 from scrimmage.operators.splits import DEFAULT_SPLIT, SeasonSplit
 from scrimmage.plans.tables import Tables
-from scrimmage.rules import LINEUP_POSITIONS
+from scrimmage.rules import DEFAULT_LEAGUE, LINEUP_POSITIONS, League
+from scrimmage.sources.files import write_json
 from scrimmage.sources.output import Output
 from scrimmage.workspace import materialize
 
@@ -28,26 +32,54 @@ def opponent_pick_model(
 
 
 def draft_policy_train(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, split: SeasonSplit = DEFAULT_SPLIT
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    league: League = DEFAULT_LEAGUE,
+    grid: Sequence[PolicySettings] = POLICY_GRID,
+    split: SeasonSplit = DEFAULT_SPLIT,
 ) -> DataFrame:
     """Store ``draft_policy``: for each state of a roster, how likely to take each position next.
 
-    It is learned from the drafts of the training seasons, with the backtested season score as the reward.
+    It is learned from the drafts of all seasons, with the backtested season score as the reward.
+    ``split`` serves only to choose the settings from ``grid``, which are kept in ``draft_policy.json``.
     """
-    decisions = _rewarded_decisions(Tables(spark, input_dir, seasons=split.train))
-    return Output(spark, output_dir).write("draft_policy", draft_policy.fit_policy(decisions))
+    output, decisions = Output(spark, output_dir), _rewarded_decisions(spark, input_dir, league)
+    settings = _chosen_settings(split.assign(decisions), grid)
+    policy = output.write("draft_policy", draft_policy.fit_policy(decisions, settings))
+    write_json(spark, output.path("draft_policy.json"), asdict(settings) | draft_policy.state_limits(league))
+    return policy
 
 
-def draft_policy_evaluation(spark: SparkSession, input_dir: str, *, split: SeasonSplit = DEFAULT_SPLIT) -> DataFrame:
-    """Estimate by how many points a season the learned policy beats the recorded managers.
+def draft_policy_evaluation(
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    league: League = DEFAULT_LEAGUE,
+    grid: Sequence[PolicySettings] = POLICY_GRID,
+    split: SeasonSplit = DEFAULT_SPLIT,
+) -> DataFrame:
+    """Estimate, with a standard error, by how many points a season the learned policy beats the recorded managers.
 
-    The training seasons flatter it; the validation and test seasons are the ones to go by.
+    This policy is fitted on the training seasons and its settings are chosen on the validation season.
+    Both flatter it, so the test season is the one to go by.
     """
-    decisions = materialize(split.assign(_rewarded_decisions(Tables(spark, input_dir, seasons=split.seasons))))
-    policy = draft_policy.fit_policy(decisions.where("split = 'train'"))
-    return split.assign(draft_policy.evaluate_policy(policy, decisions))
+    decisions = split.assign(_rewarded_decisions(spark, input_dir, league, split.seasons))
+    settings = _chosen_settings(decisions, grid)
+    policy = draft_policy.fit_policy(decisions.where("split = 'train'"), settings)
+    report = split.assign(draft_policy.evaluate_policy(policy, decisions))
+    return report.withColumns({name: F.lit(float(value)) for name, value in asdict(settings).items()})
+
 
+def _chosen_settings(decisions: DataFrame, grid: Sequence[PolicySettings]) -> PolicySettings:
+    return draft_policy.choose_settings(decisions.where("split = 'train'"), decisions.where("split = 'val'"), grid)
 
-def _rewarded_decisions(tables: Tables) -> DataFrame:
-    totals = materialize(season_points(Rosters(tables.valid_picks), tables.scores))
-    return draft_policy.rewarded_decisions(opponent_picks.pick_decisions(tables.picks, tables.players), totals)
+
+def _rewarded_decisions(
+    spark: SparkSession, input_dir: str, league: League, seasons: Sequence[int] | None = None
+) -> DataFrame:
+    tables = Tables(spark, input_dir, seasons=seasons, weights=league.scoring)
+    totals = materialize(season_points(Rosters(tables.valid_picks), tables.scores, league))
+    decisions = opponent_picks.pick_decisions(tables.picks, tables.players)
+    return materialize(draft_policy.rewarded_decisions(decisions, totals, league))

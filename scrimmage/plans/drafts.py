@@ -1,5 +1,7 @@
 """Jobs on recorded drafts: the pick log, average draft position, the value board and how managers pick."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from scrimmage.models.pick_preferences import preference_weights
@@ -70,9 +72,12 @@ def draft_preference_weights(spark: SparkSession, input_dir: str, *, iterations:
     return preference_weights(Tables(spark, input_dir).picks, iterations)
 
 
-def draft_value_board(spark: SparkSession, input_dir: str, *, league: League = DEFAULT_LEAGUE) -> DataFrame:
+def draft_value_board(
+    spark: SparkSession, input_dir: str, *, league: League = DEFAULT_LEAGUE, history: Sequence[str] = ()
+) -> DataFrame:
     """Rank players before each season by last season's points above the best non-starter at their position."""
-    return value_board.value_board(Tables(spark, input_dir, weights=league.scoring).last_season_projections, league)
+    tables = Tables(spark, input_dir, weights=league.scoring, history=history)
+    return value_board.value_board(tables.last_season_projections, league)
 
 
 def best_available(spark: SparkSession, input_dir: str, *, league: League = DEFAULT_LEAGUE) -> DataFrame:

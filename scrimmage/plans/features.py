@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrimmage.models import ratings
-from scrimmage.operators import context, profiling
+from scrimmage.operators import context, leakage, profiling
+from scrimmage.operators.corrections import game_versions
 from scrimmage.operators.features import MODEL_FEATURES
 from scrimmage.operators.splits import DEFAULT_SPLIT, SeasonSplit, labeled_examples, modeled
 from scrimmage.plans.tables import Tables
@@ -21,10 +22,16 @@ log = logging.getLogger(__name__)
 
 
 def feature_table_build(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, weights: Weights = FULL_PPR
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    weights: Weights = FULL_PPR,
+    history: Sequence[str] = (),
 ) -> DataFrame:
     """Store ``features``: every player-week with its trailing form, season to date and prior season."""
-    return Output(spark, output_dir).write_seasons("features", Tables(spark, input_dir, weights=weights).features)
+    tables = Tables(spark, input_dir, weights=weights, history=history)
+    return Output(spark, output_dir).write_seasons("features", tables.features)
 
 
 def context_features_build(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -34,14 +41,19 @@ def context_features_build(spark: SparkSession, input_dir: str, output_dir: str
 
 
 def season_splits_build(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, split: SeasonSplit = DEFAULT_SPLIT
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    split: SeasonSplit = DEFAULT_SPLIT,
+    history: Sequence[str] = (),
 ) -> DataFrame:
     """Store ``splits``: model inputs and label of the training, validation and test games, a partition each.
 
     Games without a score are left out, and counted in ``unlabeled_rows.json``.
     """
     output = Output(spark, output_dir)
-    games = split.assign(modeled(Tables(spark, input_dir).features))
+    games = split.assign(modeled(Tables(spark, input_dir, history=history).features))
     games = materialize(games.select(*GAME, "split", *MODEL_FEATURES, "fantasy_points"))
     stored = output.write("splits", games.where("fantasy_points IS NOT NULL"), partition_by=["split"])
     unlabeled = dict(games.groupBy("split").agg(F.count_if(F.isnull("fantasy_points"))).collect())
@@ -84,17 +96,35 @@ def split_position_mix(spark: SparkSession, input_dir: str, *, split: SeasonSpli
 
 
 def latest_games(
-    spark: SparkSession, input_dir: str, *, games: int = 12, player_ids: Sequence[str] | None = None
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    games: int = 12,
+    player_ids: Sequence[str] | None = None,
+    season: int | None = None,
 ) -> DataFrame:
-    """List the latest games of all or some players, with the previous score and trailing form."""
-    return profiling.latest_games(_features_of(spark, input_dir, player_ids), games)
+    """List the latest games of all or some players, overall or in one season, with the previous score and form."""
+    return profiling.latest_games(_features_of(spark, input_dir, player_ids), games, season)
 
 
 def season_opening_games(
-    spark: SparkSession, input_dir: str, *, games: int = 5, player_ids: Sequence[str] | None = None
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    games: int = 5,
+    player_ids: Sequence[str] | None = None,
+    season: int | None = None,
 ) -> DataFrame:
-    """List each season's first games of all or some players, where the prior season has to stand in for form."""
-    return profiling.season_opening_games(_features_of(spark, input_dir, player_ids), games)
+    """List the first games of each or one season, where the prior season has to stand in for form."""
+    openers = profiling.season_opening_games(_features_of(spark, input_dir, player_ids), games)
+    return openers if season is None else openers.where(F.col("season") == season)
+
+
+def feature_leakage_audit(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List the games whose features rest on stat lines or corrections that came only after their week had begun."""
+    tables = Tables(spark, input_dir)
+    versions = game_versions(tables.raw("raw_stats"), tables.raw("stat_corrections"))
+    return leakage.leaking_games(versions, tables.players, leakage.week_cutoffs(tables.raw("raw_schedules")))
 
 
 def opponent_strength(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from scrimmage.plans.tables import Tables
 from scrimmage.rules import FALSE_BYES, FULL_PPR, Weights
 from scrimmage.schemas import PLAYER_SEASON, WEEKLY_STATS
 from scrimmage.sources.output import Output
-from scrimmage.workspace import materialize
+from scrimmage.workspace import materialize, staged
 
 PLAYER_WEEK_ORDER = ("season", "week", "player_id")
 
@@ -103,7 +103,7 @@ def store_player_week(
     output: Output, games: DataFrame, roster: DataFrame, seasons: Sequence[int] | None, strict: bool
 ) -> DataFrame:
     """Match scored games to their players, and write ``player_week`` in order and its quarantine."""
-    screened = materialize(player_week.screen_games(games, roster))
+    screened = staged(player_week.screen_games(games, roster), partition_by=["reason"])
     if strict:
         player_week.require_no_orphans(screened)
     output.write_seasons("quarantine/player_week", rejected(screened), seasons)

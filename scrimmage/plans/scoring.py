@@ -1,6 +1,6 @@
 """Jobs that score kickers, defenses and whole seasons, and compare scoring formats."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,10 +23,15 @@ from scrimmage.sources.raw import inline_table, read_raw
 
 
 def season_totals(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, weights: Weights = FULL_PPR
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    weights: Weights = FULL_PPR,
+    history: Sequence[str] = (),
 ) -> DataFrame:
     """Store ``season_totals``: scored games and total points per player and season."""
-    totals = points.season_totals(Tables(spark, input_dir, weights=weights).player_week)
+    totals = points.season_totals(Tables(spark, input_dir, weights=weights, history=history).player_week)
     return Output(spark, output_dir).write("season_totals", totals)
 
 

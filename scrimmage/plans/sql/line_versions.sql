@@ -14,7 +14,7 @@ shaped AS (
            list_sum([0, passing_2pt_conversions, rushing_2pt_conversions, receiving_2pt_conversions])::DOUBLE
                AS two_pt_conversions,
            {'position': position, 'opponent': opponent_team, 'correction_id': correction_id,
-            'voided': coalesce(voided, false),
+            'voided': coalesce(voided, false), 'arrived_at': coalesce(issued_at, published_at),
             'is_current': row_number() OVER (
                 PARTITION BY player_id, season, week ORDER BY issued_at DESC NULLS LAST, correction_id DESC) = 1
            } AS line

@@ -4,39 +4,49 @@ from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from scrimmage.functions.scoring import weighted_points
 from scrimmage.operators import drafts, leagues, points, value_board
 from scrimmage.operators.baseline import fit_position_means, with_baseline
-from scrimmage.operators.context import with_context_features
-from scrimmage.operators.features import with_features
+from scrimmage.operators.context import CONTEXT_FEATURES, with_context_features
+from scrimmage.operators.features import with_features, with_upcoming
 from scrimmage.operators.player_week import attach_players, scored_games
 from scrimmage.operators.players import screen_players
 from scrimmage.operators.quality import accepted
 from scrimmage.operators.schedule import bye_weeks
 from scrimmage.operators.splits import DEFAULT_SPLIT, SeasonSplit, labeled_examples
 from scrimmage.rules import FULL_PPR, Weights
-from scrimmage.schemas import GAME
+from scrimmage.schemas import GAME, PLAYER_WEEK, WEEKLY_STATS
+from scrimmage.sources.files import fingerprint
+from scrimmage.sources.history import read_history
 from scrimmage.sources.league_json import screen_exports
-from scrimmage.sources.raw import read_raw
+from scrimmage.sources.raw import raw_path, read_raw
 
 
 class Tables:
-    """Lazy DataFrames over one folder of raw tables. Nothing is computed until a job asks for rows."""
+    """Lazy DataFrames over one folder of raw tables. Nothing is computed until a job asks for rows.
+
+    ``history`` names stored player-week tables. If given, their games take the place of the raw stat
+    lines in everything that follows, each from the first table that has it and scored by ``weights``.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
-        input_dir: str,
+        input_dir: str | None,
         *,
         seasons: Sequence[int] | None = None,
         weights: Weights = FULL_PPR,
         split: SeasonSplit = DEFAULT_SPLIT,
+        history: Sequence[str] = (),
     ):
         self.spark = spark
         self.input_dir = input_dir
         self.seasons = seasons
         self.weights = weights
         self.split = split
+        self.history = history
         self._raw: dict[str, DataFrame] = {}
 
     def raw(self, table: str) -> DataFrame:
@@ -56,19 +66,47 @@ class Tables:
     def players(self) -> DataFrame:
         return accepted(self.screened_players)
 
+    @cached_property
+    def stored_history(self) -> DataFrame:
+        games = read_history(self.spark, self.history).withColumn("fantasy_points", weighted_points(self.weights))
+        return games if self.seasons is None else games.where(F.col("season").isin(list(self.seasons)))
+
     @cached_property
     def games(self) -> DataFrame:
         """The weekly stats with their points, before they are matched to players."""
+        if self.history:
+            return self.stored_history.select(*WEEKLY_STATS.names, "fantasy_points")
         return scored_games(self.raw("raw_stats"), self.weights)
 
     @cached_property
     def player_week(self) -> DataFrame:
+        if self.history:
+            return self.stored_history.select(*PLAYER_WEEK.names)
         return attach_players(self.games, self.players)
 
     def player_week_with(self, *line_columns: str) -> DataFrame:
         """The player-week table with more columns of the raw stat line, given as SQL expressions."""
+        if self.history:
+            lines = self.raw("raw_stats").selectExpr(*GAME, *line_columns).distinct()
+            return self.player_week.join(lines, list(GAME), "left")
         return attach_players(scored_games(self.raw("raw_stats"), self.weights, line_columns), self.players)
 
+    @cached_property
+    def games_digest(self) -> str:
+        """A name for the input behind ``player_week``, which changes when that does.
+
+        Raw tables go by their files. Stored tables are rewritten by every run, so they go by the games
+        that a model learns from, which costs a scan.
+        """
+        if not self.history:
+            return self.fingerprint("raw_rosters", "raw_schedules", "raw_stats")
+        seen = self.player_week.where(F.col("season") <= self.split.val)
+        digest = seen.agg(F.bit_xor(F.xxhash64(*GAME, "position", "team", "fantasy_points"))).first()[0]
+        return f"{(digest or 0) % 2**64:016x}"
+
+    def fingerprint(self, *tables: str) -> str:
+        return fingerprint(self.spark, [raw_path(self.input_dir, table) for table in tables])
+
     @cached_property
     def features(self) -> DataFrame:
         return with_features(self.player_week)
@@ -79,6 +117,23 @@ class Tables:
         features = with_features(self.player_week_with("opponent_team"))
         return with_context_features(features, self.raw("raw_rosters"), self.raw("raw_schedules"))
 
+    def features_with(self, names: Sequence[str]) -> DataFrame:
+        """The feature table, with the context features only if one of ``names`` asks for them."""
+        return self.features if set(names).isdisjoint(CONTEXT_FEATURES) else self.games_in_context
+
+    def examples_with(self, names: Sequence[str]) -> DataFrame:
+        return labeled_examples(self.features_with(names), self.split)
+
+    def season_openers(self, season: int, names: Sequence[str]) -> DataFrame:
+        """A first game for every player of ``season``, with the features ``names`` from the earlier seasons alone."""
+        unknown_opponent = {"week": F.lit(1), "opponent_team": F.lit(None).cast("string")}
+        rostered = self.players.where(F.col("season") == season).withColumns(unknown_opponent)
+        earlier = self.player_week.where(F.col("season") < season).select(*GAME, "fantasy_points")
+        games = with_features(with_upcoming(earlier, rostered))
+        if not set(names).isdisjoint(CONTEXT_FEATURES):
+            games = with_context_features(games, self.raw("raw_rosters"), self.raw("raw_schedules"))
+        return games.where("is_upcoming")
+
     @cached_property
     def examples(self) -> DataFrame:
         return labeled_examples(self.features, self.split)

@@ -101,3 +101,8 @@ class League:
 
 
 DEFAULT_LEAGUE = League()
+
+
+def effective_weights(weights: Weights) -> dict[str, float]:
+    """The weights that are not zero, by which two ways of writing the same scoring compare equal."""
+    return {stat: float(weight) for stat, weight in weights.items() if weight}

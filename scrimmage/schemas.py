@@ -55,6 +55,7 @@ RAW_TABLES = {
         (StringType(), "game_id"),
         (LongType(), "season", "week"),
         (StringType(), "game_type", "home_team", "away_team"),
+        (TimestampType(), "kickoff_at"),
     ),
     "raw_stats": _schema(
         *_GAME_FIELDS,

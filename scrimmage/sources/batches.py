@@ -1,102 +1,169 @@
 """Parquet tables that are written a batch at a time.
 
-Each batch is a folder of its own and counts only once a marker file follows its data. Writing a
-batch again replaces it, so a job that is stopped at any point can simply repeat its last batch.
+A batch goes to a new folder, a segment, and counts only once the table's manifest names it. So a job that is stopped
+at any point can simply repeat its last batch. Whenever ``fan_in`` segments of one level have gathered, they are merged
+into one of the next, which keeps their number near the logarithm of the number of batches. Nothing is ever listed.
 """
 
-import re
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from scrimmage.operators.joins import key_ranges, lookup_join
-from scrimmage.sources.files import matching, write_json
+from scrimmage.operators.joins import lookup_join
+from scrimmage.sources.files import matching, read_json, write_json
+
+DEFAULT_FAN_IN = 8
+
+
+class Segment(NamedTuple):
+    folder: str
+    level: int
+    partitions: list[str] | None
+
+
+@dataclass(frozen=True)
+class Manifest:
+    version: int
+    last_batch_id: int
+    schema: dict | None
+    segments: list[Segment]
 
 
 class BatchLog:
-    """An append-only table: the rows of all complete batches."""
+    """An append-only table: the rows of all complete batches, with their number in the column ``batch``.
 
-    def __init__(self, spark: SparkSession, path: str):
+    Merged segments are sorted by ``sort_by``, so that a filter on it skips most of them. ``partition_by``
+    names a column of short labels, of which ``read`` can then pick some without touching the others.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        sort_by: Sequence[str] = (),
+        partition_by: str | None = None,
+        fan_in: int = DEFAULT_FAN_IN,
+    ):
         self.spark = spark
         self.path = path
-        self._schema: StructType | None = None
+        self.sort_by = list(sort_by)
+        self.partition_by = partition_by
+        self.fan_in = fan_in
+
+    def manifest(self) -> Manifest:
+        """The newer of two files that are written in turn, so that a write cut off leaves the one before it."""
+        copies = filter(None, (read_json(self.spark, f"{self.path}/manifest-{turn}.json") for turn in (0, 1)))
+        newest = max(copies, key=lambda copy: copy["version"], default=None)
+        if newest is None:
+            return Manifest(0, -1, None, [])
+        return Manifest(**newest | {"segments": [Segment(*segment) for segment in newest["segments"]]})
 
-    def batch_ids(self) -> list[int]:
-        markers = matching(self.spark, self.path, "batch=*/_COMPLETE")
-        return sorted(int(re.search(r"(\d+)/_COMPLETE$", marker)[1]) for marker in markers)
+    def exists(self) -> bool:
+        return self.manifest().version > 0
 
     def next_batch_id(self) -> int:
-        return max(self.batch_ids(), default=-1) + 1
+        return self.manifest().last_batch_id + 1
 
     def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """Store one batch and return its stored rows."""
-        folder = f"{self.path}/batch={batch_id:d}"
-        rows.write.parquet(folder, mode="overwrite")
-        write_json(self.spark, f"{folder}/_COMPLETE", batch_id)
-        self._schema = StructType([*rows.schema, StructField("batch", LongType())])
-        return self.spark.read.schema(rows.schema).parquet(folder)
-
-    def write_new(self, batch_id: int, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """As ``write``, without the rows whose keys an earlier batch holds. ``rows`` is read twice."""
-        earlier = [other for other in self.batch_ids() if other < batch_id]
-        if earlier:
-            stored = self.read(earlier).where(key_ranges(rows, keys))
-            rows = rows.join(stored, list(keys), "left_anti").select(*rows.columns)
-        return self.write(batch_id, rows)
-
-    def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given batches, by default all, with their number in the column ``batch``."""
-        folders = [f"{self.path}/batch={batch_id}" for batch_id in batch_ids or self.batch_ids()]
-        if not folders:
+        """Store one batch and return its stored rows. A batch that the table already holds is not added again."""
+        before, rows = self.manifest(), rows.withColumn("batch", F.lit(batch_id).cast("long"))
+        new = self._store(rows, level=0)
+        if batch_id > before.last_batch_id:
+            segments = [*before.segments, new]
+            while len(segments) >= self.fan_in and segments[-self.fan_in].level == segments[-1].level:
+                older, peers = segments[: -self.fan_in], segments[-self.fan_in :]
+                merged = self._merge(peers, rows.schema, is_everything=not older)
+                merged = merged.orderBy(*self.sort_by) if self.sort_by else merged
+                segments = [*older, self._store(merged, peers[0].level + 1)]
+            after = Manifest(before.version + 1, batch_id, rows.schema.jsonValue(), segments)
+            write_json(self.spark, f"{self.path}/manifest-{after.version % 2}.json", vars(after))
+        return self._scan([new], rows.schema).drop("batch")
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        return self._scan(*self._contents(), partitions)
+
+    def _contents(self) -> tuple[list[Segment], StructType]:
+        manifest = self.manifest()
+        if not manifest.segments:
             raise FileNotFoundError(f"no complete batch in {self.path}")
-        return self.spark.read.load(folders, "parquet", self._schema, basePath=self.path)
+        return manifest.segments, StructType.fromJson(manifest.schema)
+
+    def _store(self, rows: DataFrame, level: int) -> Segment:
+        folder = f"segment-{uuid.uuid4().hex}"
+        path = f"{self.path}/{folder}"
+        if self.partition_by is None:
+            rows.write.parquet(path)
+            return Segment(folder, level, None)
+        labeled = rows.withColumn("_part", F.col(self.partition_by)).hint("rebalance", "_part")
+        labeled.write.parquet(path, partitionBy="_part")
+        return Segment(folder, level, [found.rpartition("=")[2] for found in matching(self.spark, path, "_part=*")])
+
+    def _scan(
+        self, segments: Sequence[Segment], schema: StructType, partitions: Collection[str] | None = None
+    ) -> DataFrame:
+        folders = []
+        for folder, _, held in segments:
+            wanted = [label for label in held or [] if partitions is None or label in partitions]
+            folders += [folder] if held is None else [f"{folder}/_part={label}" for label in wanted]
+        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{folder}" for folder in folders])
+
+    def _merge(self, segments: Sequence[Segment], schema: StructType, is_everything: bool) -> DataFrame:
+        return self._scan(segments, schema)
+
+
+class _ChangeLog(BatchLog):
+    """A log in which the last batch that mentions a key, ``sort_by``, holds all rows of that key."""
+
+    def current(self, restrict: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        return self._newest(*self._contents(), restrict).where("NOT _deleted").drop("_deleted", "batch")
+
+    def _merge(self, segments: Sequence[Segment], schema: StructType, is_everything: bool) -> DataFrame:
+        rows = self._newest(segments, schema, lambda rows: rows)
+        # A deletion has to stay on record while an older segment may hold its key.
+        return rows.where("NOT _deleted") if is_everything else rows
+
+    def _newest(
+        self, segments: Sequence[Segment], schema: StructType, restrict: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        rows = restrict(self._scan(segments, schema))
+        if len(segments) == 1:
+            return rows
+        later = restrict(self._scan(segments[1:], schema)).groupBy(*self.sort_by).agg(F.max("batch").alias("_newest"))
+        versions = lookup_join(rows, later, self.sort_by, "left")
+        return versions.where("_newest IS NULL OR batch = _newest").drop("_newest")
 
 
 class KeyedTable:
-    """A table with upserts and deletes: the last batch that mentions a key holds all rows of that key.
-
-    A write costs as much as its changes, however large the table is. To keep reads short, a copy
-    of the whole table is stored after every ``snapshot_every`` batches, and reading starts there.
-    """
+    """A table with upserts and deletes. A write costs as much as its changes, however large the table is."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], snapshot_every: int = 50):
-        self.changes = BatchLog(spark, f"{path}/changes")
-        self.snapshots = BatchLog(spark, f"{path}/snapshots")
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], fan_in: int = DEFAULT_FAN_IN):
+        self.changes = _ChangeLog(spark, f"{path}/changes", keys, fan_in=fan_in)
         self.keys = list(keys)
-        self.snapshot_every = snapshot_every
 
     def exists(self) -> bool:
-        return bool(self.changes.batch_ids())
+        return self.changes.exists()
 
-    def upsert(self, rows: DataFrame, touched: DataFrame | None = None, batch_id: int | None = None) -> None:
-        """Replace the keys in ``rows`` and delete the other keys in ``touched``.
+    def upsert(self, rows: DataFrame, touched: DataFrame | None = None, batch_id: int | None = None) -> DataFrame:
+        """Replace the keys in ``rows``, delete the other keys in ``touched``, and return ``rows`` as stored.
 
-        A stream passes its own ``batch_id``, so that a retried batch replaces its first attempt.
+        A stream passes its own ``batch_id``, so that a retried batch counts once.
         """
         batch_id = self.changes.next_batch_id() if batch_id is None else batch_id
         changes = rows.withColumn("_deleted", F.lit(False))
         if touched is not None:
             deletions = touched.select(*self.keys, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(deletions, allowMissingColumns=True)
-        self.changes.write(batch_id, changes)
-        if batch_id and batch_id % self.snapshot_every == 0 and batch_id not in self.snapshots.batch_ids():
-            self.snapshots.write(batch_id, self.read().withColumn("_deleted", F.lit(False)))
+        return self.changes.write(batch_id, changes).where("NOT _deleted").drop("_deleted")
 
     def read(self, restrict: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The current rows. ``restrict`` filters on key columns and runs before the batches are merged."""
-        snapshot_ids, batch_ids = self.snapshots.batch_ids(), self.changes.batch_ids()
-        base_id = snapshot_ids[-1:] or batch_ids[:1]
-        rows = restrict((self.snapshots if snapshot_ids else self.changes).read(base_id))
-        later_ids = [batch_id for batch_id in batch_ids if batch_id > base_id[0]]
-        if later_ids:
-            later = restrict(self.changes.read(later_ids))
-            newest = later.groupBy(*self.keys).agg(F.max("batch").alias("_newest"))
-            versions = lookup_join(rows.unionByName(later), newest, self.keys, "left")
-            rows = versions.where("_newest IS NULL OR batch = _newest").drop("_newest")
-        return rows.where("NOT _deleted").drop("_deleted", "batch")
+        return self.changes.current(restrict)
 
 
 def time_slices(feed: DataFrame, time_column: str, count: int) -> list[DataFrame]:

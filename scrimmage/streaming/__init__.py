@@ -4,6 +4,7 @@ An ``update_*`` function processes the files that have come into an inbox since
 returns the stored table; the inbox must hold at least one. The ``stream_*`` jobs in ``replay`` feed
 a recorded table through the same functions.
 
-Nothing is dropped for being late, so no watermark could ever release a stream's state. Most streams
-therefore keep what they have received as Parquet, and read back only the key ranges of a batch.
+Nothing is dropped for being late, so no watermark could ever release a stream's state. It is kept in
+RocksDB, where a batch looks up only its own keys. Tables that a stream joins, such as the players, are
+cut to a batch's keys first, and are best stored by season.
 """

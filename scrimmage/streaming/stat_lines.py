@@ -6,51 +6,61 @@ from pyspark.sql import functions as F
 from scrimmage.functions.numeric import round_points
 from scrimmage.operators.corrections import corrected_totals, game_versions
 from scrimmage.operators.features import current_form
-from scrimmage.operators.joins import having_keys_of, join_player_season
+from scrimmage.operators.joins import cut_to_keys, join_player_season
 from scrimmage.operators.lineups import Rosters, packed_seasons
-from scrimmage.operators.player_week import attach_players, score_lines, scored_games, screen_games
-from scrimmage.operators.quality import accepted, drop_copies, rejected
+from scrimmage.operators.player_week import attach_players, score_lines, screen_games
+from scrimmage.operators.quality import accepted, rejected
 from scrimmage.operators.splits import modeled
 from scrimmage.rules import DEFAULT_LEAGUE, FULL_PPR, League, Weights
 from scrimmage.schemas import GAME, PLAYER_SEASON, ROSTER
 from scrimmage.sources.batches import BatchLog, KeyedTable
 from scrimmage.sources.output import Output
+from scrimmage.streaming.groups import follow_groups
 from scrimmage.streaming.runner import catch_up, read_inbox
 from scrimmage.workspace import materialize
 
+# More than the weeks of a season, playoffs included.
+PAGE_WEEKS = 24
+
 
 def update_player_week(output: Output, stats_inbox: str, players: DataFrame, weights: Weights = FULL_PPR) -> DataFrame:
-    """Add new stat lines to ``live_player_week``, each once. Orphans go to ``quarantine/live_player_week``."""
-    table = BatchLog(output.spark, output.path("live_player_week"))
-    quarantine = BatchLog(output.spark, output.path("quarantine/live_player_week"))
+    """Add new stat lines to ``live_player_week``, each once. Orphans go to ``quarantine/live_player_week``.
 
-    def store(lines: DataFrame, batch_id: int) -> None:
-        screened = materialize(screen_games(scored_games(lines, weights), players))
-        quarantine.write_new(batch_id, rejected(screened), GAME)
-        table.write_new(batch_id, accepted(screened), GAME)
+    The stream's state is the keys of the lines that it has seen.
+    """
+    table, quarantine = (
+        BatchLog(output.spark, output.path(name), sort_by=["season", "week", "player_id"])
+        for name in ("live_player_week", "quarantine/live_player_week")
+    )
 
-    catch_up(read_inbox(output.spark, stats_inbox, "raw_stats"), output.path("_checkpoints/live_player_week"), store)
+    def store(games: DataFrame, batch_id: int) -> None:
+        games = materialize(games)
+        screened = materialize(screen_games(games, cut_to_keys(players, games, PLAYER_SEASON)))
+        quarantine.write(batch_id, rejected(screened))
+        table.write(batch_id, accepted(screened))
+
+    lines = score_lines(read_inbox(output.spark, stats_inbox, "raw_stats"), weights)
+    catch_up(lines.dropDuplicates(list(GAME)), output.path("_checkpoints/live_player_week"), store)
     return table.read().drop("batch")
 
 
 def update_season_totals(output: Output, stats_inbox: str, corrections_inbox: str, players: DataFrame) -> DataFrame:
     """Keep ``live_season_totals`` current from stat lines and their corrections, whichever comes first.
 
-    Every version of a game is kept, withdrawals included, so a late original or an older correction
-    never displaces the leading one. Only the totals that a batch touches are rebuilt.
+    The stream's state is the leading version of each game of a player-season, withdrawals included, so a
+    late original or an older correction never displaces it. Only the totals that a batch touches are rebuilt.
     """
-    received = BatchLog(output.spark, output.path("_received/live_season_totals"))
-    table = KeyedTable(output.spark, output.path("live_season_totals"), PLAYER_SEASON)
 
-    def store(versions: DataFrame, batch_id: int) -> None:
-        new = received.write(batch_id, versions.distinct())
-        totals = corrected_totals(having_keys_of(new, PLAYER_SEASON)(received.read()))
-        table.upsert(_of_named_players(totals, players), new.select(*PLAYER_SEASON).distinct(), batch_id)
+    def derive(versions: DataFrame) -> DataFrame:
+        return _of_named_players(corrected_totals(versions), cut_to_keys(players, versions, PLAYER_SEASON))
 
     lines = read_inbox(output.spark, stats_inbox, "raw_stats")
     corrections = read_inbox(output.spark, corrections_inbox, "stat_corrections")
-    catch_up(game_versions(lines, corrections), output.path("_checkpoints/live_season_totals"), store)
-    return table.read()
+    page, place = F.floor(F.col("week") / PAGE_WEEKS).alias("page"), F.pmod("week", PAGE_WEEKS)
+    leading = [F.max(F.when(place == week, F.struct("week", "version"))) for week in range(PAGE_WEEKS)]
+    seasons = game_versions(lines, corrections).groupBy(*PLAYER_SEASON, page)
+    pages = seasons.agg(F.array_compact(F.array(*leading)).alias("rows"))
+    return follow_groups(output, "live_season_totals", pages, PLAYER_SEASON, derive)
 
 
 def update_player_form(output: Output, stats_inbox: str, players: DataFrame) -> DataFrame:
@@ -62,8 +72,9 @@ def update_player_form(output: Output, stats_inbox: str, players: DataFrame) ->
     table = KeyedTable(output.spark, output.path("live_player_form"), ["player_id"])
 
     def store(changed_careers: DataFrame, batch_id: int) -> None:
-        games = _of_named_players(changed_careers.select("player_id", F.inline("games")), players)
-        table.upsert(current_form(games), batch_id=batch_id)
+        games = materialize(changed_careers).select("player_id", F.inline("games"))
+        named = _of_named_players(games, cut_to_keys(players, games, PLAYER_SEASON))
+        table.upsert(current_form(named), batch_id=batch_id)
 
     lines = score_lines(read_inbox(output.spark, stats_inbox, "raw_stats"))
     careers = lines.groupBy("player_id").agg(F.collect_set(F.struct("season", "week", "fantasy_points")).alias("games"))
@@ -76,17 +87,19 @@ def update_roster_scores(
 ) -> DataFrame:
     """Keep the score of every roster's best offense per week in ``live_roster_scores``.
 
-    A batch sets again exactly the lineups that gain a candidate.
+    A batch sets again exactly the lineups that gain a candidate. The scores received are stored by week,
+    and a batch reads back only its own weeks.
     """
-    received = BatchLog(output.spark, output.path("_received/live_roster_scores"))
+    received = BatchLog(output.spark, output.path("_received/live_roster_scores"), partition_by="period")
     table = KeyedTable(output.spark, output.path("live_roster_scores"), [*ROSTER, "week"])
 
     def store(games: DataFrame, batch_id: int) -> None:
-        scores = modeled(attach_players(drop_copies(games, GAME), players)).select(*GAME, "position", "fantasy_points")
-        new = received.write(batch_id, scores)
-        of_these_weeks = having_keys_of(new, ["season", "week"])(received.read())
-        seasons = packed_seasons(of_these_weeks.groupBy(*scores.columns).agg(F.min("batch").alias("batch")))
-        candidates = rosters.holding(new).candidates(seasons)
+        games = materialize(games)
+        scores = modeled(attach_players(games, cut_to_keys(players, games, PLAYER_SEASON)))
+        period = F.concat_ws("-", "season", "week").alias("period")
+        new = received.write(batch_id, scores.select(*GAME, "position", "fantasy_points", period))
+        of_these_weeks = received.read({period for (period,) in new.select("period").distinct().collect()})
+        candidates = rosters.holding(new).candidates(packed_seasons(of_these_weeks.drop("period")))
         placed = rosters.with_slots(candidates, F.col("fantasy_points"), league.roster_slots)
         lineups = placed.groupBy(*rosters.lineup_keys).agg(
             F.count("slot").alias("starters"),
@@ -97,7 +110,7 @@ def update_roster_scores(
 
     lines = score_lines(read_inbox(output.spark, stats_inbox, "raw_stats"), league.scoring)
     in_season = lines.where(F.col("week").between(1, league.reg_season_weeks) & F.isnotnull("fantasy_points"))
-    catch_up(in_season, output.path("_checkpoints/live_roster_scores"), store)
+    catch_up(in_season.dropDuplicates(list(GAME)), output.path("_checkpoints/live_roster_scores"), store)
     return table.read()
 
 
