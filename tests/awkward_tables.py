@@ -95,7 +95,16 @@ def _schedules() -> list[dict]:
     ]
     games += [(2024, 19, "WC", "AAA", "BUF"), (2025, 4, "reg", "CIN", "AAA"), games[0], (2023, 1, "REG", "CIN", "BUF")]
     columns = ("season", "week", "game_type", "home_team", "away_team")
-    return [{"game_id": f"G{999 - number}", **dict(zip(columns, game))} for number, game in enumerate(games)]
+    return [
+        {"game_id": f"G{999 - number}", "kickoff_at": _kickoff(number, *game[:2]), **dict(zip(columns, game))}
+        for number, game in enumerate(games)
+    ]
+
+
+def _kickoff(number: int, season: int, week: int) -> datetime | None:
+    """Kickoffs fall among the arrivals of lines and corrections, in no order of weeks. Week 13 has none."""
+    hours = (7 * season + 41 * week) % 300 if week % 3 else season % 6
+    return None if week == 13 or number % 5 == 0 else EPOCH + timedelta(hours=hours + number % 2)
 
 
 def _raw_stats(rng: random.Random) -> dict:

@@ -9,11 +9,12 @@ from scrimmage.plans import corrections
 from scrimmage.plans.tables import Tables
 from scrimmage.schemas import GAME, RAW_STAT_COLUMNS, RAW_TABLES
 from scrimmage.sources import batches
-from scrimmage.sources.batches import KeyedTable
+from scrimmage.sources.batches import BatchLog, KeyedTable
+from scrimmage.sources.files import write_bytes
 from scrimmage.sources.output import Output
 from scrimmage.sources.raw import inline_table
 from scrimmage.sql import sql_for
-from tests.awkward_tables import write_tables
+from tests.awkward_tables import awkward_tables, write_tables
 from tests.support import assert_same_table, records, run_sql, table_of
 
 PROVIDER_POINTS = "player_id string, season bigint, week bigint, fantasy_points_ppr double"
@@ -69,7 +70,7 @@ def test_corrections_apply_once_in_any_order_and_after_a_stop(spark, one_player_
     assert apply(*newer) == (1, 1, 1)
     assert apply(*newer[2:], correction(1, 1, None), correction(2, 2, 99)) == (0, 0, 0)
     assert stored() == [(1, 10, 11), (3, 30, 13)]
-    report = json.loads(Path(output_dir, "merge_reports/2.json").read_text())
+    report = json.loads(Path(output_dir, "merge_reports/1.json").read_text())
     assert report == {"inserted": 1, "updated": 1, "removed": 1}
 
 
@@ -85,21 +86,57 @@ def test_a_refresh_equals_a_rebuild_and_touches_only_corrected_players(spark, aw
     assert rewritten.join(Tables(spark, awkward_dir).raw("stat_corrections"), "player_id", "left_anti").isEmpty()
 
 
-def test_a_keyed_table_replaces_whole_keys_across_snapshots(spark, output_dir):
-    table = KeyedTable(spark, output_dir, ["key"], snapshot_every=2)
+def test_a_keyed_table_replaces_whole_keys_across_merges(spark, output_dir):
+    table = KeyedTable(spark, output_dir, ["key"], fan_in=2)
     steps = [
         ([("a", 1), ("a", 2), ("b", 1), ("c", 1)], [], [("a", 1), ("a", 2), ("b", 1), ("c", 1)]),
         ([("a", 3)], ["a", "b"], [("a", 3), ("c", 1)]),
         ([("b", 2)], ["c"], [("a", 3), ("b", 2)]),
         ([("c", 2), ("c", 3)], ["a"], [("b", 2), ("c", 2), ("c", 3)]),
+        ([], ["b"], [("c", 2), ("c", 3)]),
+        ([("d", 1)], [], [("c", 2), ("c", 3), ("d", 1)]),
     ]
     for batch_id, (rows, touched, expected) in enumerate(steps):
         keys = inline_table(spark, [(key,) for key in touched], "key string")
         for _ in ("first attempt", "retry"):
             table.upsert(inline_table(spark, rows, "key string, value bigint"), keys, batch_id)
         assert records(table.read()) == expected
-    assert table.snapshots.batch_ids() == [2]
-    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"batch=2", "batch=3"}
+    assert [segment.level for segment in table.changes.manifest().segments] == [2, 1]
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+
+    # The newest manifest is cut off on purpose, as by a crash in the middle of writing it.
+    write_bytes(spark, f"{output_dir}/changes/manifest-0.json", b'{"version": 6, "last')
+    assert records(table.read()) == steps[-2][-1]
+
+
+def test_stored_tables_take_in_new_lines_and_roster_changes(spark, tmp_path, output_dir):
+    def run_both() -> None:
+        corrections.stat_corrections_merge(spark, folder, output_dir)
+        corrections.feature_refresh(spark, folder, output_dir)
+
+    tables = awkward_tables()
+    earlier = tables | {
+        "raw_stats": [row for row in tables["raw_stats"] if (row["season"], row["week"]) != (2025, 3)],
+        "raw_rosters": [row | {"team": "AAA", "full_name": "Old name"} for row in tables["raw_rosters"][:-50]],
+        "stat_corrections": tables["stat_corrections"][::2],
+    }
+    folder = write_tables(tmp_path, earlier)
+    run_both()
+    write_tables(tmp_path, tables)
+    run_both()
+
+    merged, refreshed = (
+        KeyedTable(spark, f"{output_dir}/corrected_{name}", GAME) for name in ("player_week", "features")
+    )
+    assert_same_table(merged.read(), run_sql(folder, sql_for("corrected_player_week")))
+    rebuilt = f"SELECT * EXCLUDE (corrected) FROM ({sql_for('feature_versions')}) WHERE corrected"
+    assert_same_table(refreshed.read(), run_sql(folder, rebuilt))
+    ledger = BatchLog(spark, f"{output_dir}/correction_ledger").read()
+    assert ledger.count() == len({row["correction_id"] for row in tables["stat_corrections"]})
+
+    files = set(Path(output_dir).rglob("*"))
+    run_both()
+    assert set(Path(output_dir).rglob("*")) == files
 
 
 @pytest.mark.parametrize(

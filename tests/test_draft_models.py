@@ -77,11 +77,25 @@ def test_the_policy_finds_a_planted_edge_that_holds_in_a_later_season(spark):
 
     choices = policy.where("is_choice AND (roster_pick_no = 1 OR te = 1)")
     assert records(choices, "roster_pick_no", "position") == [(1, "TE"), (2, "RB")]
-    assert draft_policy.evaluate_policy(policy, decisions).where("season = 2023").first().estimated_gain > 15
+    estimate = draft_policy.evaluate_policy(policy, decisions).where("season = 2023").first()
+    assert estimate.estimated_gain > 15
 
+    later = decisions.where("season = 2023").toPandas().merge(policy.toPandas())
+    rosters = later.assign(ratio=later.policy_share / later.recorded_share).groupby("roster_id")
+    draws = np.random.default_rng(1).integers(0, 1000, (500, 1000))
+    ratios, rewards = rosters.ratio.prod().to_numpy()[draws], rosters.reward.first().to_numpy()[draws]
+    bootstrapped = np.average(rewards, axis=1, weights=ratios) - rewards.mean(axis=1)
+    assert estimate.standard_error == pytest.approx(bootstrapped.std(), rel=0.15)
 
-def test_the_policy_is_a_distribution_in_every_state(strained_spark, awkward_dir):
-    states = draft_models.draft_policy_train(strained_spark, awkward_dir).groupBy(*draft_policy.STATE)
+    timid, bold = (draft_policy.PolicySettings(temperature) for temperature in (5000.0, 100.0))
+    by_season = [decisions.where(F.col("season") == season) for season in (2022, 2023)]
+    assert draft_policy.choose_settings(*by_season, [timid, bold]) == bold
+
+
+def test_the_policy_is_a_distribution_in_every_state_and_rests_on_all_seasons(strained_spark, awkward_dir):
+    policy = draft_models.draft_policy_train(strained_spark, awkward_dir)
+    assert policy.agg(F.sum("picks")).first()[0] == len(lineup_picks(awkward_dir))
+    states = policy.groupBy(*draft_policy.STATE)
     sums = states.agg(F.round(F.sum("recorded_share"), 9), F.round(F.sum("policy_share"), 9), F.count_if("is_choice"))
     assert {row[-3:] for row in records(sums)} == {(1.0, 1.0, 1)}
 

@@ -15,7 +15,7 @@ from scrimmage.plans.tables import Tables
 from scrimmage.schemas import GAME
 from scrimmage.sources.raw import inline_table
 from tests.awkward_tables import awkward_tables, write_tables
-from tests.support import records
+from tests.support import assert_same_table, records
 
 GAMES = "player_id string, season bigint, week bigint, fantasy_points double"
 
@@ -100,3 +100,19 @@ def test_projecting_a_week_again_replaces_only_that_week(spark, awkward_dir, out
     sizes = [baseline.next_game_projections(spark, folder, output_dir).count() for folder in folders]
     stored = spark.read.parquet(f"{output_dir}/next_game_projections").groupBy("week").agg(F.count("*"))
     assert records(stored) == [(3, sizes[0]), (4, sizes[2])]
+
+
+def test_context_features_know_nothing_of_their_own_week_or_later(spark, awkward_dir, tmp_path):
+    tables, now = awkward_tables(), (2023, 13)
+    played = [row for row in tables["raw_stats"] if (row["season"], row["week"]) <= now]
+    tables["raw_stats"] = [row | {"receptions": 99} if (row["season"], row["week"]) == now else row for row in played]
+    tables["raw_rosters"] = [row for row in tables["raw_rosters"] if row["season"] <= now[0]]
+    with_hindsight = features.context_features_build(spark, awkward_dir).where("season * 100 + week <= 202313")
+    assert_same_table(features.context_features_build(spark, write_tables(tmp_path, tables)), with_hindsight)
+
+
+def test_the_log_of_one_season_keeps_the_features_of_the_whole_career(spark, awkward_dir):
+    careers = features.latest_games(spark, awkward_dir, games=1000)
+    one_season = features.latest_games(spark, awkward_dir, games=1000, season=2022)
+    assert_same_table(one_season.drop("game_no"), careers.where("season = 2022").drop("game_no"))
+    assert not one_season.where("game_no = 1 AND previous_game_points IS NOT NULL").isEmpty()

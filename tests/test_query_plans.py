@@ -4,9 +4,15 @@ import re
 
 from pyspark.sql import functions as F
 
-from scrimmage.operators.joins import having_keys_of, lookup_join
+from scrimmage.operators.backtest import weekly_backtest
+from scrimmage.operators.drafts import pick_log
+from scrimmage.operators.joins import cut_to_keys, having_keys_of, lookup_join
+from scrimmage.operators.lineups import Rosters
+from scrimmage.operators.ordering import GROUP_ROWS_SETTING
+from scrimmage.operators.quality import rejected
 from scrimmage.plans import backtests, features
 from scrimmage.plans.tables import Tables
+from scrimmage.workspace import staged
 from tests.support import assert_same_table, physical_plan
 
 
@@ -15,7 +21,7 @@ def shuffle_keys(plan: str) -> list[list[str]]:
 
 
 def test_the_player_join_and_all_feature_windows_share_one_shuffle_and_one_sort(spark, small_dir):
-    above_the_join, _, below = physical_plan(Tables(spark, small_dir).features).partition("ShuffledHashJoin")
+    above_the_join, _, below = physical_plan(Tables(spark, small_dir).features).partition("SortMergeJoin")
     assert "Window" in above_the_join and "Exchange" not in above_the_join
     assert above_the_join.count("Sort [") == 1
     assert shuffle_keys(below)[:2] == [["player_id"], ["player_id", "season", "week"]]
@@ -58,3 +64,49 @@ def test_a_hot_key_is_split_even_against_a_freshly_aggregated_lookup(spark):
     joined = lookup_join(rows, rows.groupBy("key").count(), ["key"]).agg(F.max("payload"), F.max("count"))
     assert joined.collect()[0][1] == 20_000
     assert "skew=true" in physical_plan(joined)
+
+
+def test_league_rosters_are_joined_on_a_number_instead_of_their_weights(strained_spark, small_dir):
+    plan = physical_plan(backtests.backtest_vs_actual(strained_spark, small_dir))
+    joins = " ".join(re.findall(r"Join \[.*", plan))
+    assert "set_no" in joins and "weights" not in joins
+
+
+def test_weekly_totals_need_neither_a_calendar_join_nor_a_window(spark, small_dir):
+    tables = Tables(spark, small_dir)
+    after_the_lineups = physical_plan(weekly_backtest(Rosters(tables.valid_picks), tables.scores)).partition("Union")[0]
+    assert shuffle_keys(after_the_lineups) == [["roster_id", "season"]]
+    assert not re.search("Join|Window", after_the_lineups)
+
+
+def test_the_quarantine_of_a_staged_table_reads_only_its_own_partitions(spark):
+    screened = staged(spark.range(9).selectExpr("id", "if(id = 0, 'orphan', NULL) AS reason"), ["reason"])
+    assert "PartitionFilters: [isnotnull(reason" in physical_plan(rejected(screened), "formatted")
+
+
+def test_a_batch_reads_one_season_of_the_players_and_shuffles_none_of_them(spark, small_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    players = staged(Tables(session, small_dir).players, ["season"])
+    batch = session.range(3).selectExpr("string(id) AS player_id", "2021 + id * 0 AS season")
+    cut = cut_to_keys(players, batch, ["player_id", "season"])
+    assert "Exchange" not in physical_plan(cut).partition("FileScan")[0]
+    assert re.search(r"PartitionFilters: .*season#\d+L = 2021", physical_plan(cut, "formatted"))
+
+
+def test_a_draft_with_a_third_of_the_picks_is_spread_without_adaptive_execution(spark, small_dir):
+    session = spark.newSession()
+    session.conf.set(GROUP_ROWS_SETTING, "5000")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    picks = session.range(150_000).selectExpr(
+        "if(id < 50000, 0, id div 200) AS draft_id",
+        "if(id < 50000, id, id % 200) + 1 AS pick",
+        "if(id % 3 = 0, 'favorite', string(id)) AS player_id",
+        *[f"id % 12 AS {column}" for column in ("league_id", "roster_id", "manager_id")],
+        "2024L AS season",
+    )
+    tasks = pick_log(picks, Tables(session, small_dir).players).groupBy(F.spark_partition_id()).count()
+    largest, total = tasks.agg(F.max("count"), F.sum("count")).first()
+    assert total == 150_000 and largest < 0.11 * total
