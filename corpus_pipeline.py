@@ -8,6 +8,8 @@ empty table stays empty. All columns pass through as they are, whatever their na
 replaces them. The two deduplications and packing leave out rows without an id, and keep one of rows that share an id.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from scrimmage.llm.documents import read_documents
@@ -17,6 +19,7 @@ from scrimmage.llm.quality import drop_low_quality
 from scrimmage.llm.secret_scan import redact_secrets
 from scrimmage.llm.simhash import drop_near_copies
 from scrimmage.llm.staging import scratch_tables, store
+from scrimmage.session import build_session
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +64,15 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         for _, stage in earlier:
             docs = keep_for_now(stage(spark, docs, sf_dir))
         return store(last_stage(spark, docs, sf_dir), output_dir)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn a table of documents into packed training sequences.")
+    parser.add_argument("input", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the sequences")
+    arguments = parser.parse_args()
+    run(build_session("corpus-pipeline"), arguments.input, arguments.output)
+
+
+if __name__ == "__main__":
+    main()
