@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scrimmage.operators.joins import lookup_join
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
@@ -36,6 +38,9 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
 
 
 def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` does not occur in ``unwanted``, with their columns as they are."""
-    ids = unwanted.select("doc_id").alias("unwanted")
-    return docs.alias("docs").join(ids, F.col("docs.doc_id") == F.col("unwanted.doc_id"), "left_anti")
+    """The rows of ``docs`` whose ``doc_id`` does not occur in ``unwanted``, with their columns as they are.
+
+    The unwanted ids are counted, so pass a stored table. While they are few, no text is shuffled.
+    """
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    return lookup_join(rows, unwanted.select("doc_id"), ["doc_id"], "left_anti", unwanted.count()).select("row.*")
