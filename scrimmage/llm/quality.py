@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scrimmage.llm.documents import texts, whole_text
-from scrimmage.llm.expressions import WHITE_SPACE, WORD, count_where, indexes, let, matches, named_struct
+from scrimmage.llm.expressions import WHITE_SPACE, WORD, count_where, let, matches, named_struct
 
 SYMBOL = "[#*$%&|<>]"
 REPEAT_WINDOW_WORDS = 8
@@ -115,6 +115,8 @@ def verdict(text: Column, rules: Sequence[Rule], stop_words: Collection[str]) ->
 
 def text_counts(text: Column, stop_words: Collection[str]) -> Column:
     """A struct of the counts behind ``METRICS``. Words end at ASCII white space, and a line needs a word."""
+    # Looking up three spellings is far cheaper than lower-casing every word.
+    spellings = sorted({spell(word) for word in stop_words for spell in (str.lower, str.capitalize, str.upper)})
 
     def count(parts: Column) -> Column:
         words, lines = parts["words"], parts["lines"]
@@ -130,7 +132,7 @@ def text_counts(text: Column, stop_words: Collection[str]) -> Column:
             "n_repeat_words": _words_in_repeated_windows(words),
             "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
             "n_letterless_words": count_where(words, lambda word: ~word.rlike(r"\p{L}")),
-            "n_stop_words": count_where(words, lambda word: F.lower(word).isin(sorted(stop_words))),
+            "n_stop_words": count_where(words, lambda word: word.isin(spellings)),
             "n_lines": F.size(lines),
             "n_finished_lines": count_where(lines, lambda line: trimmed(line).substr(-1, 1).isin(*SENTENCE_ENDS)),
             "n_bullet_lines": count_where(lines, lambda line: trimmed(line).substr(1, 1).isin(*BULLETS)),
