@@ -66,8 +66,8 @@ def test_a_hot_key_is_split_even_against_a_freshly_aggregated_lookup(spark):
     assert "skew=true" in physical_plan(joined)
 
 
-def test_league_rosters_are_joined_on_a_number_instead_of_their_weights(strained_spark, small_dir):
-    plan = physical_plan(backtests.backtest_vs_actual(strained_spark, small_dir))
+def test_league_rosters_are_joined_on_a_number_instead_of_their_weights(spark, small_dir):
+    plan = physical_plan(backtests.backtest_vs_actual(spark, small_dir))
     joins = " ".join(re.findall(r"Join \[.*", plan))
     assert "set_no" in joins and "weights" not in joins
 
