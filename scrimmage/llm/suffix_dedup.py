@@ -5,7 +5,8 @@ small shards by anchor, and a shard's Burrows-Wheeler index finds the first occu
 occurrences are repeats. Three steps keep the shards few and small without changing the result:
 
 - A fragment whose anchor occurs nowhere else can hold no repeat. Anchors travel first, and its bytes never do.
-- Identical fragments are indexed once, at their earliest place, however many copies there are.
+- Identical fragments go to their shard once, at their earliest place, however many copies there are. If that leaves
+  one alone with its anchor, its windows have nothing to be compared with.
 - The fragments of an anchor that is still crowded are cut again with a longer anchor, at last the whole window.
 """
 
@@ -13,6 +14,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,8 +54,8 @@ def remove_repeated_substrings(
     A null or empty text has no bytes, and long texts are searched whole. Rows without an id are left
     out, and rows that share one are one document. Other columns are ignored, and an empty table gives no rows.
     """
-    if not 1 <= 2 * min_length <= shard_bytes <= 1 << 20:
-        raise ValueError("min_length must be positive, and shard_bytes between twice that and 1 MiB")
+    if not 1 <= 2 * min_length <= shard_bytes <= 1 << 19:
+        raise ValueError("min_length must be positive, and shard_bytes between twice that and 512 KiB")
     corpus = keyed_texts(docs).select("doc_id", F.col("text").cast("binary").alias("content"))
     with scratch_tables(docs.sparkSession) as stage:
         suspects = stage(_ranges_by_document(_suspect_windows(corpus, min_length)))
@@ -124,9 +126,9 @@ def _first_windows(passages: DataFrame, window: int, shard_bytes: int, stage: St
     shard_fragments, settled = shard_bytes // (2 * window), []
     for anchor_bytes in _anchor_lengths(window):
         cut = partial(_cut_passages, window, anchor_bytes)
-        copies = map_batches(passages, cut, "anchor long, content binary, doc_id long, start int")
-        earliest = copies.groupBy("anchor", "content").agg(F.min(F.struct("doc_id", "start")).alias("place"))
-        fragments = stage(earliest.select("anchor", "content", "place.*"))
+        copies = map_batches(passages, cut, "anchor long, recurs boolean, content binary, doc_id long, start int")
+        earliest = copies.groupBy("anchor", "recurs", "content").agg(F.min(F.struct("doc_id", "start")).alias("place"))
+        fragments = stage(earliest.select("anchor", "recurs", "content", "place.*"))
         if anchor_bytes == window:
             break
         crowded = stage(fragments.groupBy("anchor").count().where(F.col("count") > shard_fragments).select("anchor"))
@@ -136,12 +138,9 @@ def _first_windows(passages: DataFrame, window: int, shard_bytes: int, stage: St
         settled.append(lookup_join(fragments, crowded, ["anchor"], "left_anti", count))
         passages = lookup_join(fragments, crowded, ["anchor"], "left_semi", count)
 
-    def index_shards(batches: Batches) -> Batches:
-        return (_index_shard(shard, window) for shard in whole_groups(batches, "anchor", shard_fragments))
-
     by_anchor = reduce(DataFrame.unionByName, settled, fragments).repartition("anchor")
     in_order = by_anchor.sortWithinPartitions("anchor", "doc_id", "start")
-    return map_batches(in_order, index_shards, "doc_id long, start int, end int")
+    return map_batches(in_order, partial(_index_shards, window, shard_fragments), "doc_id long, start int, end int")
 
 
 def _cut_passages(window: int, anchor_bytes: int, batches: Batches) -> Batches:
@@ -151,12 +150,13 @@ def _cut_passages(window: int, anchor_bytes: int, batches: Batches) -> Batches:
         data, offsets = flat_bytes(batch["content"])
         found = cut_fragments(data, offsets, window, anchor_bytes)
         for first in range(0, len(found.text), step := BATCH_BYTES // window):
-            text, start, windows, anchor, _ = (column[first : first + step] for column in found)
+            text, start, windows, anchor, recurs = (column[first : first + step] for column in found)
             sizes = windows + window - 1
             content = binary_array(data.take(ranges(offsets[text] + start, sizes)), offsets_of(sizes))
             yield pa.record_batch(
                 {
                     "anchor": anchor,
+                    "recurs": recurs,
                     "content": content.cast(pa.binary()),
                     "doc_id": batch["doc_id"].take(text),
                     "start": (batch["start"].to_numpy()[text] + start).astype(np.int32),
@@ -164,6 +164,22 @@ def _cut_passages(window: int, anchor_bytes: int, batches: Batches) -> Batches:
             )
 
 
+def _index_shards(window: int, shard_fragments: int, batches: Batches) -> Batches:
+    shard: list[pa.RecordBatch] = []
+    for batch in whole_groups(batches, "anchor", shard_fragments):
+        sizes = run_lengths(run_starts(batch["anchor"].to_numpy()), len(batch))
+        has_rival = np.repeat(sizes > 1, sizes) | np.asarray(batch["recurs"])
+        alone = batch.filter(~has_rival)
+        windows = pc.binary_length(alone["content"]).to_numpy() - window + 1
+        yield _window_ranges(alone["doc_id"], alone["start"].to_numpy(), windows)
+        shard.append(batch.filter(has_rival))
+        if sum(map(len, shard)) >= shard_fragments:
+            yield _index_shard(pa.concat_batches(shard), window)
+            shard = []
+    if sum(map(len, shard)):
+        yield _index_shard(pa.concat_batches(shard), window)
+
+
 def _index_shard(shard: pa.RecordBatch, window: int) -> pa.RecordBatch:
     """An anchor's fragments arrive in corpus order, so what is first in the shard is first in the corpus."""
     data, offsets = flat_bytes(shard["content"])
@@ -174,10 +190,12 @@ def _index_shard(shard: pa.RecordBatch, window: int) -> pa.RecordBatch:
     runs = run_starts(firsts - np.arange(len(firsts)) + fragment)
     fragment = fragment[runs]
     start = shard["start"].to_numpy()[fragment] + firsts[runs] - offsets[fragment]
-    end = start + run_lengths(runs, len(firsts))
-    return pa.record_batch(
-        {"doc_id": shard["doc_id"].take(fragment), "start": start.astype(np.int32), "end": end.astype(np.int32)}
-    )
+    return _window_ranges(shard["doc_id"].take(fragment), start, run_lengths(runs, len(firsts)))
+
+
+def _window_ranges(doc_ids: pa.Array, starts: np.ndarray, windows: np.ndarray) -> pa.RecordBatch:
+    starts, ends = starts.astype(np.int32), (starts + windows).astype(np.int32)
+    return pa.record_batch({"doc_id": doc_ids, "start": starts, "end": ends})
 
 
 def _without(outer: DataFrame, inner: DataFrame) -> DataFrame:
