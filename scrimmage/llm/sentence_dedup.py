@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from scrimmage.llm.documents import keyed_texts
 from scrimmage.llm.expressions import WHITE_SPACE, indexes, let, matches, named_struct
-from scrimmage.llm.staging import store
+from scrimmage.llm.staging import scratch_tables, store
 from scrimmage.operators.joins import lookup_join
 
 # A sentence ends with its line, or at a stop that white space follows, and takes that white space with it.
-SENTENCE = r"""(?s)(?=.)\s*+.*?(?:[.!?…]["'”’»)\]]{0,3}+\s|[。！？\n]|\z)\s*+"""
+_CLOSERS = r"""["'”’»)\]]{0,3}+"""
+SENTENCE = rf"(?s)(?=.)\s*+(?:[^.!?…。！？\n]++|[.!?…](?!{_CLOSERS}\s))*+(?:[.!?…]{_CLOSERS}|.)?\s*+"
 
 DEFAULT_SPAN_SENTENCES = 3
 DEFAULT_LONG_SPAN_CHARS = 150
@@ -35,14 +36,8 @@ def remove_repeated_sentences(
     corpus, sentences = keyed_texts(docs), matches(F.col("text"), SENTENCE)
     trimmed = F.transform(sentences, lambda sentence: F.btrim(sentence, F.lit(WHITE_SPACE)))
     spans = corpus.select("doc_id", F.inline(let(trimmed, lambda own: _spans(own, span_sentences, long_span_chars))))
-
-    # A span that a third of all documents share is one row per task here, and a splittable join after.
-    key, place = ["hash", "check"], F.struct("doc_id", "first")
-    repeated = spans.groupBy(*key).agg(F.min(place).alias("original"), F.count("*").alias("uses")).where("uses > 1")
-    later = lookup_join(spans, repeated.drop("uses"), key).where(place != F.col("original"))
-    covered = F.array_distinct(F.flatten(F.collect_list(F.sequence("first", "last"))))
-    removals = store(later.groupBy("doc_id").agg(F.sort_array(covered).alias("removed")))
-
+    with scratch_tables(docs.sparkSession) as stage:
+        removals = store(_sentences_of_later_spans(stage(spans)))
     removed = F.coalesce("removed", F.array().cast("array<int>"))
 
     def outcome(own: Column) -> Column:
@@ -52,6 +47,15 @@ def remove_repeated_sentences(
     return corpus.join(removals, "doc_id", "left").select("doc_id", F.inline(let(sentences, outcome)))
 
 
+def _sentences_of_later_spans(spans: DataFrame) -> DataFrame:
+    """A span that a third of all documents share is one row per task in the aggregate, and the join can be split."""
+    key, place = ["hash", "check"], F.struct("doc_id", "first")
+    repeated = spans.groupBy(*key).agg(F.min(place).alias("original"), F.count("*").alias("uses")).where("uses > 1")
+    later = lookup_join(spans, repeated.drop("uses"), key).where(place != F.col("original"))
+    covered = F.array_distinct(F.flatten(F.collect_list(F.sequence("first", "last"))))
+    return later.groupBy("doc_id").agg(F.sort_array(covered).alias("removed"))
+
+
 def _spans(sentences: Column, span_sentences: int, long_span_chars: int | None) -> Column:
     """The two hashes and the ``first`` and ``last`` sentence of every span."""
 
