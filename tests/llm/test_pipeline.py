@@ -59,6 +59,22 @@ def test_an_empty_table_gives_no_rows(spark, no_docs_dir, query):
     assert result.columns[0] == "doc_id" and result.collect() == []
 
 
+@pytest.mark.parametrize(
+    ("stage", "dropped"),
+    [(corpus_pipeline.exact_dedup, {0, 5, 6}), (corpus_pipeline.near_dedup, {1, 2, 6, 7, 9, 2**40})],
+)
+def test_a_deduplication_takes_odd_rows_that_no_filter_has_seen(spark, odd_dir, odd_docs, stage, dropped):
+    kept = stage(spark, odd_docs, odd_dir)
+    assert kept.columns == odd_docs.columns
+    assert records(kept, "doc_id", "text") == [(doc_id, TEXTS[doc_id]) for doc_id in sorted(TEXTS.keys() - dropped)]
+
+
+def test_redaction_leaves_odd_rows_without_secrets_as_they_are(spark, odd_dir, odd_docs):
+    changed = corpus_pipeline.secret_scan(spark, odd_docs, odd_dir).exceptAll(odd_docs)
+    # Document 14 is a run of the letter a, which the pattern for hexadecimal strings takes.
+    assert records(changed, "doc_id") == [(14,), (16,), (17,), (18,)]
+
+
 def test_batches_are_recut_without_losing_rows_or_splitting_groups():
     keys = [1, 1, 1, 1, 1, 2, 3, 3, 4, 5, 5, 5]
     batches = pa.table({"key": keys, "text": ["x" * key for key in keys]}).to_batches(3)
