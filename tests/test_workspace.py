@@ -1,5 +1,8 @@
+from pathlib import Path
+
 import pytest
 
+from scrimmage.sources.files import temporary_subfolder
 from scrimmage.workspace import SHARED_FOLDER_SETTING, _temporary_folder, materialize, workspace
 from tests.support import records
 
@@ -20,3 +23,11 @@ def test_checkpoints_go_to_one_folder_inside_the_shared_one(spark, tmp_path, mon
 def test_a_cluster_never_gets_a_temporary_folder(master):
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
         _temporary_folder(master)
+
+
+def test_a_temporary_subfolder_goes_even_after_a_failure_and_takes_nothing_with_it(spark, tmp_path):
+    (tmp_path / "kept").touch()
+    with pytest.raises(OSError, match="simulated"), temporary_subfolder(spark, str(tmp_path)) as folder:
+        Path(folder, "half written").touch()
+        raise OSError("simulated failure")
+    assert [path.name for path in tmp_path.iterdir()] == ["kept"]
