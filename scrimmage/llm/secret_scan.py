@@ -1,7 +1,6 @@
 """Finding and redacting credentials with fixed patterns and a model of randomness, in built-in functions only."""
 
 import operator
-import re
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 
 from scrimmage.llm.documents import texts, whole_text
 from scrimmage.llm.expressions import combined_before, let, matches, named_struct
-from scrimmage.llm.randomness import ALPHABET, RandomnessModel, fit_randomness, labelled_samples
+from scrimmage.llm.randomness import RandomnessModel, fit_randomness, labelled_samples
 
 # Spans that start at the same place are listed in this order. All kinds but the last come from a pattern alone.
 KINDS = ("assign", "access", "hex", "random")
@@ -18,7 +17,8 @@ ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*+[:=]\x20*
 MIN_ASSIGNED_LENGTH = 12
 ACCESS_KEY = "AKIA[A-Z0-9]{14,}"
 HEX_RUN = "[0-9a-f]{16,}"
-CANDIDATE = f"[{re.escape(ALPHABET)}]{{16,}}"
+# An equals sign counts only as padding, so that the name before a value is no part of it.
+CANDIDATE = "[A-Za-z0-9+/_-]{16,}={0,2}"
 
 DEFAULT_MIN_BITS = 0.75
 PLACEHOLDER = "[REDACTED]"
