@@ -14,10 +14,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scrimmage.llm.documents import texts
+from scrimmage.llm.documents import texts, with_valid_text
 from scrimmage.llm.expressions import count_where
 from scrimmage.llm.tasks import Batches, binary_array, bounded, flat_bytes, map_batches, offsets_of
-from scrimmage.llm.tokenization import BATCH_BYTES, PieceCache, VocabularyFile, id_lists, with_valid_text
+from scrimmage.llm.tokenization import BATCH_BYTES, PieceCache, VocabularyFile, id_lists
 
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 

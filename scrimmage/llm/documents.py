@@ -19,6 +19,11 @@ def texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
 
 
+def with_valid_text(rows: DataFrame) -> DataFrame:
+    """For steps that need real characters: bytes that are not UTF-8 become the replacement character."""
+    return rows.withColumn("text", F.make_valid_utf8("text"))
+
+
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """Like ``texts``, with ``doc_id`` as a key."""
     return one_row_per_id(texts(docs))

@@ -1,31 +1,62 @@
-"""Removing repeated passages, found as repeated runs of sentences."""
+"""Removing repeated passages, found as repeated runs of sentences.
 
-from pyspark.sql import Column, DataFrame
+Tasks hash the spans of their texts, Spark joins equal spans over the whole corpus, and a last pass cuts the sentences
+of every span but the first of its kind.
+"""
+
+import math
+import re
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
 
-from scrimmage.llm.documents import keyed_texts
-from scrimmage.llm.expressions import WHITE_SPACE, indexes, let, matches, named_struct
-from scrimmage.llm.staging import scratch_tables, store
+from scrimmage.llm.documents import keyed_texts, with_valid_text
+from scrimmage.llm.expressions import WHITE_SPACE
+from scrimmage.llm.staging import Stage, scratch_tables, store
+from scrimmage.llm.tasks import Batches, bounded, map_batches
 from scrimmage.operators.joins import lookup_join
 
 # A sentence ends with its line, or at a stop that white space follows, and takes that white space with it.
 _CLOSERS = r"""["'”’»)\]]{0,3}+"""
-SENTENCE = rf"(?s)(?=.)\s*+(?:[^.!?…。！？\n]++|[.!?…](?!{_CLOSERS}\s))*+(?:[.!?…]{_CLOSERS}|.)?\s*+"
+SENTENCE = re.compile(
+    rf"(?=.)\s*+(?:[^.!?…。！？\n]++|[.!?…](?!{_CLOSERS}\s))*+(?:[.!?…]{_CLOSERS}|.)?\s*+", re.ASCII | re.DOTALL
+)
 
 DEFAULT_SPAN_SENTENCES = 3
 DEFAULT_LONG_SPAN_CHARS = 150
+DEFAULT_OPEN_SPAN_WORDS = 26
+BATCH_BYTES = 1 << 20
+
+_SPAN_SCHEMA = "doc_id long, hash long, check long, first int, last int"
+_RESULT_SCHEMA = "doc_id long, n_sentences long, removed array<int>, text string"
+
+# A span's digest, and the first and last sentence that go if it is a repeat.
+Span = tuple[bytes, int, int]
 
 
 def remove_repeated_sentences(
-    docs: DataFrame, span_sentences: int = DEFAULT_SPAN_SENTENCES, long_span_chars: int | None = DEFAULT_LONG_SPAN_CHARS
+    docs: DataFrame,
+    span_sentences: int = DEFAULT_SPAN_SENTENCES,
+    long_span_chars: int | None = DEFAULT_LONG_SPAN_CHARS,
+    open_span_words: int | None = DEFAULT_OPEN_SPAN_WORDS,
 ) -> DataFrame:
     """Per document: ``doc_id``, ``n_sentences``, the numbers of the ``removed`` ones, and the ``text`` that is left.
 
-    Every run of ``span_sentences`` sentences is a span. So is, from each sentence on, the shortest
-    run of fewer that has ``long_span_chars`` characters, as a passage of two long sentences would
-    otherwise escape; None turns that off. Spans are equal if their sentences are, apart from white space
-    around them, and are compared by 128-bit hashes. The first of equal spans, by ``doc_id`` and then
-    place, stays. Every sentence of the others goes, with the white space after it.
+    Every run of ``span_sentences`` sentences is a span. Two more kinds, which None turns off, catch
+    passages with fewer whole sentences than that:
+
+    - From each sentence on, the shortest run that has ``long_span_chars`` characters or ``open_span_words`` words.
+    - The ``open_span_words`` words on either side of a sentence boundary, where they end inside a long
+      sentence. A passage of over 50 words that crosses a boundary thus always holds a span. The sentence
+      that is cut goes too, if what it shares with the span is at least a quarter of each.
+
+    Spans are equal if their sentences are, apart from white space around them, and are compared by 128-bit
+    hashes. The first of equal spans, by ``doc_id`` and then place, stays. Every sentence of the others goes,
+    with the white space after it. A repeat in the middle of a single sentence stays.
 
     A null or empty text has no sentences, and long texts are searched whole. Rows without an id are
     left out, and rows that share one are one document. Other columns are ignored, and an empty table
@@ -33,49 +64,89 @@ def remove_repeated_sentences(
     """
     if span_sentences < 1:
         raise ValueError("a span needs at least one sentence")
-    corpus, sentences = keyed_texts(docs), matches(F.col("text"), SENTENCE)
-    trimmed = F.transform(sentences, lambda sentence: F.btrim(sentence, F.lit(WHITE_SPACE)))
-    spans = corpus.select("doc_id", F.inline(let(trimmed, lambda own: _spans(own, span_sentences, long_span_chars))))
-    with scratch_tables(docs.sparkSession) as stage:
-        removals = store(_sentences_of_later_spans(stage(spans)))
-    removed = F.coalesce("removed", F.array().cast("array<int>"))
-
-    def outcome(own: Column) -> Column:
-        kept = F.transform(F.array_except(indexes(F.size(own)), removed), lambda number: own[number])
-        return F.array(named_struct(n_sentences=F.size(own).cast("long"), removed=removed, text=F.concat_ws("", kept)))
 
-    return corpus.join(removals, "doc_id", "left").select("doc_id", F.inline(let(sentences, outcome)))
+    def spans_of(text: str) -> Iterator[Span]:
+        sentences = [sentence.strip(WHITE_SPACE) for sentence in SENTENCE.findall(text)]
+        words, span_words = [sentence.split() for sentence in sentences], open_span_words or math.inf
+        yield from _whole_spans(sentences, words, span_sentences, long_span_chars or math.inf, span_words)
+        yield from _open_spans(sentences, words, span_sentences, span_words)
 
+    def hash_spans(batches: Batches) -> Batches:
+        for batch in bounded(batches, "text", BATCH_BYTES):
+            rows = zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True)
+            if spans := [(doc_id, *span) for doc_id, text in rows for span in spans_of(text)]:
+                yield _span_batch(*zip(*spans, strict=True))
 
-def _sentences_of_later_spans(spans: DataFrame) -> DataFrame:
-    """A span that a third of all documents share is one row per task in the aggregate, and the join can be split."""
-    key, place = ["hash", "check"], F.struct("doc_id", "first")
-    repeated = spans.groupBy(*key).agg(F.min(place).alias("original"), F.count("*").alias("uses")).where("uses > 1")
-    later = lookup_join(spans, repeated.drop("uses"), key).where(place != F.col("original"))
-    covered = F.array_distinct(F.flatten(F.collect_list(F.sequence("first", "last"))))
-    return later.groupBy("doc_id").agg(F.sort_array(covered).alias("removed"))
-
-
-def _spans(sentences: Column, span_sentences: int, long_span_chars: int | None) -> Column:
-    """The two hashes and the ``first`` and ``last`` sentence of every span."""
-
-    def span(first: Column, count: int) -> Column:
-        def hashed(run: Column) -> Column:
-            check = F.xxhash64(F.lit(1), run)
-            return named_struct(hash=F.xxhash64(run), check=check, first=first, last=first + count - 1)
-
-        return let(F.concat_ws("\n", F.slice(sentences, first + 1, count)), hashed)
-
-    def all_spans(lengths: Column) -> Column:
-        def is_long(first: Column, count: int) -> Column:
-            return sum((lengths[first + ahead] for ahead in range(count)), F.lit(0)) >= long_span_chars
+    corpus = with_valid_text(keyed_texts(docs))
+    with scratch_tables(docs.sparkSession) as stage:
+        removals = store(_sentences_of_later_spans(stage(map_batches(corpus, hash_spans, _SPAN_SCHEMA)), stage))
+    return map_batches(corpus.join(removals, "doc_id", "left"), _cut_sentences, _RESULT_SCHEMA)
 
-        def of_length(count: int) -> Column:
-            firsts = indexes(F.size(sentences) - count + 1)
-            if count < span_sentences:
-                firsts = F.filter(firsts, lambda first: is_long(first, count) & ~is_long(first, count - 1))
-            return F.transform(firsts, lambda first: span(first, count))
 
-        return F.concat(*map(of_length, range(1 if long_span_chars else span_sentences, span_sentences + 1)))
+def _sentences_of_later_spans(spans: DataFrame, stage: Stage) -> DataFrame:
+    """A span that a third of all documents share is one row per task in the aggregate, and the join can be split.
 
-    return let(F.transform(sentences, lambda sentence: F.length(sentence)), all_spans)
+    The repeated spans grow with the corpus, so they are merged with the others and never broadcast.
+    """
+    key, place = ["hash", "check"], F.struct("doc_id", "first", "last")
+    repeated = spans.groupBy(*key).agg(F.min(place).alias("original"), F.count("*").alias("uses")).where("uses > 1")
+    later = lookup_join(spans.where("first <= last"), stage(repeated.drop("uses")).hint("merge"), key)
+    covered = F.array_distinct(F.flatten(F.collect_list(F.sequence("first", "last"))))
+    return later.where(place != F.col("original")).groupBy("doc_id").agg(F.sort_array(covered).alias("removed"))
+
+
+def _whole_spans(
+    sentences: list[str], words: list[list[str]], span_sentences: int, long_chars: float, long_words: float
+) -> Iterator[Span]:
+    for first in range(len(sentences)):
+        run = sentences[first : first + span_sentences]
+        if len(run) == span_sentences:
+            yield _digest(run), first, first + span_sentences - 1
+        n_chars = n_words = 0
+        for last, sentence in enumerate(run[: span_sentences - 1], first):
+            n_chars, n_words = n_chars + len(sentence), n_words + len(words[last])
+            if n_chars >= long_chars or n_words >= long_words:
+                yield _digest(sentences[first : last + 1]), first, last
+                break
+
+
+def _open_spans(sentences: list[str], words: list[list[str]], span_sentences: int, span_words: float) -> Iterator[Span]:
+    """Spans of fewer than ``span_sentences`` whole sentences, filled up with the nearest words of a ``cut`` one."""
+    for cut, own in enumerate(words):
+        for side in (-1, 1):
+            missing, far = span_words, cut
+            for _ in range(span_sentences):
+                # A passage of twice a span is looked for at its longer loose end, which this sentence has to hold.
+                if 2 * len(own) >= span_words + missing - 1:
+                    near = cut if 4 * missing >= max(span_words, len(own)) else cut + side
+                    if side < 0:
+                        yield _digest([*sentences[far:cut], " ".join(own[:missing])], kind=1), far, near
+                    else:
+                        yield _digest([" ".join(own[-missing:]), *sentences[cut + 1 : far + 1]], kind=2), near, far
+                far += side
+                if not 0 <= far < len(words) or (missing := missing - len(words[far])) <= 0:
+                    break
+
+
+def _digest(sentences: Sequence[str], kind: int = 0) -> bytes:
+    return xxh3_128_digest("\n".join(sentences).encode(), kind)
+
+
+def _span_batch(
+    doc_ids: Sequence[int], digests: Sequence[bytes], firsts: Sequence[int], lasts: Sequence[int]
+) -> pa.RecordBatch:
+    hashes, checks = np.frombuffer(b"".join(digests), "<i8").reshape(-1, 2).T
+    places = {"first": pa.array(firsts, pa.int32()), "last": pa.array(lasts, pa.int32())}
+    return pa.record_batch({"doc_id": pa.array(doc_ids, pa.int64()), "hash": hashes, "check": checks, **places})
+
+
+def _cut_sentences(batches: Batches) -> Batches:
+    for batch in bounded(batches, "text", BATCH_BYTES):
+        removed, counts, texts = batch["removed"].fill_null([]), [], []
+        for text, numbers in zip(batch["text"].to_pylist(), removed.to_pylist(), strict=True):
+            sentences = SENTENCE.findall(text)
+            for number in numbers:
+                sentences[number] = ""
+            counts.append(len(sentences))
+            texts.append("".join(sentences))
+        yield pa.record_batch({"doc_id": batch["doc_id"], "n_sentences": counts, "removed": removed, "text": texts})

@@ -13,10 +13,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from scrimmage.llm.documents import texts
+from scrimmage.llm.documents import texts, with_valid_text
 from scrimmage.llm.pretokenize import piece_offsets
 from scrimmage.llm.tasks import Batches, binary_array, bounded, flat_bytes, map_batches, offsets_of, ranges
 
@@ -150,11 +149,6 @@ def tokenize(docs: DataFrame, end_id: int, tokenizer_path: str | None = None, wi
     return map_batches(with_valid_text(texts(docs)), encode_batches, schema)
 
 
-def with_valid_text(rows: DataFrame) -> DataFrame:
-    """Tokenizers need real characters, so bytes that are not UTF-8 become the replacement character."""
-    return rows.withColumn("text", F.make_valid_utf8("text"))
-
-
 def with_end_id(ids: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
