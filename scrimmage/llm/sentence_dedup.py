@@ -6,7 +6,8 @@ of every span but the first of its kind.
 
 import math
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sized
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from xxhash import xxh3_128_digest
 from scrimmage.llm.documents import keyed_texts, with_valid_text
 from scrimmage.llm.expressions import WHITE_SPACE
 from scrimmage.llm.staging import Stage, scratch_tables, store
-from scrimmage.llm.tasks import Batches, bounded, map_batches
+from scrimmage.llm.tasks import Batches, bounded, map_batches, offsets_of
 from scrimmage.operators.joins import lookup_join
 
 # A sentence ends with its line, or at a stop that white space follows, and takes that white space with it.
@@ -34,8 +35,10 @@ BATCH_BYTES = 1 << 20
 _SPAN_SCHEMA = "doc_id long, hash long, check long, first int, last int"
 _RESULT_SCHEMA = "doc_id long, n_sentences long, removed array<int>, text string"
 
-# A span's digest, and the first and last sentence that go if it is a repeat.
-Span = tuple[bytes, int, int]
+_MULTIPLIER = np.uint64(0x9E37_79B9_7F4A_7C15)
+
+# For each span two hashes, a sentence that it touches, and the first and last sentence that go if it is a repeat.
+Spans = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
 def remove_repeated_sentences(
@@ -64,18 +67,19 @@ def remove_repeated_sentences(
     """
     if span_sentences < 1:
         raise ValueError("a span needs at least one sentence")
-
-    def spans_of(text: str) -> Iterator[Span]:
-        sentences = [sentence.strip(WHITE_SPACE) for sentence in SENTENCE.findall(text)]
-        words, span_words = [sentence.split() for sentence in sentences], open_span_words or math.inf
-        yield from _whole_spans(sentences, words, span_sentences, long_span_chars or math.inf, span_words)
-        yield from _open_spans(sentences, words, span_sentences, span_words)
+    long_chars, span_words = long_span_chars or math.inf, open_span_words or math.inf
 
     def hash_spans(batches: Batches) -> Batches:
         for batch in bounded(batches, "text", BATCH_BYTES):
-            rows = zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True)
-            if spans := [(doc_id, *span) for doc_id, text in rows for span in spans_of(text)]:
-                yield _span_batch(*zip(*spans, strict=True))
+            sentences = _Sentences(batch["text"].to_pylist())
+            found = list(sentences.whole_spans(span_sentences, long_chars, span_words))
+            if open_span_words:
+                found += sentences.open_spans(span_sentences, open_span_words)
+            hashes, touched, first, last = map(np.concatenate, zip(*found, strict=True))
+            text = sentences.text[touched]
+            first, last = (np.stack([first, last]) - sentences.offsets[text]).astype(np.int32)
+            columns = {"hash": hashes[:, 0], "check": hashes[:, 1], "first": first, "last": last}
+            yield pa.record_batch({"doc_id": batch["doc_id"].take(text), **columns})
 
     corpus = with_valid_text(keyed_texts(docs))
     with scratch_tables(docs.sparkSession) as stage:
@@ -95,49 +99,79 @@ def _sentences_of_later_spans(spans: DataFrame, stage: Stage) -> DataFrame:
     return later.where(place != F.col("original")).groupBy("doc_id").agg(F.sort_array(covered).alias("removed"))
 
 
-def _whole_spans(
-    sentences: list[str], words: list[list[str]], span_sentences: int, long_chars: float, long_words: float
-) -> Iterator[Span]:
-    for first in range(len(sentences)):
-        run = sentences[first : first + span_sentences]
-        if len(run) == span_sentences:
-            yield _digest(run), first, first + span_sentences - 1
-        n_chars = n_words = 0
-        for last, sentence in enumerate(run[: span_sentences - 1], first):
-            n_chars, n_words = n_chars + len(sentence), n_words + len(words[last])
-            if n_chars >= long_chars or n_words >= long_words:
-                yield _digest(sentences[first : last + 1]), first, last
-                break
-
-
-def _open_spans(sentences: list[str], words: list[list[str]], span_sentences: int, span_words: float) -> Iterator[Span]:
-    """Spans of fewer than ``span_sentences`` whole sentences, filled up with the nearest words of a ``cut`` one."""
-    for cut, own in enumerate(words):
+class _Sentences:
+    """The trimmed sentences of a batch of texts, numbered across all of them. Each is hashed once."""
+
+    def __init__(self, texts: list[str]):
+        by_text = list(map(SENTENCE.findall, texts))
+        self.offsets = offsets_of(_lengths(by_text))
+        self.text = np.repeat(np.arange(len(texts)), np.diff(self.offsets))
+        trimmed = list(map(str.strip, chain.from_iterable(by_text), repeat(WHITE_SPACE)))
+        encoded = list(map(str.encode, trimmed))
+        self.chars, self.hashes, self.content = _lengths(trimmed), _hashes(encoded), b"\n".join(encoded)
+
+        data = np.frombuffer(self.content, np.uint8)
+        blank = (data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r")))
+        self.word_starts, self.word_ends = np.flatnonzero(np.diff(blank, prepend=True, append=True)).reshape(-1, 2).T
+        self.first_word = np.searchsorted(self.word_starts, offsets_of(_lengths(encoded) + 1))
+        self.words = np.diff(self.first_word)
+
+    def whole_spans(self, span_sentences: int, long_chars: float, long_words: float) -> Iterator[Spans]:
+        """Runs grow by a sentence at a time, and are spans when they first become long and when they are complete."""
+        chars, words = offsets_of(self.chars), self.first_word
+
+        def is_long(start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+            return (chars[stop] - chars[start] >= long_chars) | (words[stop] - words[start] >= long_words)
+
+        first, hashes = np.arange(len(self.text)), self.hashes
+        for count in range(1, span_sentences):
+            chosen = is_long(first, first + count) & ~is_long(first, first + count - 1)
+            yield hashes[chosen], first[chosen], first[chosen], first[chosen] + count - 1
+            grows = self._same_text(first, first + count)
+            first = first[grows]
+            hashes = _extended(hashes[grows], self.hashes[first + count])
+        yield hashes, first, first, first + span_sentences - 1
+
+    def open_spans(self, span_sentences: int, span_words: int) -> Iterator[Spans]:
+        """Spans of a few ``whole`` sentences on one ``side`` of a ``cut`` one, filled up with its nearest words."""
         for side in (-1, 1):
-            missing, far = span_words, cut
-            for _ in range(span_sentences):
-                # A passage of twice a span is looked for at its longer loose end, which this sentence has to hold.
-                if 2 * len(own) >= span_words + missing - 1:
-                    near = cut if 4 * missing >= max(span_words, len(own)) else cut + side
-                    if side < 0:
-                        yield _digest([*sentences[far:cut], " ".join(own[:missing])], kind=1), far, near
-                    else:
-                        yield _digest([" ".join(own[-missing:]), *sentences[cut + 1 : far + 1]], kind=2), near, far
-                far += side
-                if not 0 <= far < len(words) or (missing := missing - len(words[far])) <= 0:
-                    break
-
-
-def _digest(sentences: Sequence[str], kind: int = 0) -> bytes:
-    return xxh3_128_digest("\n".join(sentences).encode(), kind)
-
-
-def _span_batch(
-    doc_ids: Sequence[int], digests: Sequence[bytes], firsts: Sequence[int], lasts: Sequence[int]
-) -> pa.RecordBatch:
-    hashes, checks = np.frombuffer(b"".join(digests), "<i8").reshape(-1, 2).T
-    places = {"first": pa.array(firsts, pa.int32()), "last": pa.array(lasts, pa.int32())}
-    return pa.record_batch({"doc_id": pa.array(doc_ids, pa.int64()), "hash": hashes, "check": checks, **places})
+            cut, missing = np.arange(len(self.text)), np.full(len(self.text), span_words)
+            for whole in range(span_sentences):
+                # A passage of twice a span is looked for at its longer loose end, which the cut sentence has to hold.
+                chosen = (missing > 0) & (2 * self.words[cut] >= span_words + missing - 1)
+                yield self._filled_up(cut[chosen], missing[chosen], side, whole, span_words)
+                neighbour = cut + side * (whole + 1)
+                grows = self._same_text(cut, neighbour)
+                cut, missing = cut[grows], missing[grows] - self.words[neighbour[grows]]
+
+    def _filled_up(self, cut: np.ndarray, missing: np.ndarray, side: int, whole: int, span_words: int) -> Spans:
+        word = self.first_word[cut] if side < 0 else self.first_word[cut + 1] - missing
+        limits = zip(self.word_starts[word].tolist(), self.word_ends[word + missing - 1].tolist(), strict=True)
+        hashes = _hashes([self.content[start:end] for start, end in limits], seed=2 + side)
+        for step in range(1, whole + 1):
+            hashes = _extended(hashes, self.hashes[cut + side * step])
+        covered = 4 * missing >= np.maximum(span_words, self.words[cut])
+        near, far = np.where(covered, cut, cut + side), cut + side * whole
+        return (hashes, cut, far, near) if side < 0 else (hashes, cut, near, far)
+
+    def _same_text(self, numbers: np.ndarray, others: np.ndarray) -> np.ndarray:
+        text = self.text[numbers]
+        return (self.offsets[text] <= others) & (others < self.offsets[text + 1])
+
+
+def _lengths(values: Iterable[Sized]) -> np.ndarray:
+    return np.fromiter(map(len, values), np.int64)
+
+
+def _hashes(strings: Iterable[bytes], seed: int = 0) -> np.ndarray:
+    digests = map(xxh3_128_digest, strings, repeat(seed))
+    return np.frombuffer(b"".join(digests), "<i8").reshape(-1, 2)
+
+
+def _extended(runs: np.ndarray, sentences: np.ndarray) -> np.ndarray:
+    """The hashes of runs with one more sentence each."""
+    unsigned = runs.view(np.uint64)
+    return ((unsigned ^ unsigned >> 29) * _MULTIPLIER).view(np.int64) + sentences
 
 
 def _cut_sentences(batches: Batches) -> Batches:
