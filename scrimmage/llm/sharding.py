@@ -1,11 +1,13 @@
 """Sharding through fixed virtual slots.
 
 A document's id hashes to one of some thousands of slots, and that never changes. A small, versioned map sends each
-slot to a shard. Rebalancing, or a new number of shards, edits the map, and only the slots it edits change shard.
+slot to a shard. Rebalancing, or a new number of shards, edits the map, and copies only the slots that it edits.
 """
 
 import re
-from dataclasses import asdict, dataclass
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,22 +22,35 @@ DEFAULT_SLOTS = 8192
 DEFAULT_TOLERANCE = 0.02
 ID_BYTES = 8
 
-_SHARD_SCHEMA = "doc_id long, text string, size long, virtual_slot int, position long, shard int"
+_SHARD_SCHEMA = "doc_id long, text string, size long, virtual_slot int, row_in_slot int, shard int"
 
 
 @dataclass(frozen=True)
 class SlotMap:
-    """One version of the map: each slot's shard, the bytes that it was balanced on, and the slots it moved."""
+    """One version of the map. Per slot: its shard, rows, bytes and home, the version whose files hold it."""
 
     version: int
     shard_count: int
     shards: list[int]
+    slot_rows: list[int]
     slot_bytes: list[int]
+    homes: list[int]
     moved_slots: list[int]
 
+    def rows_ahead(self) -> list[int]:
+        """For each slot, the rows before it in its shard, which lists its slots in order."""
+        filled, ahead = [0] * self.shard_count, []
+        for shard, rows in zip(self.shards, self.slot_rows, strict=True):
+            ahead.append(filled[shard])
+            filled[shard] += rows
+        return ahead
+
 
 class ShardedCorpus:
-    """A folder with every version of the slot map, and the shards that were written under each.
+    """A folder with every version of the slot map, and the files that were written under each.
+
+    No file is ever changed, so old versions stay readable. A slot that has moved thus also remains in
+    the files of its former shard, and ``read`` skips it there.
 
     A null text is stored as an empty one, and a document weighs its UTF-8 bytes plus those of its id.
     A long text stays whole, in one shard. Rows without an id are left out, and rows that share one are
@@ -53,11 +68,7 @@ class ShardedCorpus:
 
         A stored map is edited only until its shards are within ``tolerance`` of their mean size of each other.
         """
-        if not 1 <= shard_count <= self.slots:
-            raise ValueError(f"shard_count must be between 1 and the {self.slots} slots")
-        previous = self.slot_map()
-        if previous and len(previous.shards) != self.slots:
-            raise ValueError(f"{self.folder} was sharded with {len(previous.shards)} slots, not {self.slots}")
+        previous = self._map_to_edit(shard_count)
         records = keyed_texts(docs).select(
             "*",
             (F.octet_length("text").cast("long") + ID_BYTES).alias("size"),
@@ -67,14 +78,26 @@ class ShardedCorpus:
         for slot, rows, size in records.groupBy("virtual_slot").agg(F.count("*"), F.sum("size")).collect():
             slot_rows[slot], slot_bytes[slot] = rows, size
 
-        before = np.array(previous.shards) if previous else np.full(self.slots, -1)
-        shards = balance_slots(slot_bytes, before, shard_count, tolerance)
-        moved = np.flatnonzero((shards != before) & (before >= 0))
-        version = max(self._versions(), default=0) + 1
-        slot_map = SlotMap(version, shard_count, shards.tolist(), slot_bytes.tolist(), moved.tolist())
-        self._place(records, shards, slot_rows).write.parquet(self._path(version, "data"), partitionBy="shard")
-        write_json(self.spark, self._path(version, "slot_map.json"), asdict(slot_map))
-        return slot_map
+        slot_map = self._edited(previous, slot_rows, slot_bytes, shard_count, tolerance)
+        # Rows are numbered slot by slot, so no task needs a whole shard.
+        in_slot = Window.partitionBy("shard", "virtual_slot").orderBy("doc_id")
+        placed = self._with_shard(records, slot_map).repartitionByRange("shard", "virtual_slot")
+        return self._publish(slot_map, placed.withColumn("row_in_slot", F.row_number().over(in_slot) - 1))
+
+    def rebalance(self, shard_count: int, tolerance: float = DEFAULT_TOLERANCE) -> SlotMap:
+        """Publish the stored documents again in ``shard_count`` shards, copying only the slots that change shard.
+
+        The map already has the size of every slot, so nothing is counted, and no text is shuffled.
+        """
+        previous = self._map_to_edit(shard_count)
+        if previous is None:
+            raise FileNotFoundError(f"{self.folder} has no shards to rebalance")
+        sizes = np.array([previous.slot_rows, previous.slot_bytes])
+        edited = self._edited(previous, *sizes, shard_count, tolerance)
+        homes = np.where(np.equal(edited.shards, previous.shards), previous.homes, edited.homes)
+        moved = self._with_shard(self._stored(previous, edited.moved_slots).drop("shard", "ahead"), edited)
+        in_order = moved.sortWithinPartitions("shard", "virtual_slot", "row_in_slot")
+        return self._publish(replace(edited, homes=homes.tolist()), in_order)
 
     def slot_map(self, version: int | None = None) -> SlotMap | None:
         """That version of the map, by default the latest. A write that broke off has published none."""
@@ -88,23 +111,52 @@ class ShardedCorpus:
         slot_map = self.slot_map(version)
         if slot_map is None:
             raise FileNotFoundError(f"{self.folder} has no such version of the shards")
-        return self.spark.read.schema(_SHARD_SCHEMA).parquet(self._path(slot_map.version, "data"))
-
-    def _place(self, records: DataFrame, shards: np.ndarray, slot_rows: np.ndarray) -> DataFrame:
-        """A shard lists its slots in order. Rows are numbered slot by slot, so no task needs a whole shard."""
-        ahead = np.zeros(self.slots, np.int64)
-        for shard in np.unique(shards):
-            rows = slot_rows[shards == shard]
-            ahead[shards == shard] = np.cumsum(rows) - rows
-        places = pa.table({"virtual_slot": np.arange(self.slots), "shard": shards, "ahead": ahead})
-        by_slot = self.spark.createDataFrame(places, "virtual_slot int, shard int, ahead long")
-        in_slot = Window.partitionBy("shard", "virtual_slot").orderBy("doc_id")
-        return (
-            records.join(F.broadcast(by_slot), "virtual_slot")
-            .repartitionByRange("shard", "virtual_slot")
-            .withColumn("position", F.col("ahead") + F.row_number().over(in_slot) - 1)
-            .drop("ahead")
-        )
+        position = (F.col("ahead") + F.col("row_in_slot")).alias("position")
+        rows = self._stored(slot_map, range(len(slot_map.shards)))
+        return rows.select("doc_id", "text", "size", "virtual_slot", position, "shard")
+
+    def _map_to_edit(self, shard_count: int) -> SlotMap | None:
+        if not 1 <= shard_count <= self.slots:
+            raise ValueError(f"shard_count must be between 1 and the {self.slots} slots")
+        previous = self.slot_map()
+        if previous and len(previous.shards) != self.slots:
+            raise ValueError(f"{self.folder} was sharded with {len(previous.shards)} slots, not {self.slots}")
+        return previous
+
+    def _edited(
+        self, previous: SlotMap | None, rows: np.ndarray, sizes: np.ndarray, shard_count: int, tolerance: float
+    ) -> SlotMap:
+        """The next version of the map, balanced on these slots and as the home of them all."""
+        before = np.array(previous.shards) if previous else np.full(self.slots, -1)
+        shards = balance_slots(sizes, before, shard_count, tolerance)
+        moved = np.flatnonzero((shards != before) & (before >= 0))
+        version = max(self._versions(), default=0) + 1
+        homes = [version] * self.slots
+        return SlotMap(version, shard_count, shards.tolist(), rows.tolist(), sizes.tolist(), homes, moved.tolist())
+
+    def _publish(self, slot_map: SlotMap, rows: DataFrame) -> SlotMap:
+        rows.write.parquet(self._path(slot_map.version, "data"), partitionBy="shard")
+        write_json(self.spark, self._path(slot_map.version, "slot_map.json"), asdict(slot_map))
+        return slot_map
+
+    def _stored(self, slot_map: SlotMap, slots: Sequence[int]) -> DataFrame:
+        """The rows of some slots, each slot from its home, with the number of rows ``ahead`` of it."""
+
+        def files_of(home: int) -> DataFrame:
+            rows = self.spark.read.schema(_SHARD_SCHEMA).parquet(self._path(home, "data"))
+            return rows.withColumn("home", F.lit(home))
+
+        files = reduce(DataFrame.unionByName, map(files_of, sorted(set(slot_map.homes))))
+        return files.join(self._by_slot(slot_map, slots).drop("shard"), ["virtual_slot", "home"]).drop("home")
+
+    def _with_shard(self, rows: DataFrame, slot_map: SlotMap) -> DataFrame:
+        return rows.join(self._by_slot(slot_map, range(self.slots)).select("virtual_slot", "shard"), "virtual_slot")
+
+    def _by_slot(self, slot_map: SlotMap, slots: Sequence[int]) -> DataFrame:
+        """The map as a table to broadcast. The number of slots is fixed, whatever the size of the corpus."""
+        columns = [range(len(slot_map.shards)), slot_map.shards, slot_map.homes, slot_map.rows_ahead()]
+        chosen = pa.table(list(np.array(columns)[:, list(slots)]), names=["virtual_slot", "shard", "home", "ahead"])
+        return F.broadcast(self.spark.createDataFrame(chosen, "virtual_slot int, shard int, home int, ahead long"))
 
     def _versions(self) -> list[int]:
         found = (re.search(r"/version-(\d+)$", path) for path in matching(self.spark, self.folder, "version-*"))

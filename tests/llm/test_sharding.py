@@ -1,3 +1,4 @@
+import re
 import zlib
 from collections import defaultdict
 from pathlib import Path
@@ -5,10 +6,11 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+from scrimmage.llm import sharding
 from scrimmage.llm.queries import virtual_slot_shards
 from scrimmage.llm.sharding import ShardedCorpus, balance_slots
 from tests.llm.corpus import documents, whole_texts
-from tests.support import records
+from tests.support import physical_plan, records
 
 
 def assert_gapless(places: list[tuple[int, int]]) -> None:
@@ -48,6 +50,47 @@ def test_a_new_shard_edits_the_map_and_moves_only_its_slots(spark, output_dir):
         ShardedCorpus(spark, output_dir).write(docs, 5)
 
 
+def test_rebalancing_copies_only_moved_slots_and_ends_like_a_full_rewrite(spark, tmp_path):
+    docs = documents(spark, [(doc_id, "copy" * (doc_id % 7)) for doc_id in range(2000)])
+    edited, rewritten = (ShardedCorpus(spark, str(tmp_path / name), slots=256) for name in ("edited", "rewritten"))
+    assert edited.write(docs, 4) == rewritten.write(docs, 4)
+    # Slots leave their shard, partly come back to it, and then stay.
+    for shard_count, share in [(5, 0.2), (4, 0.2), (4, 0)]:
+        slot_map = edited.rebalance(shard_count)
+        rewritten.write(docs, shard_count)
+        assert records(edited.read()) == records(rewritten.read())
+        new_files = f"{edited.folder}/version-{slot_map.version:06d}/data"
+        copied = spark.read.schema("doc_id long").parquet(new_files).count()
+        assert copied == sum(slot_map.slot_rows[slot] for slot in slot_map.moved_slots)
+        assert copied / 2000 == pytest.approx(share, rel=0.25)
+    assert_gapless(records(edited.read(), "shard", "position"))
+    assert records(edited.read(1)) == records(rewritten.read(1))
+    plan = physical_plan(edited.read().where("shard = 2"), "formatted")
+    assert re.search(r"PartitionFilters: .*shard#\d+ = 2", plan) and "hashpartitioning" not in plan
+
+
+def test_a_rebalancing_that_breaks_off_changes_nothing_and_can_be_repeated(spark, odd_docs, output_dir, monkeypatch):
+    def fail(*_):
+        raise OSError("simulated failure")
+
+    corpus = ShardedCorpus(spark, output_dir, slots=64)
+    with pytest.raises(FileNotFoundError):
+        corpus.rebalance(3)
+    first = corpus.write(odd_docs, 3)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="simulated"):
+        patch.setattr(sharding, "write_json", fail)
+        corpus.rebalance(1)
+    assert corpus.slot_map() == first
+    corpus.rebalance(1)
+    assert records(corpus.read(), "doc_id", "text", "shard") == [(*row, 0) for row in sorted(whole_texts().items())]
+
+
+def test_an_empty_corpus_can_be_rebalanced(spark, odd_docs, output_dir):
+    corpus = ShardedCorpus(spark, output_dir, slots=64)
+    corpus.write(odd_docs.limit(0), 3)
+    assert set(corpus.rebalance(2).shards) == {0, 1} and corpus.read().isEmpty()
+
+
 def test_rebalancing_follows_growth_and_leaves_a_balanced_map_alone():
     sizes = np.random.default_rng(1).integers(50, 150, 4096)
     first = balance_slots(sizes, np.full(4096, -1), 24, 0.02)
