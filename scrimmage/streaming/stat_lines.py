@@ -88,7 +88,7 @@ def update_roster_scores(
     """Keep the score of every roster's best offense per week in ``live_roster_scores``.
 
     A batch sets again exactly the lineups that gain a candidate. The scores received are stored by week,
-    and a batch reads back only its own weeks.
+    and a batch reads back only its own weeks. Of ``Rosters.by_season`` it reads only its own seasons.
     """
     received = BatchLog(output.spark, output.path("_received/live_roster_scores"), partition_by="period")
     table = KeyedTable(output.spark, output.path("live_roster_scores"), [*ROSTER, "week"])
