@@ -27,7 +27,7 @@ _NO_SPANS = "array<struct<start: int, rank: int, end: int>>"
 
 
 def scan_secrets(
-    docs: DataFrame, model: RandomnessModel | None = None, min_bits: float = DEFAULT_MIN_BITS
+    docs: DataFrame, model: RandomnessModel | None = None, min_bits: float = DEFAULT_MIN_BITS, with_names: bool = False
 ) -> DataFrame:
     """Per row: ``doc_id`` and the ``secret_spans`` of its text as ``spans``.
 
@@ -37,7 +37,7 @@ def scan_secrets(
     repeated ones and those without an id too. Other columns are ignored, and an empty table gives no rows.
     """
     model = model or fit_randomness(labelled_samples(docs))
-    return texts(docs).select("doc_id", secret_spans(F.col("text"), model, min_bits).alias("spans"))
+    return texts(docs).select("doc_id", secret_spans(F.col("text"), model, min_bits, with_names).alias("spans"))
 
 
 def redact_secrets(
@@ -74,17 +74,24 @@ def redact_secrets(
     return rows.select(row.alias("row")).select("row.*")
 
 
-def secret_spans(text: Column, model: RandomnessModel, min_bits: float = DEFAULT_MIN_BITS) -> Column:
+def secret_spans(
+    text: Column, model: RandomnessModel, min_bits: float = DEFAULT_MIN_BITS, with_names: bool = False
+) -> Column:
     """An array of ``kind``, ``start`` and ``end``, in code points from 0 and with the end excluded, by start.
 
     - ``assign``: the value given to a name such as password or token, if it has 12 characters or more.
+      ``with_names`` makes the span the whole assignment, from the name on.
     - ``access``: a cloud access key id.
     - ``hex``: 16 or more lower-case hexadecimal digits.
     - ``random``: 16 or more key characters that ``model`` scores at ``min_bits`` or more, unless they lie
       inside one of the other spans.
     """
+
+    def long_enough(value: Column) -> Column:
+        return F.length(value) >= MIN_ASSIGNED_LENGTH
+
     found = F.concat(
-        _spans(text, "assign", ASSIGNMENT, lambda value: F.length(value) >= MIN_ASSIGNED_LENGTH, group=2),
+        _spans(text, "assign", ASSIGNMENT, long_enough, group=2, whole_match=with_names),
         _spans(text, "access", ACCESS_KEY),
         _spans(text, "hex", HEX_RUN),
         _spans(text, "random", CANDIDATE, lambda token: model.score(token) >= min_bits),
@@ -102,9 +109,14 @@ def secret_spans(text: Column, model: RandomnessModel, min_bits: float = DEFAULT
 
 
 def _spans(
-    text: Column, kind: str, pattern: str, accepts: Callable[[Column], Column] = F.isnotnull, group: int = 0
+    text: Column,
+    kind: str,
+    pattern: str,
+    accepts: Callable[[Column], Column] = F.isnotnull,
+    group: int = 0,
+    whole_match: bool = False,
 ) -> Column:
-    """Where the accepted values of ``group``, which must close the pattern, lie in the text.
+    """Where the accepted values of ``group``, which must close the pattern, or their whole matches lie in the text.
 
     Spark reports no offsets of matches, so they are added up from the lengths of the matches and the gaps between.
     """
@@ -118,7 +130,11 @@ def _spans(
             place = named_struct(start=end - value["length"], rank=F.lit(KINDS.index(kind)), end=end)
             return F.when(value["accepted"], place)
 
-        located = F.array_compact(F.zip_with(values, ends, span))
+        def widened(value: Column, match: Column) -> Column:
+            return value.withField("length", F.length(match))
+
+        extents = F.zip_with(values, matches(text, pattern), widened) if whole_match else values
+        located = F.array_compact(F.zip_with(extents, ends, span))
         return F.when(F.array_contains(values["accepted"], True), located).otherwise(F.array().cast(_NO_SPANS))
 
     def judged(value: Column) -> Column:
