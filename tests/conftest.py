@@ -4,6 +4,7 @@ from pyspark.sql import SparkSession
 
 from scrimmage.operators.joins import BROADCAST_ROWS_SETTING
 from scrimmage.operators.ordering import GROUP_ROWS_SETTING
+from scrimmage.operators.partitions import TASK_ROWS_SETTING
 from tests.awkward_tables import awkward_tables, write_tables
 from tests.support import data_dir, local_session
 
@@ -29,6 +30,15 @@ def strained_spark(spark: SparkSession) -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session")
+def crowded_spark(spark: SparkSession) -> SparkSession:
+    """A session in which small tables count as many rows, in groups of ordinary size."""
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS_SETTING, "1000")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return data_dir("sf0.001")
