@@ -5,22 +5,67 @@ The fit is the minorize-maximize iteration (Hunter, 2004) with a gamma prior (Ca
 iteration is linear in the number of picks.
 """
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scrimmage.models.training import partition_count
 from scrimmage.operators.drafts import ROOM, first_picks_by_room
 from scrimmage.operators.joins import lookup_join
-from scrimmage.operators.ordering import Ordering
-from scrimmage.workspace import cached, materialize
+from scrimmage.operators.ordering import SLICE, Ordering
+from scrimmage.operators.partitions import spread, task_count
+from scrimmage.workspace import cached, materialize, ship_package
 
 _PLAYER = ("season", "player_id")
+_BLOCK = ("block", "season")
 _PICK_ORDER = Ordering(ROOM, ["pick"])
 
 
 def preference_weights(picks: DataFrame, iterations: int = 10) -> DataFrame:
     """Per season and player: ``times_drafted`` and the ``weight`` of being chosen next."""
-    firsts = _PICK_ORDER.split_if_large(first_picks_by_room(picks))
+    firsts = _PICK_ORDER.split_if_large(first_picks_by_room(spread(picks, ROOM)))
+    fit = _fit_on_slices if SLICE in firsts.columns else _fit_on_blocks
+    return fit(firsts, iterations)
+
+
+def _fit_on_blocks(firsts: DataFrame, iterations: int) -> DataFrame:
+    """The picks stay put in blocks of whole rooms, and an iteration shuffles only a row per block and player.
+
+    A block is a range of one season's drafts, which share most of their players.
+    """
+    ship_package(firsts.sparkSession)
+    tasks = task_count(firsts.sparkSession, firsts.count())
+    ranges = firsts.where("season IS NOT NULL").repartitionByRange(tasks, "season", "draft_id")
+    # The checkpoint pins the blocks, whose bounds come from a sample.
+    blocks = materialize(ranges.withColumn("block", F.spark_partition_id()))
+    everywhere = Window.partitionBy(*_PLAYER)
+    weight = (1 + F.sum("picks").over(everywhere)) / (1 + F.sum("exposure").over(everywhere))
+    with cached(blocks.repartition(tasks, *_BLOCK).sortWithinPartitions(*_BLOCK, "draft_id", "pick")) as choices:
+        counts = choices.groupBy(*_BLOCK, "player_id").agg(F.count("*").alias("picks"))
+        weights = materialize(counts.withColumn("weight", F.lit(1.0)))
+        schema = weights.withColumnRenamed("weight", "exposure").schema.toNullable()
+        for _ in range(iterations):
+            sent = weights.toDF(*weights.columns).repartition(tasks, *_BLOCK)
+            exposed = choices.groupBy(*_BLOCK).cogroup(sent.groupBy(*_BLOCK)).applyInArrow(_exposures, schema)
+            weights = materialize(exposed.withColumn("weight", weight).drop("exposure"))
+    return weights.groupBy(*_PLAYER).agg(F.sum("picks").alias("times_drafted"), F.max("weight").alias("weight"))
+
+
+def _exposures(choices: pa.Table, weights: pa.Table) -> pa.Table:
+    """A block's players, each with the ``exposure`` in its drafts in place of the ``weight``."""
+    choices = choices.sort_by([("draft_id", "ascending"), ("pick", "ascending")])
+    draft = pd.Series(pc.rank(choices["draft_id"], tiebreaker="dense").to_numpy())
+    player = pc.index_in(choices["player_id"], weights["player_id"]).to_numpy()
+    pool = pd.Series(weights["weight"].to_numpy()[player])[::-1].groupby(draft[::-1]).cumsum()[::-1]
+    exposure = np.bincount(player, (1 / pool).groupby(draft).cumsum(), weights.num_rows)
+    return weights.drop_columns("weight").append_column("exposure", pa.array(exposure))
+
+
+def _fit_on_slices(firsts: DataFrame, iterations: int) -> DataFrame:
+    """For rooms too large for one task: every pick is joined to its weight, and the sums run across slices."""
     with cached(firsts.repartition(partition_count(firsts), *_PICK_ORDER.partition_keys(firsts))) as choices:
         counts = choices.groupBy(*_PLAYER).agg(F.count("*").alias("times_drafted"))
         weights = materialize(counts.withColumn("weight", F.lit(1.0)))

@@ -6,13 +6,17 @@ from statistics import mean
 
 import pytest
 
+from scrimmage.models import pick_preferences
 from scrimmage.operators.draft_market import PICK_RANGE, approx_manager_counts
 from scrimmage.operators.features import NUMERIC_FEATURES
+from scrimmage.operators.joins import BROADCAST_ROWS_SETTING
+from scrimmage.operators.partitions import TASK_ROWS_SETTING
 from scrimmage.operators.profiling import QUARTILES
 from scrimmage.plans import drafts, features
 from scrimmage.plans.tables import Tables
 from scrimmage.sql import sql_for
-from tests.support import records, run_sql
+from scrimmage.workspace import materialize
+from tests.support import assert_same_table, physical_plan, records, run_sql
 
 
 def grouped(rows: list[dict], *keys: str) -> dict[tuple, list[dict]]:
@@ -74,6 +78,22 @@ def test_draft_preference_weights(session, awkward_dir):
     assert {row[:2]: row[3] for row in fitted} == pytest.approx(weights, rel=1e-10)
 
 
+def test_preference_iterations_join_no_picks_however_many_players_there_are(
+    spark, strained_spark, small_dir, monkeypatch
+):
+    def recorded(rows):
+        plans.append(physical_plan(rows))
+        return materialize(rows)
+
+    by_joins = drafts.draft_preference_weights(strained_spark, small_dir, iterations=2)
+    session, plans = spark.newSession(), []
+    session.conf.set(TASK_ROWS_SETTING, "300")
+    session.conf.set(BROADCAST_ROWS_SETTING, "0")
+    monkeypatch.setattr(pick_preferences, "materialize", recorded)
+    assert_same_table(drafts.draft_preference_weights(session, small_dir, iterations=2), by_joins)
+    assert plans and not any("Join" in plan for plan in plans)
+
+
 def test_feature_quartiles_are_within_one_percent_of_rank(spark, medium_dir):
     table = Tables(spark, medium_dir).features.toArrow().to_pandas()
     values = table.melt(["season", "position"], list(NUMERIC_FEATURES), "feature").dropna()
