@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from scrimmage.operators.lineups import Rosters, packed_seasons
 from scrimmage.operators.partitions import TASK_ROWS_SETTING, spread, task_count
 from scrimmage.plans.tables import Tables
 from scrimmage.sql import sql_for
@@ -11,6 +12,10 @@ from tests.support import assert_same_table, physical_plan, run_sql
 from tests.test_jobs_match_sql import JOBS, STATEMENT_OF
 
 
+def largest_task(rows) -> int:
+    return max(rows.rdd.glom().map(len).collect())
+
+
 def test_tasks_stop_growing_with_the_rows(spark):
     assert task_count(spark, 0) == task_count(spark, 250_000) == 1
     assert all(10**power / task_count(spark, 10**power) <= 1_000_000 for power in range(6, 12))
@@ -21,6 +26,12 @@ def test_a_hot_key_is_not_gathered_in_one_task(crowded_spark):
     assert "Exchange" not in physical_plan(spread(rows, ["key"]))
 
 
+def test_lineup_tasks_are_sized_by_their_unpacked_games(crowded_spark, small_dir):
+    tables = Tables(crowded_spark, small_dir)
+    candidates = Rosters(tables.valid_picks).candidates(packed_seasons(tables.scores))
+    assert largest_task(candidates) < 10 * int(crowded_spark.conf.get(TASK_ROWS_SETTING))
+
+
 def test_many_stat_lines_are_shuffled_once_on_their_way_to_the_features(crowded_spark, small_dir):
     plan = physical_plan(Tables(crowded_spark, small_dir).features)
     assert plan.count("REPARTITION_BY_NUM") == 1 and not re.search(r"hashpartitioning\(player_id.*week", plan)
