@@ -10,7 +10,7 @@ from scrimmage.operators.joins import cut_to_keys, having_keys_of, lookup_join
 from scrimmage.operators.lineups import Rosters
 from scrimmage.operators.ordering import GROUP_ROWS_SETTING
 from scrimmage.operators.quality import rejected
-from scrimmage.plans import backtests, features
+from scrimmage.plans import backtests, drafts, features
 from scrimmage.plans.tables import Tables
 from scrimmage.workspace import staged
 from tests.support import assert_same_table, physical_plan
@@ -110,3 +110,8 @@ def test_a_draft_with_a_third_of_the_picks_is_spread_without_adaptive_execution(
     tasks = pick_log(picks, Tables(session, small_dir).players).groupBy(F.spark_partition_id()).count()
     largest, total = tasks.agg(F.max("count"), F.sum("count")).first()
     assert total == 150_000 and largest < 0.11 * total
+
+
+def test_turns_are_not_gathered_by_the_best_rank_left(crowded_spark, small_dir):
+    plan = physical_plan(drafts.best_available(crowded_spark, small_dir))
+    assert not re.search("Exchange hashpartitioning.*best_rank", plan)
