@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from scrimmage.operators import corrections
 from scrimmage.operators.features import NUMERIC_FEATURES, with_features
 from scrimmage.operators.joins import having_keys_of
+from scrimmage.operators.ordering import group_sizes
+from scrimmage.operators.partitions import spread
 from scrimmage.operators.player_week import attach_players, score_lines
 from scrimmage.operators.quality import DataQualityError, require_none
 from scrimmage.plans.tables import Tables
@@ -105,7 +107,8 @@ def feature_refresh(spark: SparkSession, input_dir: str, output_dir: str | None
     feed = tables.raw("stat_corrections")
     affected = having_keys_of(feed, ["player_id"]) if has_all_lines else lambda rows: rows
     games = corrections.corrected_games(affected(tables.games), corrections.winning_corrections(feed))
-    rebuilt = with_features(attach_players(games.drop("correction_id"), players))
+    sizes = group_sizes(affected(tables.raw("raw_stats")), ["player_id"])
+    rebuilt = with_features(attach_players(spread(games.drop("correction_id"), ["player_id"], sizes), players))
     changes = store_changes(table, table.read(affected), rebuilt)
     write_json(spark, record, tables.games_digest)
     reported = ["fantasy_points", *NUMERIC_FEATURES]
