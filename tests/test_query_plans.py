@@ -115,3 +115,7 @@ def test_a_draft_with_a_third_of_the_picks_is_spread_without_adaptive_execution(
 def test_turns_are_not_gathered_by_the_best_rank_left(crowded_spark, small_dir):
     plan = physical_plan(drafts.best_available(crowded_spark, small_dir))
     assert not re.search("Exchange hashpartitioning.*best_rank", plan)
+
+
+def test_ordinary_drafts_are_audited_in_one_shuffle(crowded_spark, small_dir):
+    assert shuffle_keys(physical_plan(drafts.draft_order_audit(crowded_spark, small_dir))) == [["draft_id"]]
