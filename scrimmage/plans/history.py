@@ -13,6 +13,7 @@ from scrimmage.operators.backtest import weekly_backtest
 from scrimmage.operators.baseline import held_out_predictions, with_baseline
 from scrimmage.operators.features import NUMERIC_FEATURES
 from scrimmage.operators.lineups import Rosters
+from scrimmage.operators.partitions import spread
 from scrimmage.operators.splits import DEFAULT_SPLIT, SeasonSplit, modeled
 from scrimmage.operators.value_board import value_board
 from scrimmage.plans import corrections, uploads
@@ -96,6 +97,8 @@ def correction_restatement(
     corrections.stat_corrections_merge(spark, input_dir, output.folder)
     history = [output.path("corrected_player_week")]
     corrected = Tables(spark, input_dir, weights=league.scoring, split=split, history=history)
+    # Every reading of the corrected table merges its batches, and the three results would read it four times.
+    corrected.stored_history = spread(staged(corrected.stored_history), ["player_id"])
     corrected.players = published.players = materialize(published.players)
     results = {
         "projection": lambda tables: held_out_predictions(tables.examples, tables.position_means),
