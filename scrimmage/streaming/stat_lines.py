@@ -7,7 +7,7 @@ from scrimmage.functions.numeric import round_points
 from scrimmage.operators.corrections import corrected_totals, game_versions
 from scrimmage.operators.features import current_form
 from scrimmage.operators.joins import cut_to_keys, join_player_season
-from scrimmage.operators.lineups import Rosters, packed_seasons
+from scrimmage.operators.lineups import BEST_POINTS, Rosters, packed_seasons
 from scrimmage.operators.player_week import attach_players, score_lines, screen_games
 from scrimmage.operators.quality import accepted, rejected
 from scrimmage.operators.splits import modeled
@@ -99,13 +99,9 @@ def update_roster_scores(
         period = F.concat_ws("-", "season", "week").alias("period")
         new = received.write(batch_id, scores.select(*GAME, "position", "fantasy_points", period))
         of_these_weeks = received.read({period for (period,) in new.select("period").distinct().collect()})
-        candidates = rosters.holding(new).candidates(packed_seasons(of_these_weeks.drop("period")))
-        placed = rosters.with_slots(candidates, F.col("fantasy_points"), league.roster_slots)
-        lineups = placed.groupBy(*rosters.lineup_keys).agg(
-            F.count("slot").alias("starters"),
-            round_points(F.sum(F.when(F.isnotnull("slot"), F.col("fantasy_points")))).alias("offense_points"),
-            F.max("batch").alias("batch"),
-        )
+        seasons = packed_seasons(of_these_weeks.selectExpr(*GAME, "position", "fantasy_points AS points", "batch"))
+        sums = rosters.holding(new).lineup_sums(seasons, league.roster_slots, {"points": BEST_POINTS}, ["batch"])
+        lineups = sums.withColumn("offense_points", round_points("points")).drop("points")
         table.upsert(lineups.where(F.col("batch") == batch_id).drop("batch"), batch_id=batch_id)
 
     lines = score_lines(read_inbox(output.spark, stats_inbox, "raw_stats"), league.scoring)

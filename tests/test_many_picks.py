@@ -1,8 +1,11 @@
 """Backtests and draft models on the paths meant for many picks: the same results from fewer, bounded shuffles."""
 
+from scrimmage.operators.lineups import BEST_POINTS, packed_seasons
 from scrimmage.plans import history
+from scrimmage.rules import DEFAULT_LEAGUE
 from scrimmage.sql import sql_for
-from tests.support import physical_plan, run_sql
+from tests.support import assert_same_table, physical_plan, run_sql
+from tests.test_lineup_blocks import tied_scores, uneven_rosters
 
 
 def test_restated_results_do_not_merge_the_corrected_table_again(crowded_spark, small_dir, monkeypatch):
@@ -20,3 +23,17 @@ def test_restated_results_do_not_merge_the_corrected_table_again(crowded_spark,
     published = run_sql(small_dir, sql_for("backtest_totals")).to_pandas()
     compared = moved.assign(roster_id=moved.subject_id.astype(int)).merge(published)
     assert len(compared) == len(moved) > 0 and (compared.old_value - compared.running_points).abs().max() < 1e-9
+
+
+def test_rosters_that_gain_a_score_are_set_again_in_their_blocks(spark, crowded_spark):
+    def lineups(session):
+        scores = tied_scores(session).selectExpr("*", "bigint(projected) AS batch")
+        holders = uneven_rosters(session, 250).by_season().holding(scores.where("batch = 15"))
+        slots = DEFAULT_LEAGUE.roster_slots
+        return holders.lineup_sums(packed_seasons(scores), slots, {"points": BEST_POINTS}, ["batch"])
+
+    in_blocks = lineups(crowded_spark)
+    assert "Window" not in physical_plan(in_blocks)
+    by_window = lineups(spark).toArrow()
+    assert by_window.num_rows
+    assert_same_table(in_blocks, by_window)
