@@ -19,6 +19,7 @@ from scrimmage.operators.drafts import ROOM
 from scrimmage.operators.joins import lookup_join
 from scrimmage.rules import DEFAULT_LEAGUE, FLEX_POSITIONS, LINEUP_POSITIONS, League
 from scrimmage.schemas import ROSTER
+from scrimmage.workspace import materialize
 
 STATE = ("roster_pick_no", *HELD.values())
 
@@ -100,8 +101,10 @@ def evaluate_policy(policy: DataFrame, decisions: DataFrame) -> DataFrame:
     ``standard_error`` is that of the delta method, with rosters taken as independent.
     """
     log_ratio = F.log(F.try_divide("policy_share", "recorded_share"))
+    # Counted, the policy is known to be small, and the decisions are not shuffled to meet it.
+    shares = materialize(policy.select(*STATE, "position", "policy_share", "recorded_share"))
     rosters = (
-        lookup_join(decisions, policy, [*STATE, "position"], "left")
+        lookup_join(decisions, shares, [*STATE, "position"], "left", shares.count())
         .groupBy("draft_id", *ROSTER)
         .agg(F.first("reward").alias("reward"), F.exp(F.coalesce(F.sum(log_ratio), F.lit(0.0))).alias("ratio"))
     )

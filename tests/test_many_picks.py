@@ -1,11 +1,14 @@
 """Backtests and draft models on the paths meant for many picks: the same results from fewer, bounded shuffles."""
 
+from scrimmage.models.draft_policy import STATE, evaluate_policy, fit_policy
 from scrimmage.operators.lineups import BEST_POINTS, packed_seasons
 from scrimmage.plans import history
 from scrimmage.rules import DEFAULT_LEAGUE
 from scrimmage.sql import sql_for
+from scrimmage.workspace import materialize
 from tests.support import assert_same_table, physical_plan, run_sql
 from tests.test_lineup_blocks import tied_scores, uneven_rosters
+from tests.test_query_plans import shuffle_keys
 
 
 def test_restated_results_do_not_merge_the_corrected_table_again(crowded_spark, small_dir, monkeypatch):
@@ -37,3 +40,11 @@ def test_rosters_that_gain_a_score_are_set_again_in_their_blocks(spark, crowded_
     by_window = lineups(spark).toArrow()
     assert by_window.num_rows
     assert_same_table(in_blocks, by_window)
+
+
+def test_decisions_are_not_shuffled_to_meet_the_policy(crowded_spark):
+    state = [f"id % 3 AS {column}" for column in STATE]
+    picks = ["id div 20 AS draft_id", "id % 4 AS roster_id", "2024L AS season", "'QB' AS position", "1d AS reward"]
+    decisions = materialize(crowded_spark.range(100).selectExpr(*state, *picks))
+    plan = physical_plan(evaluate_policy(fit_policy(decisions), decisions))
+    assert not any("position" in keys for keys in shuffle_keys(plan))
