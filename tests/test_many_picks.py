@@ -1,7 +1,9 @@
 """Backtests and draft models on the paths meant for many picks: the same results from fewer, bounded shuffles."""
 
 from scrimmage.models.draft_policy import STATE, evaluate_policy, fit_policy
+from scrimmage.operators.backtest import head_to_head
 from scrimmage.operators.lineups import BEST_POINTS, packed_seasons
+from scrimmage.operators.ordering import Ordering
 from scrimmage.plans import history
 from scrimmage.rules import DEFAULT_LEAGUE
 from scrimmage.sql import sql_for
@@ -48,3 +50,19 @@ def test_decisions_are_not_shuffled_to_meet_the_policy(crowded_spark):
     decisions = materialize(crowded_spark.range(100).selectExpr(*state, *picks))
     plan = physical_plan(evaluate_policy(fit_policy(decisions), decisions))
     assert not any("position" in keys for keys in shuffle_keys(plan))
+
+
+def test_the_records_of_many_drafts_take_one_shuffle(spark, crowded_spark, monkeypatch):
+    def records_in(session):
+        roster = ["id div 168 AS draft_id", "id div 14 AS roster_id", "2020 + id div 168 % 2 AS season"]
+        weeks = session.range(3000).selectExpr(*roster, "id % 14 AS week", "pmod(xxhash64(id), 9) * 1d AS week_points")
+        return head_to_head(weeks, weeks)
+
+    def recorded_split(ordering, rows):
+        plans.append(physical_plan(rows))
+        return split(ordering, rows)
+
+    expected, split, plans = records_in(spark), Ordering.split_if_large, []
+    monkeypatch.setattr(Ordering, "split_if_large", recorded_split)
+    assert_same_table(records_in(crowded_spark), expected)
+    assert shuffle_keys(plans[-1]) == [["draft_id", "season"]]
