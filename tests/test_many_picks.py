@@ -2,9 +2,11 @@
 
 from scrimmage.models.draft_policy import STATE, evaluate_policy, fit_policy
 from scrimmage.operators.backtest import head_to_head
+from scrimmage.operators.leagues import actual_scores
 from scrimmage.operators.lineups import BEST_POINTS, packed_seasons
 from scrimmage.operators.ordering import Ordering
 from scrimmage.plans import history
+from scrimmage.plans.tables import Tables
 from scrimmage.rules import DEFAULT_LEAGUE
 from scrimmage.sql import sql_for
 from scrimmage.workspace import materialize
@@ -66,3 +68,10 @@ def test_the_records_of_many_drafts_take_one_shuffle(spark, crowded_spark, monke
     monkeypatch.setattr(Ordering, "split_if_large", recorded_split)
     assert_same_table(records_in(crowded_spark), expected)
     assert shuffle_keys(plans[-1]) == [["draft_id", "season"]]
+
+
+def test_many_real_scores_are_sorted_only_in_bounded_tasks(spark, crowded_spark, medium_dir):
+    many, few = (actual_scores(Tables(session, medium_dir).raw("matchups")) for session in (crowded_spark, spark))
+    _, dealt, before_the_shuffle = physical_plan(many).partition("REPARTITION_BY_NUM")
+    assert dealt and "Sort" not in before_the_shuffle
+    assert_same_table(many, few)
