@@ -6,9 +6,9 @@ serves all of its rosters at once. A room holds each player once, so the season'
 
 import heapq
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from itertools import accumulate, pairwise
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -16,10 +16,15 @@ from pyspark.sql import functions as F
 
 from scrimmage.operators.drafts import ROOM
 from scrimmage.operators.joins import lookup_join
+from scrimmage.operators.ordering import group_sizes
+from scrimmage.operators.partitions import spread
 from scrimmage.rules import FLEX_POSITIONS, MODELED_POSITIONS, League
 from scrimmage.schemas import PICK, PLAYER_SEASON, ROSTER
 from scrimmage.workspace import ship_package
 
+# A call into Python costs about as much as replaying a room, so it gets whole rooms of about this many picks in all.
+BATCH_PICKS = 5_000
+
 _TURN = (*PICK, *ROSTER, "player_id")
 
 
@@ -35,15 +40,25 @@ def assistant_picks(turns: DataFrame, board: DataFrame, league: League) -> DataF
     is_modeled = F.col("position").isin(*MODELED_POSITIONS).eqNullSafe(True)
     unchanged = turns.where(~is_modeled).select(*_TURN, F.col("player_id").alias("assistant_player_id"))
 
-    def replay_room(room: pa.Table) -> pa.Table:
-        room = room.sort_by([("board_rank", "ascending"), ("pick", "ascending")])
-        order = pc.sort_indices(room["pick"])
-        chosen = replay(order.to_pylist(), room["roster_id"].to_pylist(), room["position"].to_pylist(), slots)
-        players = room["player_id"].take(np.fromiter(chosen, np.int64))
-        return room.select(_TURN).take(order).append_column("assistant_player_id", players)
-
+    def replay_rooms(rooms: pa.Table) -> pa.Table:
+        rooms = rooms.sort_by(_ascending(*ROOM, "board_rank", "pick"))
+        order = pc.sort_indices(rooms, _ascending(*ROOM, "pick")).to_numpy()
+        counts = rooms.group_by(ROOM, use_threads=False).aggregate([([], "count_all")]).sort_by(_ascending(*ROOM))
+        rosters, positions, chosen = rooms["roster_id"].to_pylist(), rooms["position"].to_pylist(), []
+        for start, end in pairwise(accumulate(counts["count_all"].to_pylist(), initial=0)):
+            picked = (order[start:end] - start).tolist()
+            chosen += [start + player for player in replay(picked, rosters[start:end], positions[start:end], slots)]
+        return rooms.select(_TURN).take(order).append_column("assistant_player_id", rooms["player_id"].take(chosen))
+
+    sizes = group_sizes(turns, ROOM)
     pool = lookup_join(turns.where(is_modeled), board.select(*PLAYER_SEASON, "board_rank"), PLAYER_SEASON, "left")
-    return pool.groupBy(*ROOM).applyInArrow(replay_room, unchanged.schema).unionByName(unchanged)
+    batches = pool.withColumn("batch", F.pmod(F.xxhash64(*ROOM), sizes.rows // BATCH_PICKS + 1))
+    replayed = spread(batches, ["batch"], sizes).groupBy("batch").applyInArrow(replay_rooms, unchanged.schema)
+    return replayed.unionByName(unchanged)
+
+
+def _ascending(*columns: str) -> list[tuple[str, str]]:
+    return [(column, "ascending") for column in columns]
 
 
 def replay(
@@ -58,13 +73,7 @@ def replay(
         if player > seat.last_from_pool.get(position, -1):
             heapq.heappush(seat.passed_over[position], player)
 
-        options = [heap[0] for heap in seat.passed_over.values() if heap]
-        options += [pool.best(name, seat.last_from_pool.get(name)) for name in pool.positions]
-        needed = seat.open_positions(slots)
-        choice = min(
-            (option for option in options if option is not None),
-            key=lambda option: (positions[option] not in needed, option),
-        )
+        choice = min(seat.options(pool, seat.open_positions(slots)) or seat.options(pool, pool.positions))
         seat.take(choice, positions[choice])
         yield choice
 
@@ -105,6 +114,12 @@ class _Seat:
         needed = {name for name in MODELED_POSITIONS if self.held[name] < slots.get(name, 0)}
         return needed.union(FLEX_POSITIONS) if spare < slots.get("FLEX", 0) else needed
 
+    def options(self, pool: _Pool, positions: Collection[str]) -> list[int]:
+        """At each of these positions, the best player of the pool and the best of those passed over."""
+        best = [pool.best(name, self.last_from_pool.get(name)) for name in positions if name in pool.positions]
+        best += [heap[0] for name in positions if (heap := self.passed_over[name])]
+        return [player for player in best if player is not None]
+
     def take(self, player: int, position: str) -> None:
         self.held[position] += 1
         if self.passed_over[position][:1] == [player]:

@@ -1,6 +1,7 @@
 """Backtests and draft models on the paths meant for many picks: the same results from fewer, bounded shuffles."""
 
 from scrimmage.models.draft_policy import STATE, evaluate_policy, fit_policy
+from scrimmage.operators import draft_assistant
 from scrimmage.operators.backtest import head_to_head
 from scrimmage.operators.leagues import actual_scores
 from scrimmage.operators.lineups import BEST_POINTS, packed_seasons
@@ -75,3 +76,19 @@ def test_many_real_scores_are_sorted_only_in_bounded_tasks(spark, crowded_spark,
     _, dealt, before_the_shuffle = physical_plan(many).partition("REPARTITION_BY_NUM")
     assert dealt and "Sort" not in before_the_shuffle
     assert_same_table(many, few)
+
+
+def test_rooms_replayed_in_one_call_do_not_affect_each_other(spark, monkeypatch):
+    turns = spark.range(600).selectExpr(
+        "nullif(id div 60, 3) AS draft_id",
+        "id % 60 + 1 AS pick",
+        "id % 4 AS roster_id",
+        "2023 + id div 90 % 2 AS season",
+        "string(id * 7 % 61) AS player_id",
+        "array('QB', 'RB', 'WR', 'TE', 'K')[id * 7 % 61 % 5] AS position",
+    )
+    board = spark.range(50).selectExpr("string(id) AS player_id", "2024L AS season", "id * 3 % 50 AS board_rank")
+    together = draft_assistant.assistant_picks(turns, board, DEFAULT_LEAGUE)
+    assert shuffle_keys(physical_plan(together)) == [["batch"]]
+    monkeypatch.setattr(draft_assistant, "BATCH_PICKS", 1)
+    assert_same_table(together, draft_assistant.assistant_picks(turns, board, DEFAULT_LEAGUE))
