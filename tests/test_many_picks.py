@@ -6,7 +6,7 @@ from scrimmage.operators.backtest import head_to_head
 from scrimmage.operators.leagues import actual_scores
 from scrimmage.operators.lineups import BEST_POINTS, packed_seasons
 from scrimmage.operators.ordering import Ordering
-from scrimmage.plans import history
+from scrimmage.plans import backtests, history
 from scrimmage.plans.tables import Tables
 from scrimmage.rules import DEFAULT_LEAGUE
 from scrimmage.sql import sql_for
@@ -92,3 +92,9 @@ def test_rooms_replayed_in_one_call_do_not_affect_each_other(spark, monkeypatch)
     assert shuffle_keys(physical_plan(together)) == [["batch"]]
     monkeypatch.setattr(draft_assistant, "BATCH_PICKS", 1)
     assert_same_table(together, draft_assistant.assistant_picks(turns, board, DEFAULT_LEAGUE))
+
+
+def test_many_forecast_lineups_need_no_join_to_a_calendar(crowded_spark, small_dir):
+    lineups = backtests.projected_lineup_backtest(crowded_spark, small_dir)
+    assert not any("roster_id" in keys for keys in shuffle_keys(physical_plan(lineups)))
+    assert_same_table(lineups, run_sql(small_dir, sql_for("projected_lineup_backtest")))
