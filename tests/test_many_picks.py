@@ -2,8 +2,8 @@
 
 from scrimmage.models.draft_policy import STATE, evaluate_policy, fit_policy
 from scrimmage.operators import draft_assistant
-from scrimmage.operators.backtest import head_to_head
-from scrimmage.operators.leagues import actual_scores
+from scrimmage.operators.backtest import head_to_head, league_backtest
+from scrimmage.operators.leagues import actual_scores, playing_rules
 from scrimmage.operators.lineups import BEST_POINTS, packed_seasons
 from scrimmage.operators.ordering import Ordering
 from scrimmage.plans import backtests, history
@@ -98,3 +98,10 @@ def test_many_forecast_lineups_need_no_join_to_a_calendar(crowded_spark, small_d
     lineups = backtests.projected_lineup_backtest(crowded_spark, small_dir)
     assert not any("roster_id" in keys for keys in shuffle_keys(physical_plan(lineups)))
     assert_same_table(lineups, run_sql(small_dir, sql_for("projected_lineup_backtest")))
+
+
+def test_the_totals_of_many_leagues_leave_their_blocks_without_a_shuffle(crowded_spark, small_dir):
+    tables = Tables(crowded_spark, small_dir)
+    rules = materialize(playing_rules(tables.league_settings))
+    plan = physical_plan(league_backtest(tables.valid_picks, tables.lineup_scores, rules))
+    assert "Exchange" not in plan.partition("FlatMapCoGroupsInArrow")[0]
