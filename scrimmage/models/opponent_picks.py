@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from scrimmage.functions.slots import HELD
 from scrimmage.models.training import laid_out
 from scrimmage.operators.drafts import held_before_pick, valid_picks, with_draft_round, with_holdings, with_position
+from scrimmage.operators.joins import lookup_join
+from scrimmage.operators.ordering import group_sizes
+from scrimmage.operators.partitions import spread
 from scrimmage.rules import LINEUP_POSITIONS
 from scrimmage.schemas import PICK, ROSTER
 from scrimmage.workspace import materialize
@@ -22,8 +25,12 @@ SURPRISE_SHARE = 0.005
 
 def pick_decisions(picks: DataFrame, players: DataFrame) -> DataFrame:
     """Each valid pick at a lineup position, with what the roster held when it chose that ``position``."""
-    positioned = with_position(valid_picks(picks), players).select(*PICK, *ROSTER, "position")
-    decisions = with_holdings(with_draft_round(positioned, picks)).withColumns(held_before_pick())
+    sizes = group_sizes(picks, ["draft_id"])
+    positioned = with_position(valid_picks(picks, sizes), players).select(*PICK, *ROSTER, "position")
+    # Drafts of ordinary size stay in one task from here on, so the join and the window share a shuffle.
+    join = lookup_join if sizes.oversized else DataFrame.join
+    turns = with_draft_round(spread(positioned, ["draft_id"], sizes), picks, join)
+    decisions = with_holdings(turns, sizes).withColumns(held_before_pick())
     return decisions.where(F.col("position").isin(*LINEUP_POSITIONS))
 
 

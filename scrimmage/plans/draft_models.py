@@ -14,9 +14,10 @@ from scrimmage.operators.lineups import Rosters
 from scrimmage.operators.splits import DEFAULT_SPLIT, SeasonSplit
 from scrimmage.plans.tables import Tables
 from scrimmage.rules import DEFAULT_LEAGUE, LINEUP_POSITIONS, League
+from scrimmage.schemas import ROSTER
 from scrimmage.sources.files import write_json
 from scrimmage.sources.output import Output
-from scrimmage.workspace import materialize
+from scrimmage.workspace import materialize, staged
 
 
 def opponent_pick_model(
@@ -82,4 +83,5 @@ def _rewarded_decisions(
     tables = Tables(spark, input_dir, seasons=seasons, weights=league.scoring)
     totals = materialize(season_points(Rosters(tables.valid_picks), tables.scores, league))
     decisions = opponent_picks.pick_decisions(tables.picks, tables.players)
-    return materialize(draft_policy.rewarded_decisions(decisions, totals, league))
+    states = staged(decisions.select("draft_id", *ROSTER, *draft_policy.STATE, "position"))
+    return materialize(draft_policy.rewarded_decisions(states, totals, league))

@@ -1,6 +1,7 @@
 """Backtests and draft models on the paths meant for many picks: the same results from fewer, bounded shuffles."""
 
 from scrimmage.models.draft_policy import STATE, evaluate_policy, fit_policy
+from scrimmage.models.opponent_picks import pick_decisions
 from scrimmage.operators import draft_assistant
 from scrimmage.operators.backtest import head_to_head, league_backtest
 from scrimmage.operators.leagues import actual_scores, playing_rules
@@ -105,3 +106,11 @@ def test_the_totals_of_many_leagues_leave_their_blocks_without_a_shuffle(crowded
     rules = materialize(playing_rules(tables.league_settings))
     plan = physical_plan(league_backtest(tables.valid_picks, tables.lineup_scores, rules))
     assert "Exchange" not in plan.partition("FlatMapCoGroupsInArrow")[0]
+
+
+def test_rounds_and_holdings_of_many_picks_share_one_shuffle(spark, crowded_spark, small_dir):
+    sources = (Tables(session, small_dir) for session in (crowded_spark, spark))
+    many, few = (pick_decisions(tables.picks, tables.players) for tables in sources)
+    above_the_join = physical_plan(many).partition("Join")[0]
+    assert "Window" in above_the_join and "Exchange" not in above_the_join
+    assert_same_table(many, few)
