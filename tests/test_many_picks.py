@@ -5,7 +5,7 @@ from scrimmage.models.opponent_picks import pick_decisions
 from scrimmage.operators import draft_assistant
 from scrimmage.operators.backtest import head_to_head, league_backtest
 from scrimmage.operators.leagues import actual_scores, playing_rules
-from scrimmage.operators.lineups import BEST_POINTS, packed_seasons
+from scrimmage.operators.lineups import BEST_POINTS, Rosters, packed_seasons
 from scrimmage.operators.ordering import Ordering
 from scrimmage.plans import backtests, history
 from scrimmage.plans.tables import Tables
@@ -114,3 +114,10 @@ def test_rounds_and_holdings_of_many_picks_share_one_shuffle(spark, crowded_spar
     above_the_join = physical_plan(many).partition("Join")[0]
     assert "Window" in above_the_join and "Exchange" not in above_the_join
     assert_same_table(many, few)
+
+
+def test_many_stored_lineups_are_filled_without_a_row_per_candidate(crowded_spark, small_dir, output_dir, monkeypatch):
+    monkeypatch.delattr(Rosters, "candidates")
+    totals = backtests.backtest_totals(crowded_spark, small_dir, output_dir)
+    assert_same_table(totals, run_sql(small_dir, sql_for("backtest_totals")))
+    assert_same_table(crowded_spark.read.parquet(f"{output_dir}/lineups"), run_sql(small_dir, sql_for("best_lineup")))
