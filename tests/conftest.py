@@ -1,7 +1,10 @@
 import pytest
 from hypothesis import settings
+from pyspark import Accumulator
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
+from scrimmage.operators import features
 from scrimmage.operators.joins import BROADCAST_ROWS_SETTING
 from scrimmage.operators.ordering import GROUP_ROWS_SETTING
 from scrimmage.operators.partitions import TASK_ROWS_SETTING
@@ -62,3 +65,12 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture
 def output_dir(tmp_path) -> str:
     return str(tmp_path / "job output")
+
+
+@pytest.fixture
+def feature_rows(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Accumulator:
+    """Counts every row whose features are computed, as often as that happens."""
+    count, last_step = spark.sparkContext.accumulator(0), features.with_prior_season
+    counted = F.udf(lambda _: count.add(1) or True, "boolean").asNondeterministic()
+    monkeypatch.setattr(features, "with_prior_season", lambda *given: last_step(*given).where(counted("week")))
+    return count
