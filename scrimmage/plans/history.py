@@ -11,7 +11,7 @@ from scrimmage.models.boosting import Boosting
 from scrimmage.models.projection import DEFAULT_BOOSTING
 from scrimmage.operators.backtest import weekly_backtest
 from scrimmage.operators.baseline import held_out_predictions, with_baseline
-from scrimmage.operators.features import NUMERIC_FEATURES
+from scrimmage.operators.features import NUMERIC_FEATURES, with_features
 from scrimmage.operators.lineups import Rosters
 from scrimmage.operators.partitions import spread
 from scrimmage.operators.splits import DEFAULT_SPLIT, SeasonSplit, modeled
@@ -67,11 +67,12 @@ def project_history(
     """
     tables = Tables(spark, None, weights=weights, split=split, history=list(sources.values()))
     source = F.when(F.isnotnull("correction_id"), "correction").otherwise(F.lit(list(sources))[F.col("table_no")])
-    # The history is merged once, since the fit, the fallbacks and the projections all read it.
+    # The history and its features are computed once, since the fit, the fallbacks and the projections read them.
     games = tables.stored_history.select(*GAME, source.alias("source"), "position", "team", "fantasy_points")
     tables.player_week = staged(games)
+    tables.features = materialize(modeled(with_features(spread(tables.player_week, ["player_id"]))))
     model = SavedModel(tables, output_dir, settings=boosting).load_or_train()
-    projected = model.project(with_baseline(modeled(tables.features), tables.position_means))
+    projected = model.project(with_baseline(tables.features, tables.position_means))
     columns = [*GAME, "source", "position", "fantasy_points", *NUMERIC_FEATURES, "baseline", "projected"]
     return Output(spark, output_dir).write_seasons("history_projections", projected.select(*columns))
 

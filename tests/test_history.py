@@ -11,6 +11,7 @@ from scrimmage.models.boosting import Boosting
 from scrimmage.operators.features import NUMERIC_FEATURES, with_features
 from scrimmage.operators.quality import DataQualityError
 from scrimmage.plans import backtests, history, scoring
+from scrimmage.plans.tables import Tables
 from scrimmage.schemas import GAME
 from scrimmage.sql import sql_for
 from scrimmage.streaming import replay
@@ -95,6 +96,13 @@ def test_projections_rest_on_corrected_and_uploaded_games(spark, small_dir, outp
         assert len(saved_models()) == 2 and first < saved_models()
 
 
+def test_the_features_of_a_history_are_computed_once(spark, small_dir, output_dir, feature_rows):
+    games = f"{output_dir}/games"
+    Tables(spark, small_dir).player_week.write.parquet(games)
+    history.project_history(spark, {"own": games}, output_dir, boosting=Boosting(max_rounds=1))
+    assert feature_rows.value == spark.read.parquet(games).count()
+
+
 def test_a_stored_table_without_declared_columns_is_named(spark, output_dir):
     spark.range(1).selectExpr("'A' AS player_id", "2024 AS season").write.parquet(output_dir)
     with pytest.raises(DataQualityError, match="job output lacks the columns bye_week, fantasy_points, .*, week$"):
