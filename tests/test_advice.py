@@ -2,6 +2,7 @@
 
 from collections import Counter
 from pathlib import Path
+from unittest.mock import Mock
 
 import pandas as pd
 import pytest
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 
 from scrimmage.models.boosting import Boosting
 from scrimmage.operators.draft_assistant import replay
-from scrimmage.plans import advice
+from scrimmage.plans import advice, tables
 from scrimmage.rules import DEFAULT_SLOTS, FLEX_POSITIONS, MODELED_POSITIONS
 from scrimmage.sources.raw import inline_table
 from scrimmage.sql import sql_for
@@ -104,3 +105,9 @@ def test_weekly_advice_follows_each_leagues_format_and_slots(spark, small_dir, o
     )
     with pytest.raises(ValueError, match="other scoring weights"):
         advice.weekly_lineup_advice(spark, small_dir, output_dir, format_weights=other_weights)
+
+
+def test_weekly_advice_loads_the_stat_lines_once_for_all_formats(spark, small_dir, output_dir, monkeypatch):
+    monkeypatch.setattr(tables, "scored_games", load := Mock(wraps=tables.scored_games))
+    advice.weekly_lineup_advice(spark, small_dir, output_dir, boosting=Boosting(max_depth=1, max_rounds=1))
+    assert load.call_count == 1
