@@ -1,9 +1,10 @@
 """Lineups filled in blocks of rosters equal those of the window, and no game is sent to each roster on its own."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from scrimmage.operators.backtest import weekly_backtest
-from scrimmage.operators.lineups import Rosters, best_lineups, forecast_against_hindsight
+from scrimmage.operators.lineups import BLOCK, Rosters, best_lineups, forecast_against_hindsight
 from scrimmage.operators.partitions import TASK_ROWS_SETTING
 from scrimmage.rules import League
 from tests.support import assert_same_table, physical_plan
@@ -51,3 +52,15 @@ def test_blocks_fill_the_same_lineups_as_the_window(leagues, play):
     in_blocks, by_window = (play(*league) for league in leagues)
     assert "Window" not in physical_plan(in_blocks) and "Window" in physical_plan(by_window)
     assert_same_table(in_blocks, by_window)
+
+
+def test_drafts_with_the_same_players_share_a_block(crowded_spark):
+    # Each draft takes the 25 players of one of 20 pools. Neither its id nor theirs tells which.
+    picks = crowded_spark.range(200 * 25).selectExpr(
+        "id div 25 AS draft_id",
+        "id div 5 AS roster_id",
+        "2024L AS season",
+        "md5(concat(pmod(xxhash64(id div 25), 20), '-', (id + id div 25) % 25)) AS player_id",
+    )
+    seasons_sent = Rosters(picks)._rows.select(BLOCK, F.explode("players")).distinct().count()
+    assert seasons_sent <= 2 * 20 * 25
