@@ -13,7 +13,7 @@ from scrimmage.plans.tables import Tables
 from scrimmage.rules import DEFAULT_LEAGUE, League
 from scrimmage.schemas import LEAGUE_SEASON
 from scrimmage.sources.output import Output
-from scrimmage.workspace import materialize
+from scrimmage.workspace import materialize, staged
 
 
 def best_lineup(
@@ -51,7 +51,7 @@ def league_backtest(
     """
     tables, output = Tables(spark, input_dir, history=history), Output(spark, output_dir)
     rules = materialize(playing_rules(tables.league_settings))
-    picks = materialize(tables.valid_picks.select(*backtest.LEAGUE_ROSTER, "player_id"))
+    picks = staged(tables.valid_picks.select("draft_id", *backtest.LEAGUE_ROSTER, "player_id"))
     drafting = picks.select(*LEAGUE_SEASON).distinct()
     output.write("leagues_without_rules", drafting.join(rules, list(LEAGUE_SEASON), "left_anti"))
     return output.write("league_backtest", backtest.league_backtest(picks, tables.lineup_scores, rules))

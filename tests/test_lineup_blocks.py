@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from scrimmage.operators.backtest import weekly_backtest
 from scrimmage.operators.lineups import BLOCK, Rosters, best_lineups, forecast_against_hindsight
 from scrimmage.operators.partitions import TASK_ROWS_SETTING
+from scrimmage.plans import backtests
+from scrimmage.plans.tables import Tables
 from scrimmage.rules import League
 from tests.support import assert_same_table, physical_plan
 
@@ -64,3 +66,12 @@ def test_drafts_with_the_same_players_share_a_block(crowded_spark):
     )
     seasons_sent = Rosters(picks)._rows.select(BLOCK, F.explode("players")).distinct().count()
     assert seasons_sent <= 2 * 20 * 25
+
+
+def test_league_rosters_are_dealt_by_their_drafts(crowded_spark, small_dir, monkeypatch):
+    def drafts_passed(picks, scores, rules):
+        return picks.select("draft_id").distinct()
+
+    monkeypatch.setattr(backtests.backtest, "league_backtest", drafts_passed)
+    drafts = Tables(crowded_spark, small_dir).valid_picks.select("draft_id").distinct()
+    assert_same_table(backtests.league_backtest(crowded_spark, small_dir), drafts)
