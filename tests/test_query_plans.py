@@ -119,3 +119,8 @@ def test_turns_are_not_gathered_by_the_best_rank_left(crowded_spark, small_dir):
 
 def test_ordinary_drafts_are_audited_in_one_shuffle(crowded_spark, small_dir):
     assert shuffle_keys(physical_plan(drafts.draft_order_audit(crowded_spark, small_dir))) == [["draft_id"]]
+
+
+def test_games_are_not_shuffled_to_meet_their_matchups(crowded_spark, small_dir):
+    plan = physical_plan(Tables(crowded_spark, small_dir).games_in_context)
+    assert not any("opponent_team" in keys for keys in shuffle_keys(plan))
