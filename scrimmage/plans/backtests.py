@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from scrimmage.operators import backtest
 from scrimmage.operators.drafts import with_position
@@ -39,7 +38,7 @@ def backtest_totals(
     tables, output = Tables(spark, input_dir, weights=league.scoring, history=history), Output(spark, output_dir)
     rosters = Rosters(tables.valid_picks)
     starters = output.write("lineups", best_lineups(rosters, tables.scores, league))
-    return output.write("backtest_totals", rosters.weekly_totals(starters, F.lit(league.reg_season_weeks)))
+    return output.write("backtest_totals", rosters.calendar_totals(starters, league.reg_season_weeks))
 
 
 def league_backtest(

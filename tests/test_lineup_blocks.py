@@ -9,6 +9,7 @@ from scrimmage.operators.partitions import TASK_ROWS_SETTING
 from scrimmage.plans import backtests
 from scrimmage.plans.tables import Tables
 from scrimmage.rules import League
+from scrimmage.workspace import staged
 from tests.support import assert_same_table, physical_plan
 
 LEAGUE = League(roster_slots={"QB": 1, "RB": 1, "WR": 2, "K": 0, "FLEX": 2}, reg_season_weeks=3)
@@ -75,3 +76,11 @@ def test_league_rosters_are_dealt_by_their_drafts(crowded_spark, small_dir, monk
     monkeypatch.setattr(backtests.backtest, "league_backtest", drafts_passed)
     drafts = Tables(crowded_spark, small_dir).valid_picks.select("draft_id").distinct()
     assert_same_table(backtests.league_backtest(crowded_spark, small_dir), drafts)
+
+
+def test_stored_starters_are_totaled_in_one_shuffle(leagues):
+    rosters, scores, league = leagues[0]
+    starters = staged(best_lineups(rosters, scores, league))
+    totals = rosters.calendar_totals(starters, league.reg_season_weeks)
+    assert physical_plan(totals).count("Exchange") == 1
+    assert_same_table(totals, rosters.weekly_totals(starters, F.lit(league.reg_season_weeks)))
